@@ -51,23 +51,46 @@ def billboard_price(e: Column | str, x: Column | str, sum_e: Column | str, sum_x
     return _round(entries_term + exits_term, digits)
 
 
+def _shifted(arr: Column, d: int, element_type: str) -> Column:
+    """``arr`` moved by ``d`` places: element ``j`` is ``arr[j + d]``, NULL past either end."""
+    n = F.size(arr)
+    pad = F.array_repeat(F.lit(None).cast(element_type), F.lit(abs(d)))
+    if d > 0:
+        moved = F.concat(F.slice(arr, d + 1, F.greatest(n - d, F.lit(0))), pad)
+    else:
+        moved = F.concat(pad, arr)
+    return F.slice(moved, 1, n)
+
+
+RECORD_TYPE = "struct<id:int,station:string,entries:double,exits:double>"
+
+
 def neighbourhood_sums(records: Column | str, radius: int = NEIGHBOUR_RADIUS) -> Column:
     """Add ``sum_entries`` and ``sum_exits`` to each record of an id-ordered array.
 
     ``records`` is ``array<struct<id, station, entries, exits>>`` with strictly
     increasing integer ids, so every record whose id lies within ``radius`` of
-    a record's id sits within ``radius`` array slots of it. Each sum therefore
-    reads at most ``2*radius + 1`` elements: linear in the snapshot size, and
-    gaps in the ids narrow the neighbourhood.
+    a record's id sits within ``radius`` array slots of it. The array is zipped
+    with copies of itself shifted by ``-radius .. radius`` places, and each
+    record adds the shifted neighbours whose id is close enough: the work is
+    linear in the snapshot size and gaps in the ids narrow the neighbourhood.
     """
     arr = _col(records)
+    offsets = [d for d in range(-radius, radius + 1) if d != 0]
+    fields = ",".join(f"c{k}:{RECORD_TYPE}" for k in range(len(offsets) + 1))
+    zipped = F.arrays_zip(arr, *[_shifted(arr, d, RECORD_TYPE) for d in offsets]) \
+        .cast(f"array<struct<{fields}>>")
 
-    def with_sums(r: Column, i: Column) -> Column:
+    def with_sums(z: Column) -> Column:
+        r = z["c0"]
         sum_e = F.lit(0.0)
         sum_x = F.lit(0.0)
         for d in range(-radius, radius + 1):
-            n = r if d == 0 else F.get(arr, i + d)
-            near = F.lit(True) if d == 0 else n.isNotNull() & (F.abs(n["id"] - r["id"]) <= radius)
+            if d == 0:
+                n, near = r, F.lit(True)
+            else:
+                n = z[f"c{offsets.index(d) + 1}"]
+                near = n.isNotNull() & (F.abs(n["id"] - r["id"]) <= radius)
             sum_e = sum_e + F.when(near, n["entries"]).otherwise(F.lit(0.0))
             sum_x = sum_x + F.when(near, n["exits"]).otherwise(F.lit(0.0))
         return F.struct(
@@ -79,4 +102,4 @@ def neighbourhood_sums(records: Column | str, radius: int = NEIGHBOUR_RADIUS) ->
             sum_x.alias("sum_exits"),
         )
 
-    return F.transform(arr, with_sums)
+    return F.transform(zipped, with_sums)

@@ -40,8 +40,13 @@ LATE_AFTER_SECONDS = 3600
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message: redelivered copies (identical rows) are dropped."""
-    return log.dropDuplicates(MESSAGE_KEY)
+    """One row per message: redelivered copies, which are identical rows, are dropped.
+
+    Copies are equal in every column, so a plain ``distinct`` names the same
+    rows as de-duplicating on the message key, and runs as a hash aggregate
+    with map-side combining.
+    """
+    return log.distinct()
 
 
 def with_records(messages: DataFrame) -> DataFrame:
@@ -71,36 +76,50 @@ def priced_records(valid: Column, radius: int = NEIGHBOUR_RADIUS, scale: float =
 def priced_messages(messages: DataFrame, radius: int = NEIGHBOUR_RADIUS, scale: float = 1,
                     digits: int | None = PRICE_DIGITS) -> DataFrame:
     """One row per message with ``priced``, the array of its priced valid records."""
-    return messages.select(
+    decoded = messages.select(*MESSAGE_KEY, "timestamp", "key",
+                              valid_records(decode_records("value")).alias("_valid"))
+    return decoded.select(
         *MESSAGE_KEY, "timestamp", "key",
-        priced_records(valid_records(decode_records("value")), radius, scale, digits).alias("priced"),
+        priced_records(F.col("_valid"), radius, scale, digits).alias("priced"),
     )
 
 
+def explode_records(df: DataFrame, array_col: str | Column, *keep: str) -> DataFrame:
+    """One row per element of a struct array column, its fields as columns, beside ``keep``.
+
+    ``inline_outer`` plus a filter on ``id`` is used instead of ``inline``: for
+    ``inline`` the optimizer infers a ``size(array) > 0`` filter and pushes it
+    below the projection that builds the array, which would decode and price
+    every message twice.
+    """
+    c = F.col(array_col) if isinstance(array_col, str) else array_col
+    return df.select(*keep, F.inline_outer(c)).where(F.col("id").isNotNull())
+
+
 def decoded_record_rows(messages: DataFrame) -> DataFrame:
     """One row per valid record: message, id, station, double measures, slot start of the key."""
     return (
-        messages.select(*MESSAGE_KEY, parse_slot_key("key").alias("slot_start"),
-                        valid_records(decode_records("value")).alias("v"))
-        .select(*MESSAGE_KEY, "slot_start", F.inline("v"))
+        explode_records(
+            messages.select(*MESSAGE_KEY, parse_slot_key("key").alias("slot_start"),
+                            valid_records(decode_records("value")).alias("v")),
+            "v", *MESSAGE_KEY, "slot_start")
         .select(*MESSAGE_KEY, "id", "station", "entries", "exits", "slot_start")
     )
 
 
 def record_reject_rows(messages: DataFrame) -> DataFrame:
     """One row per record that has a comma but does not decode, with its text and reason."""
-    return (
-        messages.select(*MESSAGE_KEY, rejected_records(decode_records("value")).alias("r"))
-        .select(*MESSAGE_KEY, F.inline("r"))
-    )
+    return explode_records(
+        messages.select(*MESSAGE_KEY, rejected_records(decode_records("value")).alias("r")),
+        "r", *MESSAGE_KEY)
 
 
 def neighbourhood_sum_rows(messages: DataFrame, radius: int = NEIGHBOUR_RADIUS) -> DataFrame:
     """Per valid record, entries and exits summed over ids within ``radius`` in its message."""
     return (
-        messages.select(*MESSAGE_KEY, neighbourhood_sums(valid_records(decode_records("value")), radius)
-                        .alias("s"))
-        .select(*MESSAGE_KEY, F.inline("s"))
+        messages.select(*MESSAGE_KEY, valid_records(decode_records("value")).alias("_valid"))
+        .select(*MESSAGE_KEY, neighbourhood_sums(F.col("_valid"), radius).alias("s"))
+        .transform(lambda d: explode_records(d, "s", *MESSAGE_KEY))
         .select(*MESSAGE_KEY, "id", "sum_entries", "sum_exits")
     )
 
@@ -110,7 +129,7 @@ PRICE_COLUMNS = ["id", "station", "entries", "exits", "price1", "price2"]
 
 def price_rows(priced: DataFrame) -> DataFrame:
     """Explode priced messages to one row per valid record and its two prices."""
-    return priced.select(*MESSAGE_KEY, F.inline("priced")).select(*MESSAGE_KEY, *PRICE_COLUMNS)
+    return explode_records(priced, "priced", *MESSAGE_KEY).select(*MESSAGE_KEY, *PRICE_COLUMNS)
 
 
 def scaled_price_rows(messages: DataFrame) -> DataFrame:
@@ -127,17 +146,20 @@ def latest_board(priced: DataFrame) -> DataFrame:
     every partition first, so a topic that dominates the log does not land in
     one task.
     """
+    has_valid = _count(F.col("priced")) > 0
     newest = (
-        priced.where(_count(F.col("priced")) > 0)
-        .groupBy("topic")
+        priced.groupBy("topic")
         .agg(F.max_by(F.struct("partition", "offset", "priced"),
-                      F.struct(*NEWEST_FIRST_KEY)).alias("m"))
+                      F.struct(has_valid.alias("valid"), *NEWEST_FIRST_KEY)).alias("m"))
+        .where(_count(F.col("m.priced")) > 0)
     )
-    return newest.select(
+    flat = newest.select(
         line_of_topic(F.col("topic")).alias("line"), "topic",
         F.col("m.partition").alias("partition"), F.col("m.offset").alias("offset"),
-        F.inline("m.priced"),
-    ).select("line", "topic", "partition", "offset", *PRICE_COLUMNS)
+        F.col("m.priced").alias("priced"),
+    )
+    return explode_records(flat, "priced", "line", "topic", "partition", "offset") \
+        .select("line", "topic", "partition", "offset", *PRICE_COLUMNS)
 
 
 def board_listing(board: DataFrame) -> DataFrame:
@@ -234,10 +256,8 @@ def _publishable(r: Column) -> Column:
 
 def unpublishable_rows(groups: DataFrame) -> DataFrame:
     """Snapshot rows that cannot be encoded: a NULL measure or a comma or line break in the name."""
-    return (
-        groups.select("line", "date", "slot", F.filter("stations", lambda r: ~_publishable(r)).alias("bad"))
-        .select("line", "date", "slot", F.inline("bad"))
-    )
+    bad = groups.select("line", "date", "slot", F.filter("stations", lambda r: ~_publishable(r)).alias("bad"))
+    return bad.select("line", "date", "slot", F.inline_outer("bad")).where(F.col("route_pos").isNotNull())
 
 
 def encode_slot_messages(groups: DataFrame, slot_hours: int = SLOT_HOURS) -> DataFrame:
