@@ -25,6 +25,7 @@ from railboard.streaming.prices import (
     board_of,
     read_history,
     run_bounded,
+    run_until_drained,
     start_price_stream,
 )
 from railboard.streaming.readings import (
@@ -84,10 +85,7 @@ def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = price_stores(base)
     query = start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint",
                                trigger={"processingTime": MICRO_BATCH_INTERVAL})
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    run_until_drained(query)
     return read_history(spark, stores.history_dir).select(*HISTORY_COLUMNS)
 
 

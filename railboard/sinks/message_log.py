@@ -8,10 +8,11 @@ offsets of that topic partition, ordered by key, after those already stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from railboard.operators.ordering import positions_in_group
 from railboard.sources.messages import LOG_COLUMNS, LOG_SCHEMA
 
 
@@ -25,14 +26,17 @@ def _existing_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
 def append_messages(messages: DataFrame, log_dir: str, partitions: int = 1) -> None:
     """Append ``topic, key, value`` messages to the Parquet log in ``log_dir``.
 
-    The number of messages is one per line and slot, so numbering them per
-    topic partition is a small window; offsets continue after the log's last.
+    Messages are numbered per topic partition in key order, ranked within
+    each day of keys plus the count of earlier days, so no task orders a whole
+    topic; offsets continue after the log's last.
     """
     spark = messages.sparkSession
     keyed = messages.withColumn(
         "partition", F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
-    numbered = keyed.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("topic", "partition").orderBy("key", "value")))
+    numbered = positions_in_group(
+        keyed.withColumn("_day", F.substring(F.col("key").cast("string"), 1, 10)),
+        ["topic", "partition"], ["_day"], ["key", "value"], name="_n",
+    ).drop("_day")
     existing = _existing_log(spark, log_dir)
     if existing is not None:
         last = existing.groupBy("topic", "partition").agg(F.max("offset").alias("_last"))

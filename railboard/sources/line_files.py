@@ -11,7 +11,8 @@ own header rather than by position.
 The scan reads every file once as text, splits each line at the commas that
 lie outside double quotes, takes each file's header line to locate the named
 columns, and joins it back to the file's data lines. The header table has one
-row per file.
+row per file, so it is broadcast when the file listing shows few enough files;
+a file holding much of the data then never lands in one join task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Named columns of a stored line slot file and the column each becomes.
 FILE_COLUMNS = {"STATION": "station", "DATE": "date", "TIME": "slot", "ENTRIES": "entries", "EXITS": "exits"}
+# Most files whose header table (one row per file) a scan broadcasts.
+MAX_BROADCAST_FILES = 100_000
 _FILE_LINE = r"^(.+)[lL]ine\.csv$"
 _FOLDER_LINE = r"/line=([^/]+)/[^/]*$"
 # A comma that is outside double quotes: an even number of quotes follows it.
@@ -43,10 +46,12 @@ def scan_line_slot_files(spark: SparkSession, path_glob: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_name").alias("file_name"),
     )
-    headers = text.where(_is_header(F.col("value"))).select(
-        "file",
-        *[F.array_position(F.split("value", ","), name).cast("int").alias(f"_p_{name}") for name in FILE_COLUMNS],
+    headers = text.where(_is_header(F.col("value"))).groupBy("file").agg(
+        *[F.min(F.array_position(F.split("value", ","), name)).cast("int").alias(f"_p_{name}")
+          for name in FILE_COLUMNS],
     )
+    if len(text.inputFiles()) <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     data = (
         text.where(~_is_header(F.col("value")) & (F.length("value") > 0))
         .select("file", "file_name", F.split("value", _CSV_COMMA).alias("f"))

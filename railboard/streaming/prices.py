@@ -17,6 +17,7 @@ board only ever moves forward, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,12 +118,10 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
         priced = M.priced_messages(messages).persist()
         write_batch_partition(history_rows(priced), stores.history_dir, batch_id)
         write_batch_partition(M.record_reject_rows(messages), stores.rejects_dir, batch_id)
-        candidates = board_candidates(priced)
-        if not candidates.isEmpty():
-            stored = read_board(spark, stores.board_dir)
-            newer = newer_than_stored(candidates, stored).checkpoint(eager=True)
-            if not newer.isEmpty():
-                replace_board_lines(newer, stores.board_dir)
+        stored = read_board(spark, stores.board_dir)
+        newer = newer_than_stored(board_candidates(priced), stored).checkpoint(eager=True)
+        if not newer.isEmpty():
+            replace_board_lines(newer, stores.board_dir)
         priced.unpersist()
     finally:
         messages.unpersist()
@@ -161,6 +160,26 @@ def run_bounded(query: StreamingQuery, timeout_seconds: float = BOUNDED_RUN_SECO
     return bool(finished)
 
 
+def run_until_drained(query: StreamingQuery, timeout_seconds: float = BOUNDED_RUN_SECONDS,
+                      poll_seconds: float = 0.2) -> bool:
+    """Stop ``query`` once a micro-batch has run and it reports no further data, or at the timeout.
+
+    Unlike ``processAllAvailable`` this does not wait for the next trigger
+    to confirm that no new data came, which with a long processing-time
+    interval can take the whole interval. Returns True if the sources were drained.
+    """
+    deadline = time.monotonic() + timeout_seconds
+    drained = False
+    while time.monotonic() < deadline and query.isActive:
+        status = query.status
+        if query.lastProgress is not None and not status["isTriggerActive"] and not status["isDataAvailable"]:
+            drained = True
+            break
+        query.awaitTermination(poll_seconds)
+    query.stop()
+    return drained
+
+
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The stored price history."""
     return read_batches(spark, history_dir, HISTORY_SCHEMA)
