@@ -90,33 +90,38 @@ def stations_per_line(line_rows: DataFrame) -> DataFrame:
     return line_rows.groupBy("line").agg(F.count_distinct("station").alias("stations"))
 
 
-def slot_totals(line_rows: DataFrame) -> DataFrame:
-    """Sum of the cumulative counters of all readings per line, station, date and slot."""
-    return line_rows.groupBy(*SLOT_KEY).agg(
+def slot_totals(line_rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum of the cumulative counters of all readings per line, station, date and slot.
+
+    ``extra_keys`` are columns that depend on (line, station) only, such as a
+    route position, carried through the grouping.
+    """
+    return line_rows.groupBy(*SLOT_KEY, *extra_keys).agg(
         F.sum("entries").alias("total_entries"),
         F.sum("exits").alias("total_exits"),
         F.count(F.lit(1)).alias("readings"),
     )
 
 
-def signed_deltas(totals: DataFrame) -> DataFrame:
+def signed_deltas(totals: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Change of each station's totals since its previous present slot on the line; NULL first."""
     w = Window.partitionBy("line", "station").orderBy("date", "slot")
     return totals.select(
-        *SLOT_KEY,
+        *SLOT_KEY, *extra_keys,
         (F.col("total_entries") - F.lag("total_entries").over(w)).alias("entries"),
         (F.col("total_exits") - F.lag("total_exits").over(w)).alias("exits"),
     )
 
 
-def station_deltas(totals: DataFrame, modulus: int | None = FOLD_MODULUS) -> DataFrame:
+def station_deltas(totals: DataFrame, modulus: int | None = FOLD_MODULUS,
+                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Folded slot deltas per line and station: ``abs(delta) % modulus``, 0 at the first slot.
 
     With ``modulus=None`` the deltas stay signed and the first slot is 0.
     """
-    deltas = signed_deltas(totals)
+    deltas = signed_deltas(totals, extra_keys)
     return deltas.select(
-        *SLOT_KEY,
+        *SLOT_KEY, *extra_keys,
         F.coalesce(fold_delta("entries", modulus), F.lit(0)).cast("bigint").alias("entries"),
         F.coalesce(fold_delta("exits", modulus), F.lit(0)).cast("bigint").alias("exits"),
     )

@@ -71,6 +71,12 @@ def order_by_route(line_slots: DataFrame, positions: DataFrame) -> DataFrame:
         .select("line", "station", "date", "slot", "entries", "exits", "route_pos")
 
 
+def attach_route_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Rows (any with ``line`` and ``station``) of on-route stations, with their route position."""
+    small = broadcast_if_bounded(positions.select("line", "station", "route_pos"), MAX_BROADCAST_ROUTE_ROWS)
+    return rows.join(small, ["line", "station"], "inner")
+
+
 def off_route_rows(line_slots: DataFrame, positions: DataFrame, lines: DataFrame) -> DataFrame:
     """Slot rows of routed lines (``lines``) whose station is not on that line's route."""
     lines = broadcast_if_bounded(lines.select("line"), MAX_BROADCAST_ROUTE_ROWS)

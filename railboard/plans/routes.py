@@ -17,8 +17,16 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_line_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slot rows of routed lines' on-route stations with their route position (not stored)."""
-    return R.order_by_route(line_slots(spark, data_dir), R.route_positions(_entries(spark, data_dir)))
+    """Slot rows of routed lines' on-route stations with their route position (not stored).
+
+    A station's deltas depend only on its own totals, so the route join runs
+    on the raw line rows, before the first shuffle: readings of unrouted lines
+    and off-route stations never leave their scan task.
+    """
+    rows = C.reading_line_rows(C.typed_readings(readings(spark, data_dir)))
+    on_route = R.attach_route_positions(rows, R.route_positions(_entries(spark, data_dir)))
+    deltas = C.station_deltas(C.slot_totals(on_route, extra_keys=("route_pos",)), extra_keys=("route_pos",))
+    return deltas.select("line", "station", "date", "slot", "entries", "exits", "route_pos")
 
 
 def route_entries(spark: SparkSession, data_dir: str) -> DataFrame:
