@@ -80,6 +80,11 @@ def reading_line_counts(typed: DataFrame) -> DataFrame:
     )
 
 
+def select_lines(line_rows: DataFrame, lines: list[str]) -> DataFrame:
+    """Only the rows of the chosen lines."""
+    return line_rows.where(F.col("line").isin(list(lines)))
+
+
 def distinct_lines(line_rows: DataFrame) -> DataFrame:
     """Every line code present, all kept."""
     return line_rows.select("line").distinct()

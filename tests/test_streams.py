@@ -93,3 +93,17 @@ def test_stream_history_equals_batch_prices_however_batched(spark, scratch):
     batch = M.price_rows(M.priced_messages(log_df(spark, msgs)))
     expected = sorted((r["topic"], r["offset"], r["id"], r["price1"]) for r in batch.collect())
     assert _history(spark, scratch) == expected
+
+
+def test_memory_and_console_sinks(spark, scratch):
+    from railboard.streaming.inspect import start_console_prices, start_memory_table
+
+    landing = os.path.join(scratch, "landing")
+    _land(log_df(spark, [("RLine", 0, 0, "A,1.0,1.0\nB,3.0,1.0\n", "2026-01-01 00:00:00", 0)]), landing)
+    start_memory_table(read_log_stream(spark, landing), "raw_log_view").awaitTermination()
+    rows = spark.sql("SELECT topic, key, value FROM raw_log_view").collect()
+    assert [(r["topic"], r["key"], r["value"]) for r in rows] == \
+        [("RLine", "2026-01-01 00:00:00", "A,1.0,1.0\nB,3.0,1.0\n")]
+    console = start_console_prices(read_log_stream(spark, landing))
+    console.awaitTermination()
+    assert sum(p["numInputRows"] for p in console.recentProgress) == 1

@@ -197,3 +197,7 @@ def test_quarantine_and_counted_rows_partition_the_input(spark):
     reasons = [r["reason"] for r in C.readings_quarantine(raw).orderBy("reason").collect()]
     assert reasons == ["bad_date", "bad_time", "empty_line_names", "missing_field"]
     assert C.typed_readings(raw).count() == len(READINGS)
+
+
+def test_select_lines_keeps_only_chosen_lines(totals):
+    assert sorted({r["line"] for r in C.select_lines(totals, ["S"]).collect()}) == ["S"]
