@@ -58,6 +58,31 @@ def latest_slot_prices(prices: DataFrame) -> DataFrame:
     return prices.join(newest, SNAPSHOT_KEY, "left_semi").select(*PRICE_OUTPUT)
 
 
+def top_priced_stations(prices: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` stations by billboard price per line, date and slot; ties by station name.
+
+    Stations without a billboard price are not ranked.
+    """
+    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.desc("price2"), F.asc("station"))
+    return (
+        prices.where(F.col("price2").isNotNull())
+        .withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= top)
+        .select(*SNAPSHOT_KEY, "rank", "station", "price1", "price2")
+    )
+
+
+def line_daily_prices(prices: DataFrame) -> DataFrame:
+    """Per line and day: priced station-slots and the mean in-coach and billboard price."""
+    return prices.groupBy("line", "date").agg(
+        F.count(F.lit(1)).alias("station_slots"),
+        F.count("price1").alias("priced"),
+        F.avg("price1").alias("avg_price1"),
+        F.avg("price2").alias("avg_price2"),
+        F.max("price2").alias("max_price2"),
+    )
+
+
 def station_price_summary(prices: DataFrame) -> DataFrame:
     """Per line and station: slots, priced slots, and min, max and mean of the prices."""
     return prices.groupBy("line", "station").agg(

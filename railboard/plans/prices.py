@@ -40,6 +40,16 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.price_quantiles(slot_prices_batch(spark, data_dir))
 
 
+def top_priced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stations with the highest billboard price per line, date and slot."""
+    return P.top_priced_stations(slot_prices_batch(spark, data_dir), top=3)
+
+
+def line_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and day, how many station-slots were priced and their mean prices."""
+    return P.line_daily_prices(slot_prices_batch(spark, data_dir))
+
+
 def slot_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One route-ordered station snapshot per line, date and slot."""
     return M.slot_message_groups(ordered_line_slots(spark, data_dir))
@@ -104,6 +114,20 @@ SELECT line, station, "date", slot, price1, lag(price1) OVER w AS prev_price1,
        price1 - lag(price1) OVER w AS change
 FROM prices WINDOW w AS (PARTITION BY line, station ORDER BY "date", slot)"""
 
+TOP_PRICED_STATIONS_SQL = "WITH " + PRICES_CTE + """,
+ranked AS (
+  SELECT line, "date", slot, station, price1, price2,
+         row_number() OVER (PARTITION BY line, "date", slot ORDER BY price2 DESC, station) AS rank
+  FROM prices WHERE price2 IS NOT NULL
+)
+SELECT line, "date", slot, CAST(rank AS INTEGER) AS rank, station, price1, price2 FROM ranked WHERE rank <= 3"""
+
+LINE_DAILY_PRICES_SQL = "WITH " + PRICES_CTE + """
+SELECT line, "date", count(*) AS station_slots, count(price1) AS priced, avg(price1) AS avg_price1,
+       avg(price2) AS avg_price2, max(price2) AS max_price2
+FROM prices GROUP BY line, "date"
+"""
+
 SLOT_MESSAGE_GROUPS_SQL = "WITH " + ORDERED_CTE + """
 SELECT line, "date", slot,
        list({'route_pos': route_pos, 'station': station, 'entries': entries, 'exits': exits}

@@ -21,7 +21,7 @@ JOBS = [
     ]),
     (prices, [
         "slot_prices_batch", "batch_latest_prices", "station_price_summary", "price_change_between_slots",
-        "slot_message_groups", "publish_slot_messages",
+        "slot_message_groups", "publish_slot_messages", "top_priced_stations", "line_daily_prices",
     ]),
     (messages, [
         "decoded_records", "record_rejects", "neighbourhood_sums", "price_slot_messages", "scaled_prices",
