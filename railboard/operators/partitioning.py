@@ -1,0 +1,20 @@
+"""Input parallelism."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread ``df`` over the session's parallelism when its scan yields fewer partitions.
+
+    A table stored as one large row group is read by one task, which then
+    does all per-row parsing alone. When the scan has fewer partitions than
+    the cluster has cores, the rows are hash-partitioned on ``keys``
+    (deterministic, so a retried task sees the same rows); a large table
+    already has many splits and is returned untouched, with no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)

@@ -31,9 +31,10 @@ def device_counter_faults(readings: DataFrame, jump: int = JUMP_THRESHOLD) -> Da
     Steps are between the device's distinct reading times (date plus time of
     day); where one time has several readings the greatest entries counts.
     Reading times are grouped first, so repeated copies collapse. Steps within
-    a day come from a window over (device, date), and each day's first reading
-    is compared with the last reading of the device's previous day through a
-    one-row-per-day summary, so no task orders a device's whole history.
+    a day come from a window over (device, date), summarised per day on the
+    same partitioning together with the day's first and last reading; a
+    window over the small per-day rows then adds the step from each day's
+    last reading to the next day's first. No task orders a device's whole history.
     """
     counted = readings.where(rejection_reason().isNull()).select(
         *DEVICE_KEY, parse_date("date").alias("date"), seconds_of_day("time").alias("secs"), "entries",
@@ -43,27 +44,23 @@ def device_counter_faults(readings: DataFrame, jump: int = JUMP_THRESHOLD) -> Da
     )
     in_day = Window.partitionBy(*DEVICE_KEY, "date").orderBy("secs")
     steps = per_time.withColumn("step", F.col("entries") - F.lag("entries").over(in_day))
-    days = per_time.groupBy(*DEVICE_KEY, "date").agg(
+    days = steps.groupBy(*DEVICE_KEY, "date").agg(
+        F.sum("n").alias("n"),
+        F.count_if(F.col("step") < 0).alias("back"),
+        F.count_if(F.col("step") >= jump).alias("jump"),
         F.min_by("entries", "secs").alias("first_entries"),
         F.max_by("entries", "secs").alias("last_entries"),
     )
     across = Window.partitionBy(*DEVICE_KEY).orderBy("date")
-    day_steps = days.select(
-        *DEVICE_KEY, (F.col("first_entries") - F.lag("last_entries").over(across)).alias("step"),
-    )
-    per_device = steps.groupBy(*DEVICE_KEY).agg(
-        F.sum("n").cast("bigint").alias("readings"),
-        F.count_if(F.col("step") < 0).alias("backwards"),
-        F.count_if(F.col("step") >= jump).alias("jumps"),
-    )
-    boundaries = day_steps.groupBy(*DEVICE_KEY).agg(
-        F.count_if(F.col("step") < 0).alias("_b"),
-        F.count_if(F.col("step") >= jump).alias("_j"),
-    )
-    return per_device.join(boundaries, DEVICE_KEY, "left").select(
-        *DEVICE_KEY, "readings",
-        (F.col("backwards") + F.coalesce(F.col("_b"), F.lit(0))).alias("backwards"),
-        (F.col("jumps") + F.coalesce(F.col("_j"), F.lit(0))).alias("jumps"),
+    day_step = F.col("first_entries") - F.lag("last_entries").over(across)
+    return (
+        days.withColumn("day_step", day_step)
+        .groupBy(*DEVICE_KEY)
+        .agg(
+            F.sum("n").cast("bigint").alias("readings"),
+            (F.sum("back") + F.count_if(F.col("day_step") < 0)).cast("bigint").alias("backwards"),
+            (F.sum("jump") + F.count_if(F.col("day_step") >= jump)).cast("bigint").alias("jumps"),
+        )
     )
 
 

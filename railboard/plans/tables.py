@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railboard.operators.partitioning import spread_small_input
 from railboard.sources.messages import read_log
 from railboard.sources.readings import read_readings
 from railboard.sources.routes import read_route_table
@@ -22,7 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_readings(spark, table_path(data_dir, READINGS_TABLE))
+    """The readings table, spread over the cluster's cores when it is stored in few splits."""
+    raw = read_readings(spark, table_path(data_dir, READINGS_TABLE))
+    return spread_small_input(raw, ["station", "date", "time", "entries", "exits"])
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
