@@ -99,7 +99,7 @@ def stream_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_message_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price only each topic's first message of every micro-batch, as the original job did."""
+    """Price only the first message of each topic in every micro-batch; later ones are skipped."""
     base = work_dir(spark, "first_message_per_batch")
     stores = price_stores(base)
     start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint",

@@ -59,9 +59,9 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# Interval of the original job's micro-batches.
+# Interval between micro-batches of the live pricing stream.
 MICRO_BATCH_INTERVAL = "20 seconds"
-# Longest the original job ran before stopping.
+# Longest a bounded pricing run lasts before it is stopped.
 BOUNDED_RUN_SECONDS = 180
 
 
