@@ -49,11 +49,6 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def with_records(messages: DataFrame) -> DataFrame:
-    """Add ``records``: the decoded records of each message that hold a comma."""
-    return messages.withColumn("records", decode_records("value"))
-
-
 def priced_records(valid: Column, radius: int = NEIGHBOUR_RADIUS, scale: float = 1,
                    digits: int | None = PRICE_DIGITS) -> Column:
     """``array<struct<id, station, entries, exits, sum_entries, sum_exits, price1, price2>>``."""
@@ -73,17 +68,27 @@ def priced_records(valid: Column, radius: int = NEIGHBOUR_RADIUS, scale: float =
     )
 
 
-def priced_messages(messages: DataFrame, radius: int = NEIGHBOUR_RADIUS, scale: float = 1,
-                    digits: int | None = PRICE_DIGITS) -> DataFrame:
-    """One row per message with ``priced``, the array of its priced valid records."""
-    decoded = messages.select(*MESSAGE_KEY, "timestamp", "key",
-                              valid_records(decode_records("value")).alias("_valid"))
-    return decoded.select(
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """One row per message with ``records``, its decoded records (see ``decode_records``)."""
+    return messages.select(*MESSAGE_KEY, "timestamp", "key", decode_records("value").alias("records"))
+
+
+def priced_from_decoded(decoded: DataFrame, radius: int = NEIGHBOUR_RADIUS, scale: float = 1,
+                        digits: int | None = PRICE_DIGITS) -> DataFrame:
+    """Priced valid records of already decoded messages, in ``priced``."""
+    valid = decoded.select(*MESSAGE_KEY, "timestamp", "key", valid_records("records").alias("_valid"))
+    return valid.select(
         *MESSAGE_KEY, "timestamp", "key",
         priced_records(F.col("_valid"), radius, scale, digits).alias("priced"),
     )
 
 
+def priced_messages(messages: DataFrame, radius: int = NEIGHBOUR_RADIUS, scale: float = 1,
+                    digits: int | None = PRICE_DIGITS) -> DataFrame:
+    """One row per message with ``priced``, the array of its priced valid records."""
+    return priced_from_decoded(decoded_messages(messages), radius, scale, digits)
+
+
 def explode_records(df: DataFrame, array_col: str | Column, *keep: str) -> DataFrame:
     """One row per element of a struct array column, its fields as columns, beside ``keep``.
 
@@ -107,11 +112,14 @@ def decoded_record_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def rejects_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Rejected records of already decoded messages, one row each."""
+    return explode_records(decoded.select(*MESSAGE_KEY, rejected_records("records").alias("r")), "r", *MESSAGE_KEY)
+
+
 def record_reject_rows(messages: DataFrame) -> DataFrame:
     """One row per record that has a comma but does not decode, with its text and reason."""
-    return explode_records(
-        messages.select(*MESSAGE_KEY, rejected_records(decode_records("value")).alias("r")),
-        "r", *MESSAGE_KEY)
+    return rejects_from_decoded(decoded_messages(messages))
 
 
 def neighbourhood_sum_rows(messages: DataFrame, radius: int = NEIGHBOUR_RADIUS) -> DataFrame:

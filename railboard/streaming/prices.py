@@ -110,21 +110,25 @@ def first_messages(batch: DataFrame) -> DataFrame:
 
 
 def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only: bool = False) -> None:
-    """Price one micro-batch of distinct messages into the history, quarantine and board."""
+    """Price one micro-batch of distinct messages into the history, quarantine and board.
+
+    Each message is decoded once; the decoded batch is cached and feeds the
+    priced records (history and board) and the rejected ones (quarantine).
+    """
     spark = batch.sparkSession
     messages = first_messages(batch) if first_only else batch
-    messages = messages.persist()
+    decoded = M.decoded_messages(messages).persist()
+    priced = M.priced_from_decoded(decoded).persist()
     try:
-        priced = M.priced_messages(messages).persist()
         write_batch_partition(history_rows(priced), stores.history_dir, batch_id)
-        write_batch_partition(M.record_reject_rows(messages), stores.rejects_dir, batch_id)
+        write_batch_partition(M.rejects_from_decoded(decoded), stores.rejects_dir, batch_id)
         stored = read_board(spark, stores.board_dir)
         newer = newer_than_stored(board_candidates(priced), stored).checkpoint(eager=True)
         if not newer.isEmpty():
             replace_board_lines(newer, stores.board_dir)
-        priced.unpersist()
     finally:
-        messages.unpersist()
+        priced.unpersist()
+        decoded.unpersist()
 
 
 def start_price_stream(log_stream: DataFrame, stores: PriceStores, checkpoint_dir: str,
