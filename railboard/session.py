@@ -13,7 +13,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session with the settings the jobs are written for.
 
     Times are read as UTC, adaptive execution may re-plan joins and coalesce
-    small partitions at run time, and the web UI is off.
+    small partitions at run time, streaming state lives in RocksDB (on local
+    disk, checkpointed to the shared folder) rather than the JVM heap, and the
+    web UI is off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -22,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     for k, v in conf.items():
