@@ -107,3 +107,41 @@ def test_memory_and_console_sinks(spark, scratch):
     console = start_console_prices(read_log_stream(spark, landing))
     console.awaitTermination()
     assert sum(p["numInputRows"] for p in console.recentProgress) == 1
+
+
+def test_slot_snapshots_match_slot_totals_for_closed_slots(spark, scratch):
+    import datetime as dt
+
+    from railboard.sources.readings import READINGS_SCHEMA
+    from railboard.streaming.readings import read_readings_stream, slot_snapshots
+
+    rows = []
+    for day in (30, 31):
+        for hour in (1, 5, 9, 13, 17, 21):
+            for st, base in (("ALDER", 100), ("BIRCH", 7)):
+                rows.append(("A", "U", "0", st, "RS", "D", f"12/{day}/2025", f"{hour:02d}:00:00", "REGULAR",
+                             base * day + hour, hour))
+    rows.append(rows[3])
+    late = ("A", "U", "1", "ALDER", "R", "D", "12/30/2025", "2:30:00", "REGULAR", 5, 1)
+    landing = os.path.join(scratch, "readings")
+    spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(landing)
+    spark.createDataFrame([late], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    out = os.path.join(scratch, "snapshots")
+    stream = read_readings_stream(spark, landing, max_files_per_trigger=1)
+    (slot_snapshots(stream).writeStream.outputMode("append").format("parquet").option("path", out)
+     .option("checkpointLocation", os.path.join(scratch, "cp")).trigger(availableNow=True).start()
+     .awaitTermination())
+    got = {(r["line"], r["slot_start"]): [(s["station"], s["total_entries"], s["total_exits"]) for s in r["stations"]]
+           for r in spark.read.parquet(out).collect()}
+    expected = {}
+    for _, _, _, st, lines, _, date, time, _, e, x in rows + [late]:
+        m, d, y = (int(v) for v in date.split("/"))
+        start = dt.datetime(y, m, d, int(time.split(":")[0]) // 4 * 4)
+        for line in set(lines):
+            cell = expected.setdefault((line, start), {}).setdefault(st, [0, 0])
+            cell[0] += e
+            cell[1] += x
+    last = {line: max(s for ln, s in expected if ln == line) for line, _ in expected}
+    closed = {k: sorted((st, v[0], v[1]) for st, v in cells.items())
+              for k, cells in expected.items() if k[1] < last[k[0]]}
+    assert got == closed
