@@ -60,7 +60,12 @@ def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def replace_board_lines(rows: DataFrame, board_dir: str) -> None:
-    """Overwrite the board partitions of the lines present in ``rows``; other lines stay."""
+    """Overwrite the board partitions of the lines present in ``rows``; other lines stay.
+
+    With no rows nothing is replaced. ``rows`` may be computed from the stored
+    board itself: dynamic partition overwrite stages the new files and swaps
+    the partitions only when the job commits, after every read has finished.
+    """
     (
         rows.select(*[f.name for f in BOARD_SCHEMA.fields])
         .write.mode("overwrite")

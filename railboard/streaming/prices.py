@@ -114,6 +114,10 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
 
     Each message is decoded once; the decoded batch is cached and feeds the
     priced records (history and board) and the rejected ones (quarantine).
+    The board write replaces only the partitions of lines that received a
+    newer snapshot, so a batch without one (empty, or only invalid records)
+    leaves the stored board as it was. The stored board is read within the
+    same job; its files are only replaced when the job commits.
     """
     spark = batch.sparkSession
     messages = first_messages(batch) if first_only else batch
@@ -123,9 +127,7 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
         write_batch_partition(history_rows(priced), stores.history_dir, batch_id)
         write_batch_partition(M.rejects_from_decoded(decoded), stores.rejects_dir, batch_id)
         stored = read_board(spark, stores.board_dir)
-        newer = newer_than_stored(board_candidates(priced), stored).checkpoint(eager=True)
-        if not newer.isEmpty():
-            replace_board_lines(newer, stores.board_dir)
+        replace_board_lines(newer_than_stored(board_candidates(priced), stored), stores.board_dir)
     finally:
         priced.unpersist()
         decoded.unpersist()
