@@ -61,10 +61,17 @@ def slot_messages_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_slot_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one message per routed line and slot to a message log, and read back what was sent."""
-    log_dir = work_dir(spark, "message_log")
-    append_messages(slot_messages_to_publish(spark, data_dir), log_dir)
-    return read_published(spark, log_dir)
+    """Append one message per routed line and slot to a message log, and read back what was sent.
+
+    Snapshot rows that cannot be encoded (a NULL measure, or a comma or line
+    break in the station name) are left out of their message and stored beside
+    the log, in ``unpublished``.
+    """
+    base = work_dir(spark, "publish")
+    groups = slot_message_groups(spark, data_dir)
+    M.unpublishable_rows(groups).write.parquet(f"{base}/unpublished")
+    append_messages(M.encode_slot_messages(groups), f"{base}/log")
+    return read_published(spark, f"{base}/log")
 
 
 # Reference SQL (DuckDB) over the tables as views named after them.

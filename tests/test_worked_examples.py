@@ -201,3 +201,15 @@ def test_quarantine_and_counted_rows_partition_the_input(spark):
 
 def test_select_lines_keeps_only_chosen_lines(totals):
     assert sorted({r["line"] for r in C.select_lines(totals, ["S"]).collect()}) == ["S"]
+
+
+def test_unencodable_rows_are_set_aside(spark):
+    ordered = spark.createDataFrame(
+        [("R", _d("2024-01-01"), 1, "ALDER", 5, 1, 0), ("R", _d("2024-01-01"), 1, "BIRCH, EAST", 7, 2, 1),
+         ("R", _d("2024-01-01"), 1, "CEDAR", None, 3, 2), ("R", _d("2024-01-01"), 1, "DOGWOOD", 9, 4, 3)],
+        "line string, date date, slot int, station string, entries bigint, exits bigint, route_pos int")
+    groups = M.slot_message_groups(ordered)
+    msg = M.encode_slot_messages(groups).collect()[0]
+    assert (msg["topic"], msg["key"].decode(), msg["value"].decode()) == \
+        ("RLine", "2024-01-01 04:00:00", "ALDER,5.0,1.0\nDOGWOOD,9.0,4.0\n")
+    assert sorted(r["station"] for r in M.unpublishable_rows(groups).collect()) == ["BIRCH, EAST", "CEDAR"]
