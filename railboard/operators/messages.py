@@ -185,27 +185,30 @@ def _count(arr: Column) -> Column:
 
 def topic_message_counts(log: DataFrame) -> DataFrame:
     """Per topic: deliveries, distinct messages, redeliveries, keyless and empty messages,
-    and valid and rejected records over distinct messages."""
-    deliveries = log.groupBy("topic").agg(F.count(F.lit(1)).alias("deliveries"))
-    decoded = distinct_messages(log).select("topic", "key", "value", decode_records("value").alias("records"))
+    and valid and rejected records over distinct messages.
+
+    Copies of a message are identical rows, so one hash aggregate over all
+    columns yields each distinct message with its number of copies, from a
+    single scan of the log.
+    """
+    per_message = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    decoded = per_message.select("topic", "copies", "key", "value", decode_records("value").alias("records"))
     stats = decoded.select(
-        "topic",
+        "topic", "copies",
         F.col("key").isNull().alias("keyless"),
         (F.col("value").isNull() | (F.length("value") == 0)).alias("empty"),
         _count(valid_records("records")).alias("valid"),
         _count(rejected_records("records")).alias("rejected"),
     )
-    per_topic = stats.groupBy("topic").agg(
+    return stats.groupBy("topic").agg(
+        F.sum("copies").alias("deliveries"),
         F.count(F.lit(1)).alias("messages"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
         F.count_if("keyless").alias("keyless"),
         F.count_if("empty").alias("empty"),
         F.sum("valid").cast("bigint").alias("valid_records"),
         F.sum("rejected").cast("bigint").alias("rejected_records"),
     )
-    return deliveries.join(per_topic, "topic").select(
-        "topic", "deliveries", "messages", (F.col("deliveries") - F.col("messages")).alias("redelivered"),
-        "keyless", "empty", "valid_records", "rejected_records",
-    )
 
 
 def publish_lag(messages: DataFrame, slot_hours: int = SLOT_HOURS,

@@ -29,6 +29,8 @@ def positions_in_group(
 
     Ranks start at ``base`` and are dense row numbers (ties in ``within`` are
     broken arbitrarily, so callers pass keys that are unique in a block).
+    ``df`` is read twice (rows and block counts); jobs pass an input that is
+    cheap to read again, such as a materialized grid.
     """
     group, block = list(group), list(block)
     in_block = Window.partitionBy(*group, *block).orderBy(*within)

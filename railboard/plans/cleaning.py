@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railboard.operators import cleaning as C
 from railboard.operators import quality as Q
 from railboard.plans.tables import readings
-from railboard.session import work_dir
+from railboard.session import materialize, work_dir
 from railboard.sinks.line_tables import read_line_slot_table, write_line_slot_table
 
 
@@ -70,7 +70,7 @@ def signed_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positional_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deltas against the row one station-count earlier in each line's time order."""
-    return C.positional_deltas(_totals(spark, data_dir))
+    return C.positional_deltas(materialize(_totals(spark, data_dir)))
 
 
 def clean_readings_to_line_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +82,17 @@ def clean_readings_to_line_slots(spark: SparkSession, data_dir: str) -> DataFram
 
 def line_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells of each line's station-by-slot grid."""
-    return C.line_slot_gaps(_totals(spark, data_dir))
+    return C.line_slot_gaps(materialize(_totals(spark, data_dir)))
 
 
 def row_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based row labels of each line's slot rows, by station, date and slot."""
-    return C.row_labels(line_slots(spark, data_dir))
+    return C.row_labels(materialize(line_slots(spark, data_dir)))
 
 
 def time_order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based time-order position of each line's slot rows."""
-    return C.time_order_positions(line_slots(spark, data_dir))
+    return C.time_order_positions(materialize(line_slots(spark, data_dir)))
 
 
 def line_station_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railboard.operators import messages as M
 from railboard.operators import pricing as P
 from railboard.plans.routes import ORDERED_CTE, ordered_line_slots
-from railboard.session import work_dir
+from railboard.session import materialize, work_dir
 from railboard.sinks.message_log import append_messages, read_published
 
 
@@ -22,7 +22,7 @@ def slot_prices_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each routed line's prices in its most recent slot."""
-    return P.latest_slot_prices(slot_prices_batch(spark, data_dir))
+    return P.latest_slot_prices(materialize(slot_prices_batch(spark, data_dir)))
 
 
 def station_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def publish_slot_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     the log, in ``unpublished``.
     """
     base = work_dir(spark, "publish")
-    groups = slot_message_groups(spark, data_dir)
+    groups = materialize(slot_message_groups(spark, data_dir))
     M.unpublishable_rows(groups).write.parquet(f"{base}/unpublished")
     append_messages(M.encode_slot_messages(groups), f"{base}/log")
     return read_published(spark, f"{base}/log")

@@ -8,7 +8,7 @@ from railboard.operators import cleaning as C
 from railboard.operators import routes as R
 from railboard.plans.cleaning import LINE_SLOTS_CTE, line_slots
 from railboard.plans.tables import readings, route_files
-from railboard.session import work_dir
+from railboard.session import materialize, work_dir
 from railboard.sinks.line_tables import read_line_slot_table, write_line_slot_table
 
 
@@ -66,7 +66,7 @@ def unrouted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of each routed slot row, by date, slot and route position."""
-    return R.route_order_positions(ordered_line_slots(spark, data_dir))
+    return R.route_order_positions(materialize(ordered_line_slots(spark, data_dir)))
 
 
 def route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "railboard",
@@ -49,6 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For a small intermediate (such as the station-by-slot grid) that a job
+    reads from several branches: without it each branch would scan and
+    aggregate the raw input again, since branches prune columns differently
+    and their shuffles cannot be reused.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/railboard/{job}-{uuid.uuid4().hex[:12]}"
