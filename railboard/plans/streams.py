@@ -25,7 +25,7 @@ from railboard.streaming.prices import (
     board_of,
     read_history,
     run_bounded,
-    run_until_drained,
+    run_batches,
     start_price_stream,
 )
 from railboard.streaming.readings import (
@@ -80,12 +80,16 @@ def replay_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price the log in processing-time micro-batches of 20 seconds until it is drained."""
+    """Price the log in processing-time micro-batches of 20 seconds.
+
+    The first micro-batch takes the whole log present at start; the job stops
+    once it has committed.
+    """
     base = work_dir(spark, "stream_micro_batches")
     stores = price_stores(base)
     query = start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint",
                                trigger={"processingTime": MICRO_BATCH_INTERVAL})
-    run_until_drained(query)
+    run_batches(query, batches=1)
     return read_history(spark, stores.history_dir).select(*HISTORY_COLUMNS)
 
 

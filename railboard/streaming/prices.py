@@ -166,24 +166,26 @@ def run_bounded(query: StreamingQuery, timeout_seconds: float = BOUNDED_RUN_SECO
     return bool(finished)
 
 
-def run_until_drained(query: StreamingQuery, timeout_seconds: float = BOUNDED_RUN_SECONDS,
-                      poll_seconds: float = 0.2) -> bool:
-    """Stop ``query`` once a micro-batch has run and it reports no further data, or at the timeout.
+def run_batches(query: StreamingQuery, batches: int = 1, timeout_seconds: float = BOUNDED_RUN_SECONDS,
+                poll_seconds: float = 0.1) -> bool:
+    """Stop ``query`` once it has completed ``batches`` micro-batches, or at the timeout.
 
+    Each micro-batch of a file stream without a per-trigger file limit takes
+    every file present when it starts, so one batch prices a finished log.
     Unlike ``processAllAvailable`` this does not wait for the next trigger
     to confirm that no new data came, which with a long processing-time
-    interval can take the whole interval. Returns True if the sources were drained.
+    interval takes most of the interval. Returns True if the batches completed.
     """
     deadline = time.monotonic() + timeout_seconds
-    drained = False
+    done = False
     while time.monotonic() < deadline and query.isActive:
-        status = query.status
-        if query.lastProgress is not None and not status["isTriggerActive"] and not status["isDataAvailable"]:
-            drained = True
+        progress = query.lastProgress
+        if progress is not None and progress["batchId"] >= batches - 1 and not query.status["isTriggerActive"]:
+            done = True
             break
         query.awaitTermination(poll_seconds)
     query.stop()
-    return drained
+    return done
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
