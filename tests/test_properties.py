@@ -68,3 +68,44 @@ def test_encode_then_decode_gives_back_the_snapshot_and_brute_force_sums(spark,
             else:
                 assert abs(priced[(off, i)]["price1"] - p1) <= 0.005 + 1e-9
                 assert priced[(off, i)]["price1"] <= priced[(off, i)]["entries"] + 0.005
+
+
+grid_sizes = st.tuples(st.integers(1, 5), st.integers(2, 12))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(grid_sizes, st.lists(st.integers(0, 60_000), min_size=200, max_size=200), st.randoms(use_true_random=False))
+def test_complete_grid_deltas_prices_and_partitioning(spark, sizes, counters, rnd):
+    from pyspark.sql import functions as F
+
+    from railboard.operators import cleaning as C
+    from railboard.operators import pricing as P
+    from tests.helpers import readings_df
+
+    stations, slots = sizes
+    rows, k = [], 0
+    for s in range(stations):
+        total = 0
+        for t in range(slots):
+            total += counters[k % len(counters)]
+            k += 1
+            day, slot = divmod(t, 6)
+            rows.append(("0", f"S{s}", "AB", f"01/{day + 1:02d}/2026", f"{slot * 4 + 1}:00:00", total, total // 2))
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    totals = C.slot_totals(C.reading_line_rows(C.typed_readings(readings_df(spark, rows))))
+    by_station = {tuple(r[:4]): (r["entries"], r["exits"]) for r in C.station_deltas(totals).collect()}
+    positional = {tuple(r[:4]): (r["entries"], r["exits"]) for r in C.positional_deltas(totals).collect()}
+    assert by_station == positional
+    assert all(0 <= v < 40000 for pair in by_station.values() for v in pair)
+
+    spread = readings_df(spark, shuffled).repartition(7)
+    again = C.station_deltas(C.slot_totals(C.reading_line_rows(C.typed_readings(spread))))
+    assert {tuple(r[:4]): (r["entries"], r["exits"]) for r in again.collect()} == by_station
+
+    ordered = C.station_deltas(totals).withColumn("route_pos", F.substring("station", 2, 3).cast("int"))
+    for r in P.slot_prices(ordered).collect():
+        if r["price1"] is not None and r["price2"] is not None:
+            assert r["price1"] <= r["price2"]
+        if r["price1"] is not None:
+            assert r["price1"] <= r["entries"] + 0.005
