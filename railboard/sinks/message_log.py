@@ -23,21 +23,26 @@ def _existing_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
         return None
 
 
-def append_messages(messages: DataFrame, log_dir: str, partitions: int = 1) -> None:
+def append_messages(messages: DataFrame, log_dir: str, partitions: int = 1, skip_published: bool = True) -> None:
     """Append ``topic, key, value`` messages to the Parquet log in ``log_dir``.
 
     Messages are numbered per topic partition in key order, ranked within
     each day of keys plus the count of earlier days, so no task orders a whole
-    topic; offsets continue after the log's last.
+    topic; offsets continue after the log's last. With ``skip_published`` a
+    message whose topic and key are already in the log is not appended again,
+    so re-running a publishing job after a failure adds nothing twice.
     """
     spark = messages.sparkSession
+    existing = _existing_log(spark, log_dir)
+    if existing is not None and skip_published:
+        published = existing.where(F.col("key").isNotNull()).select("topic", "key").distinct()
+        messages = messages.join(published, ["topic", "key"], "left_anti")
     keyed = messages.withColumn(
         "partition", F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
     numbered = positions_in_group(
         keyed.withColumn("_day", F.substring(F.col("key").cast("string"), 1, 10)),
         ["topic", "partition"], ["_day"], ["key", "value"], name="_n",
     ).drop("_day")
-    existing = _existing_log(spark, log_dir)
     if existing is not None:
         last = existing.groupBy("topic", "partition").agg(F.max("offset").alias("_last"))
         numbered = numbered.join(last, ["topic", "partition"], "left")

@@ -135,14 +135,26 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
 
 def start_price_stream(log_stream: DataFrame, stores: PriceStores, checkpoint_dir: str,
                        trigger: dict | None = None, first_only: bool = False,
-                       query_name: str | None = None) -> StreamingQuery:
+                       query_name: str | None = None, redelivery_bound: str | None = None) -> StreamingQuery:
     """Start pricing a stream of log rows (Kafka source schema) into ``stores``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop). The checkpoint keeps source offsets and the
     de-duplication state; restart with the same folder to resume.
+
+    By default every message key seen is remembered, so a redelivery is
+    dropped however late it comes, and the state grows by one key per message.
+    ``redelivery_bound`` (for example ``"7 days"``) instead keeps a key only
+    while the stream's publish-time watermark is within that interval of it,
+    which bounds the state; a copy arriving later than that would be priced
+    again, and a message whose publish time is already behind the watermark
+    is dropped, so choose the bound above the log's longest delay.
     """
-    deduped = log_stream.dropDuplicates(MESSAGE_KEY)
+    if redelivery_bound:
+        deduped = log_stream.withWatermark("timestamp", redelivery_bound) \
+            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    else:
+        deduped = log_stream.dropDuplicates(MESSAGE_KEY)
     writer = (
         deduped.writeStream
         .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, first_only))

@@ -84,14 +84,18 @@ def test_line_csv_files_with_extra_labels_and_crlf(spark, scratch):
         ("R", "ALDER", 4, 0, 0), ("R", "ALDER", 5, 150, 50), ("S", "ALDER", 0, 40, 45)]
 
 
-def test_log_appends_continue_offsets(spark, scratch):
+def test_log_appends_continue_offsets_and_skip_published_slots(spark, scratch):
     slots = _slots(spark).withColumn("route_pos", F.lit(0))
     messages = M.encode_slot_messages(M.slot_message_groups(slots))
     log_dir = os.path.join(scratch, "log")
+    append_messages(messages.where(F.col("key") < F.encode(F.lit("2024"), "UTF-8")), log_dir)
     append_messages(messages, log_dir)
     append_messages(messages, log_dir)
-    offsets = sorted((r["topic"], r["offset"]) for r in read_log(spark, log_dir).collect())
+    log = read_log(spark, log_dir).collect()
+    assert len(log) == messages.count()
     per_topic = {}
-    for topic, off in offsets:
-        per_topic.setdefault(topic, []).append(off)
-    assert all(v == list(range(len(v))) for v in per_topic.values())
+    for r in sorted(log, key=lambda r: (r["topic"], r["offset"])):
+        per_topic.setdefault(r["topic"], []).append((r["offset"], r["key"]))
+    for rows in per_topic.values():
+        assert [o for o, _ in rows] == list(range(len(rows)))
+        assert [k for _, k in rows] == sorted(k for _, k in rows)

@@ -145,3 +145,15 @@ def test_slot_snapshots_match_slot_totals_for_closed_slots(spark, scratch):
     closed = {k: sorted((st, v[0], v[1]) for st, v in cells.items())
               for k, cells in expected.items() if k[1] < last[k[0]]}
     assert got == closed
+
+
+def test_bounded_redelivery_window_drops_copies_within_it(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    first = [("RLine", 0, 0, "A,1.0,1.0\n", None, 0), ("RLine", 0, 1, "B,2.0,2.0\n", None, 60)]
+    _land(log_df(spark, first), landing)
+    # The copy of offset 0 comes back a minute later, well within the bound.
+    _land(log_df(spark, [first[0], ("RLine", 0, 2, "C,3.0,3.0\n", None, 120)]), landing)
+    stream = read_log_stream(spark, landing, max_files_per_trigger=1)
+    start_price_stream(stream, _stores(scratch), f"{scratch}/checkpoint",
+                       redelivery_bound="1 hour").awaitTermination()
+    assert _history(spark, scratch) == [("RLine", 0, 1, 1.0), ("RLine", 1, 1, 2.0), ("RLine", 2, 1, 3.0)]
