@@ -12,6 +12,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                   **conf: str) -> SparkSession:
     """A session with the settings the jobs are written for.
 
+    Extra settings are keyword arguments with dots written as double
+    underscores, e.g. ``spark__driver__memory="8g"``.
+
     Times are read as UTC, adaptive execution may re-plan joins and coalesce
     small partitions at run time, streaming state lives in RocksDB (on local
     disk, checkpointed to the shared folder) rather than the JVM heap, and the
