@@ -20,7 +20,7 @@ from railboard.operators.ordering import positions_in_group
 from railboard.sources.routes import ROUTE_FILE_SUFFIX
 
 # Most route rows (lines times listed stations) a join will broadcast.
-MAX_BROADCAST_ROUTE_ROWS = 1_000_000
+MAX_BROADCAST_ROUTE_ROWS = 100_000
 
 
 def route_lines(route_files: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard.operators import messages as M
+from railboard.plans.cleaning import SLOT_TOTALS_SQL
+from railboard.plans.messages import PRICE_SLOT_MESSAGES_SQL
 from railboard.plans.prices import PRICES_CTE
 from railboard.plans.routes import ordered_line_slots
 from railboard.plans.tables import LOG_TABLE, READINGS_TABLE
@@ -132,7 +134,14 @@ def stream_slot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB): the streamed history equals the batch prices.
+# Reference SQL (DuckDB): streamed results equal the batch results over the same tables.
+
+# The replayed history holds every priced record of every distinct message once.
+REPLAY_PRICE_HISTORY_SQL = PRICE_SLOT_MESSAGES_SQL
+
+# Streamed slot totals end equal to the batch totals, late and repeated rows included.
+STREAM_SLOT_TOTALS_SQL = SLOT_TOTALS_SQL
+
 
 READINGS_TO_PRICE_HISTORY_SQL = "WITH " + PRICES_CTE + """
 SELECT line, CAST("date" AS TIMESTAMP) + slot * 4 * INTERVAL 1 HOUR AS slot_start, id, station, entries, exits,

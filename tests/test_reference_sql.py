@@ -48,12 +48,13 @@ def test_job_equals_reference_sql(spark, data_root, folder, mod, name):
 def test_replayed_history_equals_batch_prices(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert_same_rows(streams.replay_price_history(spark, data_dir),
-                     duckdb_rows(data_dir, messages.PRICE_SLOT_MESSAGES_SQL))
+                     duckdb_rows(data_dir, streams.REPLAY_PRICE_HISTORY_SQL))
 
 
 def test_streamed_slot_totals_equal_batch_totals(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
-    assert_same_rows(streams.stream_slot_totals(spark, data_dir), duckdb_rows(data_dir, cleaning.SLOT_TOTALS_SQL))
+    assert_same_rows(streams.stream_slot_totals(spark, data_dir),
+                     duckdb_rows(data_dir, streams.STREAM_SLOT_TOTALS_SQL))
 
 
 def test_bounded_run_leaves_the_latest_board(spark, data_root):
