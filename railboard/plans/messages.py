@@ -148,7 +148,8 @@ newest AS (
   QUALIFY row_number() OVER (PARTITION BY topic ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
 ),
 board AS (
-  SELECT regexp_extract(p.topic, '^(.*)Line$', 1) AS line, p.topic, p."partition", p."offset", p.id, p.station,
+  SELECT CASE WHEN suffix(p.topic, 'Line') THEN regexp_extract(p.topic, '^(.*)Line$', 1) ELSE p.topic END AS line,
+         p.topic, p."partition", p."offset", p.id, p.station,
          p.entries, p.exits, p.price1, p.price2
   FROM priced p JOIN newest n USING (topic, "partition", "offset")
 )"""

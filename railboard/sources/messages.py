@@ -71,5 +71,5 @@ def topic_of_line(line: F.Column) -> F.Column:
 
 
 def line_of_topic(topic: F.Column) -> F.Column:
-    """Line code of a topic: the name without its final ``Line``."""
-    return F.regexp_extract(topic, r"^(.*)Line$", 1)
+    """Line code of a topic: the name without its final ``Line`` (the whole name if it has none)."""
+    return F.when(topic.endswith("Line"), F.regexp_extract(topic, r"^(.*)Line$", 1)).otherwise(topic)
