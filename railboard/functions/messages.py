@@ -45,16 +45,13 @@ def decode_records(value: Column | str) -> Column:
     """
     numbered = F.transform(
         record_text(value),
-        lambda rec, i: F.struct((i + 1).cast("int").alias("id"), rec.alias("record")),
-    )
-    with_comma = F.filter(numbered, lambda r: F.instr(r["record"], ",") > 0)
-    split = F.transform(
-        with_comma,
-        lambda r: F.struct(r["id"].alias("id"), r["record"].alias("record"),
-                           F.split(r["record"], ",").alias("parts")),
+        lambda rec, i: F.when(
+            F.instr(rec, ",") > 0,
+            F.struct((i + 1).cast("int").alias("id"), rec.alias("record"), F.split(rec, ",").alias("parts")),
+        ),
     )
     return F.transform(
-        split,
+        F.filter(numbered, lambda r: r.isNotNull()),
         lambda r: F.struct(
             r["id"].alias("id"),
             r["record"].alias("record"),
