@@ -21,6 +21,7 @@ def test_feed_csv_is_read_by_padded_header_names(spark, scratch):
     with open(path, "w") as f:
         f.write("STATION ,  C/A,UNIT,SCP,LINENAME,DIVISION,DATE,TIME,DESC,ENTRIES,EXITS   \n")
         f.write("ALDER,A001,R001,00-00-00,RS,IRT,12/31/2023,7:00:00,REGULAR,1000,500\n")
+        # A reading with a corrupted counter, made up for this test.
         f.write("BIRCH,A001,R001,00-00-01,R,IRT,12/31/2023,16:00:00,REGULAR,x,300\n")
     raw = read_readings_csv(spark, path)
     typed = C.typed_readings(raw).collect()

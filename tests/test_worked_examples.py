@@ -135,6 +135,7 @@ def test_id_gap_narrows_the_neighbourhood(spark):
 
 
 def test_bad_and_extra_fields(spark):
+    # Deliberately malformed records, made up for this test.
     log = log_df(spark, [("RLine", 0, 0, "A,1\nA,,\nA,1,2,3\nA,n/a,3.0\n", None, 0)])
     rejects = collect_sorted(M.record_reject_rows(log), "id")
     assert [(r["id"], r["record"], r["reason"]) for r in rejects] == [
@@ -144,6 +145,7 @@ def test_bad_and_extra_fields(spark):
 
 
 def test_null_and_empty_payloads_give_no_records(spark):
+    # Empty and missing payloads, made up for this test.
     log = log_df(spark, [("RLine", 0, 0, None, None, 0), ("RLine", 0, 1, "", None, 1)])
     assert M.decoded_record_rows(log).count() == 0
     counts = M.topic_message_counts(log).collect()[0]
@@ -187,6 +189,7 @@ def test_off_route_station_is_dropped(spark):
 
 
 def test_quarantine_and_counted_rows_partition_the_input(spark):
+    # Broken readings made up for this test: no station, no lines, a bad date, a bad hour.
     rows = READINGS + [
         ("0", None, "R", "01/01/2024", "00:00:00", 1, 1),
         ("0", "ALDER", "", "01/01/2024", "00:00:00", 1, 1),
