@@ -66,8 +66,13 @@ def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic, how long after its slot closed each keyed message was published."""
-    return M.publish_lag(_messages(spark, data_dir))
+    """Per topic, how long after its slot closed each keyed message was published.
+
+    Only the key and publish time are needed, so redeliveries are removed on
+    those columns and payloads never enter the shuffle.
+    """
+    log = message_log(spark, data_dir).select("topic", "partition", "offset", "key", "timestamp")
+    return M.publish_lag(log.distinct())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
