@@ -54,8 +54,13 @@ def slot_start(date: Column | str, slot: Column | str, slot_hours: int = SLOT_HO
 
 
 def line_codes(line_names: Column | str) -> Column:
-    """The distinct lines of a ``line_names`` text, one character (code point) each."""
-    return F.array_distinct(F.split(_col(line_names), ""))
+    """The distinct lines of a ``line_names`` text, one character (code point) each.
+
+    A regular-expression match of any single character takes whole code
+    points, where splitting on the empty pattern would cut characters outside
+    the Basic Multilingual Plane in two.
+    """
+    return F.array_distinct(F.regexp_extract_all(_col(line_names), F.lit("(?s)."), 0))
 
 
 def fold_delta(delta: Column | str, modulus: int | None = FOLD_MODULUS) -> Column:

@@ -216,3 +216,11 @@ def test_unencodable_rows_are_set_aside(spark):
     assert (msg["topic"], msg["key"].decode(), msg["value"].decode()) == \
         ("RLine", "2024-01-01 04:00:00", "ALDER,5.0,1.0\nDOGWOOD,9.0,4.0\n")
     assert sorted(r["station"] for r in M.unpublishable_rows(groups).collect()) == ["BIRCH, EAST", "CEDAR"]
+
+
+def test_line_codes_are_whole_code_points(spark):
+    from railboard.functions.readings import line_codes
+
+    # Line names with a character outside the Basic Multilingual Plane, made up for this test.
+    df = spark.createDataFrame([("ABCA",), ("",), ("\U0001F687Z",)], "s string")
+    assert [r[0] for r in df.select(line_codes("s")).collect()] == [["A", "B", "C"], [], ["\U0001F687", "Z"]]
