@@ -12,7 +12,7 @@ fall back to a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railboard.operators.joins import broadcast_if_bounded
@@ -61,14 +61,27 @@ def routed_lines(route_files: DataFrame) -> DataFrame:
     return route_lines(route_files).select("line").distinct()
 
 
-def order_by_route(line_slots: DataFrame, positions: DataFrame) -> DataFrame:
+def order_by_route(line_slots: DataFrame, positions: DataFrame, unrouted: str = "drop") -> DataFrame:
     """Slot rows of stations on their line's route, with the station's route position.
 
-    Rows of lines without a route, and of stations missing from it, are dropped.
+    Rows of stations missing from their line's route are dropped. Rows of
+    lines without any route are dropped too, unless ``unrouted`` is
+    ``"alphabetical"``: then such a line's stations get positions 0, 1, ... in
+    station-name order, so they can still be published in a stable order.
     """
+    if unrouted not in ("drop", "alphabetical"):
+        raise ValueError(f"unrouted must be 'drop' or 'alphabetical', not {unrouted!r}")
+    cols = ["line", "station", "date", "slot", "entries", "exits", "route_pos"]
     small = broadcast_if_bounded(positions.select("line", "station", "route_pos"), MAX_BROADCAST_ROUTE_ROWS)
-    return line_slots.join(small, ["line", "station"], "inner") \
-        .select("line", "station", "date", "slot", "entries", "exits", "route_pos")
+    routed = line_slots.join(small, ["line", "station"], "inner").select(*cols)
+    if unrouted == "drop":
+        return routed
+    lines = broadcast_if_bounded(positions.select("line").distinct(), MAX_BROADCAST_ROUTE_ROWS)
+    others = line_slots.join(lines, "line", "left_anti")
+    names = others.select("line", "station").distinct()
+    ranked = names.withColumn(
+        "route_pos", (F.dense_rank().over(Window.partitionBy("line").orderBy("station")) - 1).cast("int"))
+    return routed.unionByName(others.join(ranked, ["line", "station"]).select(*cols))
 
 
 def attach_route_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:

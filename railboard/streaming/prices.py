@@ -109,11 +109,18 @@ def first_messages(batch: DataFrame) -> DataFrame:
     return batch.join(first, MESSAGE_KEY, "left_semi")
 
 
-def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only: bool = False) -> None:
+class UndecodableRecords(ValueError):
+    """Raised in strict mode when a micro-batch holds records that do not decode."""
+
+
+def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only: bool = False,
+                strict: bool = False) -> None:
     """Price one micro-batch of distinct messages into the history, quarantine and board.
 
     Each message is decoded once; the decoded batch is cached and feeds the
     priced records (history and board) and the rejected ones (quarantine).
+    In ``strict`` mode a batch with an undecodable record fails before
+    anything is written, instead of quarantining the record.
     The board write replaces only the partitions of lines that received a
     newer snapshot, so a batch without one (empty, or only invalid records)
     leaves the stored board as it was. The stored board is read within the
@@ -124,6 +131,8 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
     decoded = M.decoded_messages(messages).persist()
     priced = M.priced_from_decoded(decoded).persist()
     try:
+        if strict and not M.rejects_from_decoded(decoded).isEmpty():
+            raise UndecodableRecords(f"micro-batch {batch_id} holds records that do not decode")
         write_batch_partition(history_rows(priced), stores.history_dir, batch_id)
         write_batch_partition(M.rejects_from_decoded(decoded), stores.rejects_dir, batch_id)
         stored = read_board(spark, stores.board_dir)
@@ -135,7 +144,8 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
 
 def start_price_stream(log_stream: DataFrame, stores: PriceStores, checkpoint_dir: str,
                        trigger: dict | None = None, first_only: bool = False,
-                       query_name: str | None = None, redelivery_bound: str | None = None) -> StreamingQuery:
+                       query_name: str | None = None, redelivery_bound: str | None = None,
+                       strict: bool = False) -> StreamingQuery:
     """Start pricing a stream of log rows (Kafka source schema) into ``stores``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
@@ -157,7 +167,7 @@ def start_price_stream(log_stream: DataFrame, stores: PriceStores, checkpoint_di
         deduped = log_stream.dropDuplicates(MESSAGE_KEY)
     writer = (
         deduped.writeStream
-        .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, first_only))
+        .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, first_only, strict))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
     )

@@ -157,3 +157,15 @@ def test_bounded_redelivery_window_drops_copies_within_it(spark, scratch):
     start_price_stream(stream, _stores(scratch), f"{scratch}/checkpoint",
                        redelivery_bound="1 hour").awaitTermination()
     assert _history(spark, scratch) == [("RLine", 0, 1, 1.0), ("RLine", 1, 1, 2.0), ("RLine", 2, 1, 3.0)]
+
+
+def test_strict_mode_fails_on_undecodable_records(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    landing = os.path.join(scratch, "landing")
+    # A record with too few fields, made up for this test.
+    _land(log_df(spark, [("RLine", 0, 0, "A,1.0,1.0\nB,2\n", None, 0)]), landing)
+    query = start_price_stream(read_log_stream(spark, landing), _stores(scratch), f"{scratch}/checkpoint", strict=True)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()

@@ -224,3 +224,17 @@ def test_line_codes_are_whole_code_points(spark):
     # Line names with a character outside the Basic Multilingual Plane, made up for this test.
     df = spark.createDataFrame([("ABCA",), ("",), ("\U0001F687Z",)], "s string")
     assert [r[0] for r in df.select(line_codes("s")).collect()] == [["A", "B", "C"], [], ["\U0001F687", "Z"]]
+
+
+def test_unrouted_lines_can_keep_alphabetical_order(spark):
+    files = spark.createDataFrame([("X-sorted.txt", "B\nA\n")], "file_name string, body string")
+    slots = spark.createDataFrame(
+        [("X", st, _d("2024-01-01"), 0, 1, 1) for st in ("A", "B")] + [("Y", st, _d("2024-01-01"), 0, 1, 1)
+                                                                        for st in ("Q", "P")],
+        "line string, station string, date date, slot int, entries bigint, exits bigint")
+    positions = R.route_positions(R.route_entries(files))
+    dropped = R.order_by_route(slots, positions).collect()
+    assert sorted((r["line"], r["station"], r["route_pos"]) for r in dropped) == [("X", "A", 1), ("X", "B", 0)]
+    kept = R.order_by_route(slots, positions, unrouted="alphabetical").collect()
+    assert sorted((r["line"], r["station"], r["route_pos"]) for r in kept) == [
+        ("X", "A", 1), ("X", "B", 0), ("Y", "P", 0), ("Y", "Q", 1)]
