@@ -32,3 +32,9 @@ def test_reading_scan_prunes_columns(spark, data_root):
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "control_area" not in scan.split("ReadSchema")[1]
+
+
+def test_route_join_runs_before_the_first_shuffle(spark, data_root):
+    plan = _plan(prices.slot_prices_batch(spark, os.path.join(data_root, "sf0.001")))
+    partial = [line for line in plan.splitlines() if "partial_sum" in line]
+    assert partial and all("route_pos" in line for line in partial)
