@@ -1,0 +1 @@
+"""Writers for line slot tables, the message log, the price board and per-batch tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the pricing stream and its sinks, streamed slot totals and snapshots."""
