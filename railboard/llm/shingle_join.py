@@ -3,12 +3,15 @@
 1. Each text becomes its set of distinct shingles. Documents with equal sets
    are one class from here on.
 2. With a similarity of at least t, two sets share a shingle among the first
-   ``n - ceil(t * n) + 1`` of each, in any order common to all sets. Widespread
-   shingles come last in that order, so few unrelated classes meet.
+   ``n - ceil(t * n) + 1`` of each, in any order common to all sets. Shingles of
+   frequent words come last in that order, so few unrelated classes meet.
 3. All classes that share such a shingle join the cluster of the smallest id
    among them, so every linked pair is together in some cluster. Signature
    trees find the links within a cluster.
-4. Small clusters are packed together into tasks of about equal size. A large
+4. A bitmap of each set, a thirteenth of its text's size, tells within a
+   cluster which classes may have a partner at all. Only their texts move on,
+   in the groups that the bitmaps allow.
+5. Small clusters are packed together into tasks of about equal size. A large
    cluster is split into blocks, each with the cluster's smallest id; classes
    that aren't connected to it within their own block are compared with the
    other blocks as well.
@@ -17,6 +20,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +30,13 @@ from railboard.llm.components import connected_components
 from railboard.llm.signature_tree import Links, Sets, link_similar
 from railboard.llm.tables import stored
 from railboard.llm.words import mix, text_slices, window_hashes, words_of
+from railboard.operators.joins import broadcast_if_bounded
 
 BLOCK_SETS = 2000
 BLOCK_SHINGLES = 2_000_000
 ORDER_SAMPLE = 20_000
-WIDESPREAD = 3
+COMMON_WORDS = 200_000
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -47,43 +53,109 @@ def _as_long(x: np.ndarray) -> np.ndarray:
     return np.asarray(x, np.uint64).view(np.int64)
 
 
-def widespread_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """Shingles that three or more of about 20,000 documents share.
+class CommonWords(NamedTuple):
+    """Hashes of frequent words, sorted, and how frequent each is (the logarithm of its count)."""
+
+    hashes: np.ndarray
+    levels: np.ndarray
+
+
+def common_words(docs: DataFrame) -> CommonWords:
+    """The words seen at least four times in about 20,000 of ``docs``, 200,000 words at most.
 
     They only decide which shingles are looked at first, never which links
-    are found, so an estimate will do. Their number is bounded by the sample.
+    are found, so an estimate will do.
     """
-    n = max(1, texts.count())
-    part = min(1.0, ORDER_SAMPLE / n)
+    part = min(1.0, ORDER_SAMPLE / max(1, docs.count()))
 
     def each(batches):
         for batch in batches:
-            for s in shingle_sets(batch.column(0), size):
-                yield pa.record_batch([pa.array(_as_long(s))], ["shingle"])
+            for a, b in text_slices(batch.column("text")):
+                words, n = np.unique(words_of(batch.column("text")[a:b]).hashes, return_counts=True)
+                yield pa.record_batch([pa.array(_as_long(words)), pa.array(n, pa.int64())], ["word", "n"])
+
+    some = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("order")), F.lit(1_000_000)) < part * 1_000_000)
+    counts = some.select("text").mapInArrow(each, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.filter("n >= 4").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    words, n = top.column("word").to_numpy().astype(np.int64).view(np.uint64), top.column("n").to_numpy()
+    order = np.argsort(words)
+    return CommonWords(words[order], np.log2(np.maximum(n[order], 1)).astype(np.uint64))
+
+
+def ordered_sets(texts: pa.Array, size: int, common: CommonWords) -> Iterator[np.ndarray]:
+    """As ``shingle_sets``, with the frequency of its words in the top byte of each shingle, so the rarest come first."""
+    for a, b in text_slices(texts):
+        words = words_of(texts[a:b])
+        level = np.zeros(len(words.hashes), np.uint64)
+        if len(common.hashes) and len(level):
+            at = np.minimum(np.searchsorted(common.hashes, words.hashes), len(common.hashes) - 1)
+            level = np.where(common.hashes[at] == words.hashes, common.levels[at], np.uint64(0))
+        windows = window_hashes(words.hashes, size) >> np.uint64(8)
+        total = sum(level[k : len(level) - size + 1 + k] for k in range(size)) if len(windows) else level[:0]
+        windows |= np.minimum(total, np.uint64(255)) << np.uint64(56)
+        for begin, end in zip(words.bounds[:-1], words.bounds[1:]):
+            n = end - begin
+            yield np.unique(windows[begin : end - size + 1] if n >= size else window_hashes(words.hashes[begin:end], n)[: min(n, 1)])
+
 
-    some = texts.filter(F.pmod(F.xxhash64("doc_id", F.lit("order")), F.lit(1_000_000)) < part * 1_000_000)
-    counts = some.select("text").mapInArrow(each, "shingle long").groupBy("shingle").count()
-    return np.sort(np.array([r[0] for r in counts.filter(F.col("count") >= WIDESPREAD).select("shingle").collect()], np.int64).view(np.uint64))
+def bitmap(s: np.ndarray) -> bytes:
+    """A bit for each shingle by its low bits, with at least four places a shingle; the length is a power of two."""
+    places = 64 << max(0, int(4 * len(s) - 1).bit_length() - 6)
+    marks = np.zeros(places, np.uint8)
+    marks[(s & np.uint64(places - 1)).astype(np.int64)] = 1
+    return np.packbits(marks, bitorder="little").tobytes()
+
+
+def possible_links(sizes: np.ndarray, bits: list[bytes], percent: int) -> Links:
+    """Join the sets that may be similar: too many bits of one that the other lacks rule a pair out.
+
+    Each such bit is a shingle outside the intersection. Sizes of similar sets
+    differ by less than half, so one bitmap is at most twice as long as the
+    other and is folded to its length.
+    """
+    links, order = Links(len(sizes)), np.argsort(sizes, kind="stable")
+    length = np.array([len(x) for x in bits])[order]
+    for places in np.unique(length):
+        here, twice = np.flatnonzero(length == places), np.flatnonzero(length == 2 * places)
+        same = np.frombuffer(b"".join(bits[order[i]] for i in here), np.uint64).reshape(len(here), -1)
+        longer = np.frombuffer(b"".join(bits[order[i]] for i in twice), np.uint64).reshape(len(twice), 2, same.shape[1])
+        marks, members = np.concatenate([same, longer[:, 0] | longer[:, 1]]), order[np.concatenate([here, twice])]
+        size = sizes[members]
+        for k in range(len(here)):
+            end = int(np.searchsorted(size, size[k] * 100 // percent, "right"))
+            other, n = marks[k + 1 : end], size[k + 1 : end]
+            most = np.minimum(size[k] - np.bitwise_count(marks[k] & ~other).sum(1, dtype=np.int64), n - np.bitwise_count(other & ~marks[k]).sum(1, dtype=np.int64))
+            links.join(int(members[k]), members[k + 1 : end][(100 + percent) * most >= percent * (size[k] + n)])
+    return links
+
+
+def _possible_groups(percent: int):
+    """The groups of classes in a pack of clusters that the bitmaps allow to be linked; those alone are left out."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, once = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+        table = table.take(pa.array(once))
+        top = possible_links(table.column("n_shingles").to_numpy(), table.column("bits").to_pylist(), percent).flat()
+        kept = np.bincount(top, minlength=len(top))[top] > 1
+        return pa.table({"leader": ids[top[kept]], "doc_id": ids[kept], "n_shingles": table.column("n_shingles").to_numpy()[kept]})
+    return run
 
 
-def _describe(size: int, percent: int, late: np.ndarray):
+def _describe(size: int, percent: int, common: CommonWords):
     """Per document the size and a 128-bit hash of its set, and the shingles a similar set must share one of."""
     def run(batches):
         for batch in batches:
-            n, a, b, first = [], [], [], []
-            for s in shingle_sets(batch.column("text"), size):
+            n, a, b, first, bits = [], [], [], [], []
+            for s in ordered_sets(batch.column("text"), size, common):
                 n.append(len(s))
                 a.append(s.sum(dtype=np.uint64))
                 b.append(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                if len(late) and len(s):
-                    common = late[np.minimum(np.searchsorted(late, s), len(late) - 1)] == s
-                    s = np.concatenate([s[~common], s[common]])
+                bits.append(bitmap(s))
                 first.append(s[: len(s) + (-percent * len(s)) // 100 + 1] if len(s) else s)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)),
                 pa.array(_as_long(np.concatenate(first) if first else [])))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(_as_long(a)), pa.array(_as_long(b)), lists],
-                                  ["doc_id", "n_shingles", "set_a", "set_b", "first"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(_as_long(a)), pa.array(_as_long(b)), lists, pa.array(bits, pa.binary())],
+                                  ["doc_id", "n_shingles", "set_a", "set_b", "first", "bits"])
     return run
 
 
@@ -111,6 +183,20 @@ def _link_block(size: int, percent: int):
     return run
 
 
+def _placed(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where each row of ``members(leader, doc_id, n_shingles)`` is compared: packs of small clusters, blocks of large ones, and the blocks of each."""
+    blocks = members.groupBy("leader").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    n, shingles = members.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    packs = 1 + max(2 * n // BLOCK_SETS, 2 * shingles // BLOCK_SHINGLES)
+    small = members.select("leader", "doc_id").join(blocks.filter("blocks = 1"), "leader").select(
+        F.lit(None).cast("long").alias("leader"), "doc_id", F.pmod(F.xxhash64("leader"), F.lit(packs)).alias("block")).distinct()
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    large = members.select("leader", "doc_id").join(blocks.filter("blocks > 1"), "leader").select("leader", "doc_id", F.explode(
+        F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))).alias("block"))
+    return small, large, blocks
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -121,25 +207,21 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     ``doc_id`` links nothing and gets the component of its text's class, null if
     no row with an id has that set. Other columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    late = widespread_shingles(docs, size)
-    sets = stored(docs.mapInArrow(_describe(size, percent, late), "doc_id long, n_shingles long, set_a long, set_b long, first array<long>"), "shingle-sets")
+    common = common_words(docs)
+    sets = stored(docs.mapInArrow(_describe(size, percent, common), "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, bits binary"), "shingle-sets")
     filled = sets.filter("n_shingles > 0")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
     tokens = filled.join(classes.select("doc_id").dropna(), "doc_id", "left_semi").select("doc_id", F.explode("first").alias("shingle"))
     leaders = tokens.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
     members = tokens.join(leaders.drop("last"), "shingle").select("leader", "doc_id").distinct()
     members = stored(members.join(filled.select("doc_id", "n_shingles").distinct(), "doc_id"), "shingle-clusters")
-    blocks = members.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    n, shingles = members.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    packs = 1 + max(2 * n // BLOCK_SETS, 2 * shingles // BLOCK_SHINGLES)
-    small = members.select("leader", "doc_id").join(blocks.filter("blocks = 1"), "leader").select(
-        F.lit(None).cast("long").alias("leader"), "doc_id", F.pmod(F.xxhash64("leader"), F.lit(packs)).alias("block")).distinct()
-    large = members.select("leader", "doc_id").join(blocks.filter("blocks > 1"), "leader").select("leader", "doc_id",
-        F.explode(F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
-                           .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))).alias("block"))
+    small, large, _ = _placed(members)
+    marked = small.join(filled.select("doc_id", "n_shingles", "bits"), "doc_id").groupBy("block").applyInArrow(
+        _possible_groups(percent), "leader long, doc_id long, n_shingles long").distinct()
+    whole = members.join(large.select("leader").distinct(), "leader", "left_semi").select("leader", "doc_id", "n_shingles")
+    members = stored(marked.union(whole).distinct(), "shingle-groups")
+    small, large, blocks = _placed(members)
     linked = stored(_linked(small.union(large).withColumns({"pair": F.col("block"), "side": F.lit(0), "known": F.lit(False)}), docs, size, percent), "shingle-links")
 
     apart = linked.join(blocks.filter("blocks > 1"), "leader").filter("b <> leader")
@@ -147,9 +229,9 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     pairs = pairs.filter("block <> other").select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct()
     edges = linked.select("a", "b")
     if pairs.take(1):
-        both = linked.join(pairs, (linked.leader == pairs.leader) & ((linked.block == pairs.low) | (linked.block == pairs.high)))
-        both = both.select(linked.leader, F.col("a").alias("doc_id"), "block", F.struct("low", "high").alias("pair"),
-                           (F.col("block") == F.col("high")).cast("int").alias("side"), (linked.b == linked.leader).alias("known"))
+        both = linked.join(pairs.withColumnRenamed("leader", "of"), F.expr("leader = of and (block = low or block = high)"))
+        both = both.select("leader", F.col("a").alias("doc_id"), "block", F.struct("low", "high").alias("pair"),
+                           (F.col("block") == F.col("high")).cast("int").alias("side"), (F.col("b") == F.col("leader")).alias("known"))
         edges = edges.union(_linked(both.filter("doc_id <> leader"), docs, size, percent).select("a", "b"))
     groups = connected_components(edges)
     named = classes.join(groups, classes.doc_id == groups.node, "left").select(
@@ -160,5 +242,6 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
 def _linked(placed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Run the signature trees of each (leader, pair) on the texts of its documents."""
-    return placed.join(docs, "doc_id").select("leader", "pair", "block", "side", "known", "doc_id", "text").groupBy("leader", "pair").applyInArrow(
+    # with few rows to place, the texts move once, straight to their trees
+    return docs.join(broadcast_if_bounded(placed, BROADCAST_ROWS), "doc_id").select("leader", "pair", "block", "side", "known", "doc_id", "text").groupBy("leader", "pair").applyInArrow(
         _link_block(size, percent), "leader long, block long, a long, b long")
