@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Text form of a message key: the slot start, naive, on the readings' clock.
 KEY_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# Decimal numbers only; a cast alone would also take 5d, 0x1p3, NaN and Infinity.
+_NUMBER_REGEX = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _KEY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -29,6 +31,11 @@ def parse_slot_key(key: Column | str) -> Column:
     return F.when(text.rlike(_KEY_REGEX), parsed)
 
 
+def parse_number(text: Column) -> Column:
+    """A decimal number as a double; NULL for any other text."""
+    return F.when(text.rlike(_NUMBER_REGEX), text.try_cast("double"))
+
+
 def record_text(value: Column | str) -> Column:
     """The records of a payload: its UTF-8 text split at every newline."""
     return F.split(_col(value).cast("string"), "\n")
@@ -56,8 +63,8 @@ def decode_records(value: Column | str) -> Column:
             r["id"].alias("id"),
             r["record"].alias("record"),
             F.get(r["parts"], 0).alias("station"),
-            F.get(r["parts"], 1).try_cast("double").alias("entries"),
-            F.get(r["parts"], 2).try_cast("double").alias("exits"),
+            parse_number(F.get(r["parts"], 1)).alias("entries"),
+            parse_number(F.get(r["parts"], 2)).alias("exits"),
             F.size(r["parts"]).alias("fields"),
         ),
     )

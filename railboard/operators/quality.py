@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railboard.functions.readings import parse_date, rejection_reason, seconds_of_day
@@ -12,9 +12,9 @@ DEVICE_KEY = ["control_area", "unit", "scp"]
 # A rise of the cumulative entries counter by at least this much between two
 # readings of one device is implausible for a 4-hour slot.
 JUMP_THRESHOLD = 40000
-# Relative standard deviation of the distinct-count sketches; 1% keeps every
-# estimate well within 5% of the exact count.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches (a power of two): small counts are exact,
+# and large ones have a standard error below 1%.
+SKETCH_SIZE = 14
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
@@ -64,12 +64,15 @@ def device_counter_faults(readings: DataFrame, jump: int = JUMP_THRESHOLD) -> Da
     )
 
 
-def approx_stations_per_line(line_rows: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def _distinct(*columns: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), F.lit(SKETCH_SIZE)))
+
+
+def approx_stations_per_line(line_rows: DataFrame) -> DataFrame:
     """HyperLogLog estimate of the distinct stations per line."""
-    return line_rows.groupBy("line").agg(F.approx_count_distinct("station", rsd).alias("stations"))
+    return line_rows.groupBy("line").agg(_distinct("station").alias("stations"))
 
 
-def approx_devices_per_station(typed: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_devices_per_station(typed: DataFrame) -> DataFrame:
     """HyperLogLog estimate of the distinct devices (control area, unit, scp) per station."""
-    return typed.groupBy("station").agg(
-        F.approx_count_distinct(F.struct(*DEVICE_KEY), rsd).alias("devices"))
+    return typed.groupBy("station").agg(_distinct(*DEVICE_KEY).alias("devices"))

@@ -36,7 +36,7 @@ def route_entries(route_files: DataFrame) -> DataFrame:
     entries = lines.select("line", F.posexplode(F.split("body", "\n")).alias("route_pos", "station"))
     return (
         entries.select("line", F.col("route_pos").cast("int").alias("route_pos"),
-                       F.regexp_replace("station", "\r$", "").alias("station"))
+                       F.regexp_replace("station", r"\r\z", "").alias("station"))
         .where(F.col("station") != "")
     )
 

@@ -15,8 +15,8 @@ from railboard.plans.cleaning import SLOT_TOTALS_SQL
 from railboard.plans.messages import PRICE_SLOT_MESSAGES_SQL
 from railboard.plans.prices import PRICES_CTE
 from railboard.plans.routes import ordered_line_slots
-from railboard.plans.tables import LOG_TABLE, READINGS_TABLE
-from railboard.session import work_dir
+from railboard.plans.tables import LOG_TABLE, READINGS_TABLE, stream_path
+from railboard.session import materialize, work_dir
 from railboard.sinks.line_tables import read_line_slot_table, write_line_slot_table
 from railboard.sinks.message_log import append_messages
 from railboard.sources.messages import line_of_topic, read_log_stream
@@ -45,8 +45,7 @@ def price_stores(base: str) -> PriceStores:
 
 
 def _log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_log_stream(spark, data_dir, file_glob=f"{LOG_TABLE}.parquet",
-                           max_files_per_trigger=max_files_per_trigger)
+    return read_log_stream(spark, stream_path(data_dir, LOG_TABLE), max_files_per_trigger=max_files_per_trigger)
 
 
 def readings_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +53,17 @@ def readings_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The chain is the live system's: clean and order the readings, store the
     ordered table, append one message per line and slot to a message log,
-    then price the log as a stream into the history.
+    then price the log as a stream into the history. Rows that no message can
+    carry are stored beside the log, in ``unpublished``.
     """
     base = work_dir(spark, "readings_to_price_history")
     ordered_dir = f"{base}/ordered_line_slots"
     write_line_slot_table(ordered_line_slots(spark, data_dir), ordered_dir, sort_by=("date", "slot", "route_pos"))
     ordered = read_line_slot_table(spark, ordered_dir, ordered=True)
     log_dir = f"{base}/log"
-    append_messages(M.encode_slot_messages(M.slot_message_groups(ordered)), log_dir)
+    groups = materialize(M.slot_message_groups(ordered))
+    M.unpublishable_rows(groups).write.parquet(f"{base}/unpublished")
+    append_messages(M.encode_slot_messages(groups), log_dir)
     stores = price_stores(base)
     start_price_stream(read_log_stream(spark, log_dir), stores, f"{base}/checkpoint").awaitTermination()
     return read_history(spark, stores.history_dir).select(
@@ -81,6 +83,36 @@ def replay_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, stores.history_dir).select(*HISTORY_COLUMNS)
 
 
+def _priced_stores(spark: SparkSession, data_dir: str, job: str, **options) -> PriceStores:
+    """Price the log into new stores, then resume once from the checkpoint for what arrived meanwhile."""
+    base = work_dir(spark, job)
+    stores = price_stores(base)
+    for _ in range(2):
+        start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint", **options).awaitTermination()
+    return stores
+
+
+def price_slot_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-coach and billboard prices of every valid record, from the history that the pricing stream stored."""
+    return read_history(spark, _priced_stores(spark, data_dir, "price_slot_messages").history_dir).select(*HISTORY_COLUMNS)
+
+
+def scaled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of unrounded prices with every term scaled by ten."""
+    stores = _priced_stores(spark, data_dir, "scaled_prices", scale=10, digits=None)
+    return read_history(spark, stores.history_dir).select("topic", "partition", "offset", "id", "station", "price1", "price2")
+
+
+def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored board: per topic, the prices of its newest message with a valid record."""
+    return board_of(spark, _priced_stores(spark, data_dir, "latest_price_board").board_dir)
+
+
+def price_board_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the stored board as a numbered list per line."""
+    return M.board_listing(latest_price_board(spark, data_dir))
+
+
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the log in processing-time micro-batches of 20 seconds.
 
@@ -116,22 +148,14 @@ def first_message_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_slot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain slot totals while the readings arrive as a stream; returns the current totals."""
     base = work_dir(spark, "stream_slot_totals")
-    stream = read_readings_stream(spark, data_dir, file_glob=f"{READINGS_TABLE}.parquet")
+    stream = read_readings_stream(spark, stream_path(data_dir, READINGS_TABLE))
     start_slot_totals(stream, f"{base}/totals", f"{base}/checkpoint").awaitTermination()
     return current_slot_totals(spark, f"{base}/totals")
 
 
 def stream_slot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit a station snapshot per line and closed 4-hour event-time slot from streamed readings."""
-    base = work_dir(spark, "stream_slot_snapshots")
-    stream = read_readings_stream(spark, data_dir, file_glob=f"{READINGS_TABLE}.parquet")
-    out = f"{base}/snapshots"
-    (
-        slot_snapshots(stream).writeStream.outputMode("append").format("parquet")
-        .option("path", out).option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True).start().awaitTermination()
-    )
-    return spark.read.parquet(out)
+    """The station snapshot of every line and closed 4-hour slot, kept up to date while readings arrive."""
+    return slot_snapshots(stream_slot_totals(spark, data_dir))
 
 
 # Reference SQL (DuckDB): streamed results equal the batch results over the same tables.

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railboard.operators.partitioning import spread_small_input
 from railboard.sources.messages import read_log
 from railboard.sources.readings import read_readings
 from railboard.sources.routes import read_route_table
@@ -22,10 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern for a table that is a file or a folder of part files; streams read patterns, but no single file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table, spread over the cluster's cores when it is stored in few splits."""
-    raw = read_readings(spark, table_path(data_dir, READINGS_TABLE))
-    return spread_small_input(raw, ["station", "date", "time", "entries", "exits"])
+    return read_readings(spark, table_path(data_dir, READINGS_TABLE))
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The price board and the append-only price tables.
 
 The board holds, per line, the priced records of the line's newest snapshot.
-It is stored as Parquet partitioned by ``line`` and replaced one line at a
-time (dynamic partition overwrite), so a micro-batch that brings news for one
-line leaves every other line's rows untouched. Each row carries the
+It is stored partitioned by ``topic``, of which each line has one, and replaced
+one topic at a time (dynamic partition overwrite), so a micro-batch that brings
+news for one leaves every other topic's rows untouched. Each row carries the
 ``timestamp``, ``partition`` and ``offset`` of its message, which is how a
 later write tells whether its snapshot is newer than the stored one.
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOARD_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
+    T.StructField("line", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
@@ -30,12 +30,17 @@ BOARD_SCHEMA = T.StructType([
     T.StructField("exits", T.DoubleType()),
     T.StructField("price1", T.DoubleType()),
     T.StructField("price2", T.DoubleType()),
-    T.StructField("line", T.StringType()),
+    T.StructField("topic", T.StringType()),
 ])
 
 BOARD_COLUMNS = ["line", "topic", "partition", "offset", "id", "station", "entries", "exits", "price1", "price2"]
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder isn't there yet, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_board(spark: SparkSession, board_dir: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Every stored board row, without filter; an empty board if nothing is stored yet.
 
@@ -43,24 +48,24 @@ def read_board(spark: SparkSession, board_dir: str, fmt: str = "parquet", **opti
     database connector) holding the same columns.
     """
     try:
-        if fmt == "parquet":
-            return spark.read.schema(BOARD_SCHEMA).parquet(board_dir).select(*BOARD_COLUMNS, "timestamp")
-        return spark.read.format(fmt).options(**options).load(board_dir).select(*BOARD_COLUMNS, "timestamp")
-    except AnalysisException:
+        return spark.read.schema(BOARD_SCHEMA).format(fmt).options(**options).load(board_dir).select(*BOARD_COLUMNS, "timestamp")
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], BOARD_SCHEMA).select(*BOARD_COLUMNS, "timestamp")
 
 
 def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Candidate board rows of lines whose snapshot is newer than the stored one (or not stored)."""
+    """Candidate board rows of topics whose snapshot is newer than the stored one (or not stored)."""
     order = F.struct("timestamp", "partition", "offset")
-    stored_key = stored.groupBy("line").agg(F.max(order).alias("_stored"))
-    newer = candidates.withColumn("_cand", order).join(stored_key, "line", "left") \
+    stored_key = stored.groupBy("topic").agg(F.max(order).alias("_stored"))
+    newer = candidates.withColumn("_cand", order).join(stored_key, "topic", "left") \
         .where(F.col("_stored").isNull() | (F.col("_cand") > F.col("_stored")))
     return newer.drop("_cand", "_stored")
 
 
-def replace_board_lines(rows: DataFrame, board_dir: str) -> None:
-    """Overwrite the board partitions of the lines present in ``rows``; other lines stay.
+def replace_board_topics(rows: DataFrame, board_dir: str, fmt: str = "parquet") -> None:
+    """Overwrite the board partitions of the topics present in ``rows``; others stay.
 
     With no rows nothing is replaced. ``rows`` may be computed from the stored
     board itself: dynamic partition overwrite stages the new files and swaps
@@ -70,8 +75,8 @@ def replace_board_lines(rows: DataFrame, board_dir: str) -> None:
         rows.select(*[f.name for f in BOARD_SCHEMA.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("line")
-        .parquet(board_dir)
+        .partitionBy("topic")
+        .format(fmt).save(board_dir)
     )
 
 
@@ -91,5 +96,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(table_dir).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], schema)

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from railboard.operators.ordering import positions_in_group
+from railboard.sinks.board import nothing_stored
 from railboard.sources.messages import LOG_COLUMNS, LOG_SCHEMA
 
 
 def _existing_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
 
 
@@ -40,7 +43,7 @@ def append_messages(messages: DataFrame, log_dir: str, partitions: int = 1, skip
     keyed = messages.withColumn(
         "partition", F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
     numbered = positions_in_group(
-        keyed.withColumn("_day", F.substring(F.col("key").cast("string"), 1, 10)),
+        keyed.withColumn("_day", F.coalesce(F.substring(F.col("key").cast("string"), 1, 10), F.lit(""))),
         ["topic", "partition"], ["_day"], ["key", "value"], name="_n",
     ).drop("_day")
     if existing is not None:

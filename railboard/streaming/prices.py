@@ -17,7 +17,6 @@ board only ever moves forward, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +25,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from railboard.functions.messages import parse_slot_key
+from railboard.functions.prices import PRICE_DIGITS
 from railboard.operators import messages as M
 from railboard.sinks.board import (
     newer_than_stored,
     read_batches,
     read_board,
-    replace_board_lines,
+    replace_board_topics,
     write_batch_partition,
 )
 from railboard.sources.messages import MESSAGE_KEY, line_of_topic
@@ -114,7 +114,7 @@ class UndecodableRecords(ValueError):
 
 
 def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only: bool = False,
-                strict: bool = False) -> None:
+                strict: bool = False, scale: float = 1, digits: int | None = PRICE_DIGITS) -> None:
     """Price one micro-batch of distinct messages into the history, quarantine and board.
 
     Each message is decoded once; the decoded batch is cached and feeds the
@@ -127,47 +127,42 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
     same job; its files are only replaced when the job commits.
     """
     spark = batch.sparkSession
+    if first_only:  # it reads the batch twice, which must not run the stream's state twice
+        batch = batch.persist()
     messages = first_messages(batch) if first_only else batch
     decoded = M.decoded_messages(messages).persist()
-    priced = M.priced_from_decoded(decoded).persist()
+    priced = M.priced_from_decoded(decoded, scale=scale, digits=digits).persist()
     try:
         if strict and not M.rejects_from_decoded(decoded).isEmpty():
             raise UndecodableRecords(f"micro-batch {batch_id} holds records that do not decode")
         write_batch_partition(history_rows(priced), stores.history_dir, batch_id)
         write_batch_partition(M.rejects_from_decoded(decoded), stores.rejects_dir, batch_id)
         stored = read_board(spark, stores.board_dir)
-        replace_board_lines(newer_than_stored(board_candidates(priced), stored), stores.board_dir)
+        replace_board_topics(newer_than_stored(board_candidates(priced), stored), stores.board_dir)
     finally:
         priced.unpersist()
         decoded.unpersist()
+        batch.unpersist()
 
 
 def start_price_stream(log_stream: DataFrame, stores: PriceStores, checkpoint_dir: str,
                        trigger: dict | None = None, first_only: bool = False,
-                       query_name: str | None = None, redelivery_bound: str | None = None,
-                       strict: bool = False) -> StreamingQuery:
+                       query_name: str | None = None, strict: bool = False, scale: float = 1,
+                       digits: int | None = PRICE_DIGITS) -> StreamingQuery:
     """Start pricing a stream of log rows (Kafka source schema) into ``stores``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop). The checkpoint keeps source offsets and the
     de-duplication state; restart with the same folder to resume.
 
-    By default every message key seen is remembered, so a redelivery is
-    dropped however late it comes, and the state grows by one key per message.
-    ``redelivery_bound`` (for example ``"7 days"``) instead keeps a key only
-    while the stream's publish-time watermark is within that interval of it,
-    which bounds the state; a copy arriving later than that would be priced
-    again, and a message whose publish time is already behind the watermark
-    is dropped, so choose the bound above the log's longest delay.
+    Every message key seen is remembered, so a redelivery is dropped however
+    late it comes, and the state grows by one key per message. ``scale`` and
+    ``digits`` choose the price formula: 10 and None give the scaled, unrounded one.
     """
-    if redelivery_bound:
-        deduped = log_stream.withWatermark("timestamp", redelivery_bound) \
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    else:
-        deduped = log_stream.dropDuplicates(MESSAGE_KEY)
+    deduped = log_stream.dropDuplicates(MESSAGE_KEY)
     writer = (
         deduped.writeStream
-        .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, first_only, strict))
+        .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, first_only, strict, scale, digits))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
     )
@@ -188,26 +183,23 @@ def run_bounded(query: StreamingQuery, timeout_seconds: float = BOUNDED_RUN_SECO
     return bool(finished)
 
 
-def run_batches(query: StreamingQuery, batches: int = 1, timeout_seconds: float = BOUNDED_RUN_SECONDS,
-                poll_seconds: float = 0.1) -> bool:
-    """Stop ``query`` once it has completed ``batches`` micro-batches, or at the timeout.
+def run_batches(query: StreamingQuery, batches: int = 1, poll_seconds: float = 0.1) -> None:
+    """Stop ``query`` once it has completed ``batches`` micro-batches, however long they take.
 
     Each micro-batch of a file stream without a per-trigger file limit takes
     every file present when it starts, so one batch prices a finished log.
     Unlike ``processAllAvailable`` this does not wait for the next trigger
     to confirm that no new data came, which with a long processing-time
-    interval takes most of the interval. Returns True if the batches completed.
+    interval takes most of the interval. Raises the query's error if it fails.
     """
-    deadline = time.monotonic() + timeout_seconds
-    done = False
-    while time.monotonic() < deadline and query.isActive:
+    while query.isActive:
         progress = query.lastProgress
         if progress is not None and progress["batchId"] >= batches - 1 and not query.status["isTriggerActive"]:
-            done = True
             break
         query.awaitTermination(poll_seconds)
+    if query.exception():
+        raise query.exception()
     query.stop()
-    return done
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railboard.functions.readings import SLOT_HOURS, slot_start
 from railboard.operators import cleaning as C
-from railboard.sinks.board import write_batch_partition
+from railboard.sinks.board import nothing_stored, write_batch_partition
 from railboard.sources.readings import READINGS_SCHEMA, conform_readings
 
 TOTALS_SCHEMA = T.StructType([
@@ -65,31 +65,24 @@ def current_slot_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     full = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     try:
         updates = spark.read.schema(full).parquet(totals_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], TOTALS_SCHEMA)
     newest = updates.groupBy(*C.SLOT_KEY).agg(
         F.max_by(F.struct("total_entries", "total_exits", "readings"), "batch_id").alias("t"))
     return newest.select(*C.SLOT_KEY, "t.total_entries", "t.total_exits", "t.readings")
 
 
-def slot_snapshots(readings_stream: DataFrame, slot_hours: int = SLOT_HOURS,
-                   delay: str = "0 seconds") -> DataFrame:
-    """Per line and closed event-time slot, its stations' summed counters.
+def slot_snapshots(totals: DataFrame, slot_hours: int = SLOT_HOURS) -> DataFrame:
+    """Per line and closed slot, its stations' summed counters, from the current slot totals.
 
-    Stations are summed per slot first (partial aggregation, one state row per
-    station and slot), then gathered per line and slot, so no state row ever
-    holds more than a line's stations.
+    A slot is closed once its own line has a later one. A reading that arrives
+    late is in the totals, and so corrects the snapshot of its slot.
     """
-    rows = C.reading_line_rows(C.typed_readings(readings_stream, slot_hours)) \
-        .withColumn("slot_ts", slot_start("date", "slot", slot_hours))
-    width = f"{slot_hours} hours"
-    per_station = (
-        rows.withWatermark("slot_ts", delay)
-        .groupBy("line", "station", F.window("slot_ts", width).alias("w"))
-        .agg(F.sum("entries").alias("total_entries"), F.sum("exits").alias("total_exits"))
-    )
+    last = totals.groupBy("line").agg(F.max(F.struct("date", "slot")).alias("last"))
+    closed = totals.join(F.broadcast(last), "line").where(F.struct("date", "slot") < F.col("last"))
     return (
-        per_station.groupBy("line", F.window(F.window_time("w"), width).alias("slot_window"))
+        closed.groupBy("line", slot_start("date", "slot", slot_hours).alias("slot_start"))
         .agg(F.array_sort(F.collect_list(F.struct("station", "total_entries", "total_exits"))).alias("stations"))
-        .select("line", F.col("slot_window.start").alias("slot_start"), "stations")
     )

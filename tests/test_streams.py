@@ -113,7 +113,7 @@ def test_slot_snapshots_match_slot_totals_for_closed_slots(spark, scratch):
     import datetime as dt
 
     from railboard.sources.readings import READINGS_SCHEMA
-    from railboard.streaming.readings import read_readings_stream, slot_snapshots
+    from railboard.streaming.readings import current_slot_totals, read_readings_stream, slot_snapshots, start_slot_totals
 
     rows = []
     for day in (30, 31):
@@ -126,13 +126,11 @@ def test_slot_snapshots_match_slot_totals_for_closed_slots(spark, scratch):
     landing = os.path.join(scratch, "readings")
     spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(landing)
     spark.createDataFrame([late], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    out = os.path.join(scratch, "snapshots")
+    totals = os.path.join(scratch, "totals")
     stream = read_readings_stream(spark, landing, max_files_per_trigger=1)
-    (slot_snapshots(stream).writeStream.outputMode("append").format("parquet").option("path", out)
-     .option("checkpointLocation", os.path.join(scratch, "cp")).trigger(availableNow=True).start()
-     .awaitTermination())
+    start_slot_totals(stream, totals, os.path.join(scratch, "cp")).awaitTermination()
     got = {(r["line"], r["slot_start"]): [(s["station"], s["total_entries"], s["total_exits"]) for s in r["stations"]]
-           for r in spark.read.parquet(out).collect()}
+           for r in slot_snapshots(current_slot_totals(spark, totals)).collect()}
     expected = {}
     for _, _, _, st, lines, _, date, time, _, e, x in rows + [late]:
         m, d, y = (int(v) for v in date.split("/"))
@@ -147,16 +145,29 @@ def test_slot_snapshots_match_slot_totals_for_closed_slots(spark, scratch):
     assert got == closed
 
 
-def test_bounded_redelivery_window_drops_copies_within_it(spark, scratch):
+def test_streams_read_tables_stored_as_folders(spark, scratch, data_root):
+    from railboard.plans import messages, streams
+
+    for name in ("slot_messages", "turnstile_readings"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job, batch in ((streams.price_slot_messages, messages.price_slot_messages), (streams.scaled_prices, messages.scaled_prices),
+                       (streams.latest_price_board, messages.latest_price_board), (streams.price_board_listing, messages.price_board_listing),
+                       (streams.stream_micro_batches, messages.price_slot_messages)):
+        stored, expected = job(spark, scratch), batch(spark, scratch)
+        rows = stored.select(expected.columns).collect()
+        assert rows and sorted(map(repr, rows)) == sorted(map(repr, expected.collect())), job.__name__
+    one_file = f"{data_root}/sf0.001"
+    for job in (streams.stream_slot_totals, streams.stream_slot_snapshots, streams.first_message_per_batch):
+        assert job(spark, scratch).count() == job(spark, one_file).count() > 0
+
+
+def test_topics_of_one_line_keep_their_own_board_rows(spark, scratch):
     landing = os.path.join(scratch, "landing")
-    first = [("RLine", 0, 0, "A,1.0,1.0\n", None, 0), ("RLine", 0, 1, "B,2.0,2.0\n", None, 60)]
-    _land(log_df(spark, first), landing)
-    # The copy of offset 0 comes back a minute later, well within the bound.
-    _land(log_df(spark, [first[0], ("RLine", 0, 2, "C,3.0,3.0\n", None, 120)]), landing)
-    stream = read_log_stream(spark, landing, max_files_per_trigger=1)
-    start_price_stream(stream, _stores(scratch), f"{scratch}/checkpoint",
-                       redelivery_bound="1 hour").awaitTermination()
-    assert _history(spark, scratch) == [("RLine", 0, 1, 1.0), ("RLine", 1, 1, 2.0), ("RLine", 2, 1, 3.0)]
+    _land(log_df(spark, [("R", 0, 0, "A,1.0,1.0\n", None, 0)]), landing)
+    _run(spark, landing, scratch)
+    _land(log_df(spark, [("RLine", 0, 0, "B,1.0,1.0\n", None, 9)]), landing)
+    _run(spark, landing, scratch)
+    assert sorted((b["topic"], b["station"]) for b in board_of(spark, f"{scratch}/board").collect()) == [("R", "A"), ("RLine", "B")]
 
 
 def test_strict_mode_fails_on_undecodable_records(spark, scratch):
