@@ -12,6 +12,7 @@ import numpy as np
 
 FANOUT = 8
 CHUNK = 1 << 14
+PAIR_BYTES = 4 << 20
 
 
 class Sets:
@@ -91,7 +92,10 @@ def _possible(x: Level, y: Level, i: np.ndarray, j: np.ndarray, percent: int) ->
     keep = (100 * y.high[j] >= percent * x.low[i]) & (100 * x.high[i] >= percent * y.low[j])
     keep &= (x.group[i] != y.group[j]) | (x.group[i] < 0)
     at = np.flatnonzero(keep)
-    shared = np.bitwise_count(x.bits[i[at]] & y.bits[j[at]]).sum(1, dtype=np.int64)
+    shared, step = np.zeros(len(at), np.int64), max(1, PAIR_BYTES // (8 * x.bits.shape[1]))
+    for a in range(0, len(at), step):
+        part = at[a : a + step]
+        shared[a : a + step] = np.bitwise_count(x.bits[i[part]] & y.bits[j[part]]).sum(1, dtype=np.int64)
     shared += np.minimum(x.spare[i[at]], y.spare[j[at]])
     keep[at] = (100 + percent) * shared >= percent * (x.low[i[at]] + y.low[j[at]])
     return keep
