@@ -16,7 +16,8 @@ from itertools import chain, repeat
 
 import numpy as np
 
-WORDS_FIRST = r"\s*[^\W_]+(?=[\s.,])|\s*\S+|\s+"
+# the dotted capital I becomes a letter and a mark in lower case, and the mark belongs to what follows
+WORDS_FIRST = r"\s*[^\W_\u0130]+(?=[\s.,])|\s*\S+|\s+"
 ASCII_UNIT, UNIT = re.compile(WORDS_FIRST, re.ASCII), re.compile(WORDS_FIRST)
 # Python counts the four separators 1C-1F as white space, Unicode's White_Space property doesn't
 SEPARATOR = re.compile("[\x1c-\x1f]")
@@ -33,6 +34,26 @@ def units(text: str) -> list[str]:
     return (STRICT_UNIT if SEPARATOR.search(text) else UNIT).findall(text)
 
 
+FOLDED = r"[^\W_]+(?=[\s.,])|\S+"
+ASCII_FOLDED, WIDE_FOLDED = re.compile(FOLDED, re.ASCII), re.compile(FOLDED)
+
+
+def folded_units(text: str) -> list[str]:
+    """Units in lower case and without white space, for tokenizers that ignore both.
+
+    Only Latin-1 texts are folded here, where no rule for lower case or
+    composed letters looks at the neighbours, and none that may hold special
+    tokens, whose case counts.
+    """
+    if text.isascii():
+        return units(text) if "<|" in text else ASCII_FOLDED.findall(text.lower())
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return units(text)
+    return units(text) if "<|" in text or SEPARATOR.search(text) else WIDE_FOLDED.findall(text.lower())
+
+
 def ragged(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Positions ``begin[i], begin[i] + 1, ...``, ``count[i]`` of them for each ``i``."""
     end = np.cumsum(count)
@@ -46,8 +67,8 @@ class UnitEncoder:
     which changes speed but no result.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]], split: Callable[[str], list[str]] = units):
+        self.encode, self.split = encode, split
         self._clear()
 
     def _clear(self) -> None:
@@ -66,7 +87,7 @@ class UnitEncoder:
         """All ids end to end, and the bounds of each text's ids."""
         if len(self.index) > MOST_KEPT:
             self._clear()
-        each = [units(t) for t in texts]
+        each = [self.split(t) for t in texts]
         flat = list(chain.from_iterable(each))
         at = np.fromiter(map(self.index.get, flat, repeat(-1)), np.int64, len(flat))
         missing = np.flatnonzero(at < 0)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from railboard.llm.files import read_whole, write_whole
 from railboard.llm.tables import stored
-from railboard.llm.text_units import UnitEncoder
+from railboard.llm.text_units import UnitEncoder, folded_units, units
 from railboard.llm.words import text_slices
 from railboard.session import work_dir
 
@@ -107,6 +107,11 @@ class TokenFile:
         return self.ids(int(self.ends[k - 1]) if k else 0, int(self.ends[k]))
 
 
+def ignores_case_and_space(tokenizer) -> bool:
+    same = [tokenizer.encode(t, add_special_tokens=False).ids for t in ("one two", "\n ONE \t Two ")]
+    return same[0] == same[1]
+
+
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> UnitEncoder:
     """The tokenizers library's encoding of a vocabulary file, through the cache of text units."""
@@ -117,11 +122,11 @@ def library_encoder(path: str) -> UnitEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(units):
-        ids = [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    def encode(new):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
 
-    return UnitEncoder(encode)
+    return UnitEncoder(encode, folded_units if ignores_case_and_space(tokenizer) else units)
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 1) -> DataFrame:
