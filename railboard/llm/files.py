@@ -6,6 +6,19 @@ import uuid
 from urllib.parse import unquote
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+
+MOST_TASKS = 10_000
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal a list of files by ``path`` over as many tasks.
+
+    The number is given, since rows this small would otherwise be merged into
+    one task, which then reads all the files.
+    """
+    return files.repartition(max(1, min(files.count(), MOST_TASKS)), "path")
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

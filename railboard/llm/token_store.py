@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from railboard.llm.files import read_whole, write_whole
+from railboard.llm.files import read_whole, spread_files, write_whole
 from railboard.llm.tables import stored
 from railboard.llm.text_units import UnitEncoder, folded_units, units
 from railboard.llm.words import text_slices
@@ -185,7 +185,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return placed.select("path", "base").repartition("path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread_files(placed.select("path", "base")).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_store_index(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:

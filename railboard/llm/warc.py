@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from railboard.llm.files import read_whole, write_whole
+from railboard.llm.files import read_whole, spread_files, write_whole
 from railboard.llm.tables import stored
 from railboard.session import work_dir
 
@@ -201,7 +201,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 rows = [row(path, x) for x in read_records(read_whole(path))]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return archives.select("path").repartition("path").mapInArrow(run, READ_SCHEMA)
+    return spread_files(archives.select("path")).mapInArrow(run, READ_SCHEMA)
 
 
 def archive_round_trip(pages: DataFrame, least: int = 0) -> DataFrame:
