@@ -28,6 +28,7 @@ FILE_BYTES = 64 << 20
 PIECE_BYTES = 64 << 10
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+RECORD_START = re.compile(re.escape(MEMBER) + b"|" + VERSION.pattern)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -121,8 +122,8 @@ def read_records(data: bytes) -> Iterator[Record | Gap]:
         except ValueError as error:
             if lost < 0:
                 lost, reason = at, str(error)
-            member, version = data.find(MEMBER, at + 1), VERSION.search(data, at + 1)
-            at = min([x for x in (member, version.start() if version else -1) if x > 0], default=len(data))
+            following = RECORD_START.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if lost >= 0:
             yield Gap(lost, at, reason)
