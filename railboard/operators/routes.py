@@ -61,13 +61,16 @@ def routed_lines(route_files: DataFrame) -> DataFrame:
     return route_lines(route_files).select("line").distinct()
 
 
-def order_by_route(line_slots: DataFrame, positions: DataFrame, unrouted: str = "drop") -> DataFrame:
+def order_by_route(line_slots: DataFrame, positions: DataFrame, unrouted: str = "drop",
+                   lines: DataFrame | None = None) -> DataFrame:
     """Slot rows of stations on their line's route, with the station's route position.
 
     Rows of stations missing from their line's route are dropped. Rows of
     lines without any route are dropped too, unless ``unrouted`` is
     ``"alphabetical"``: then such a line's stations get positions 0, 1, ... in
     station-name order, so they can still be published in a stable order.
+    ``lines`` names the lines that have a route, by default those of
+    ``positions``; it matters for routes that list no station.
     """
     if unrouted not in ("drop", "alphabetical"):
         raise ValueError(f"unrouted must be 'drop' or 'alphabetical', not {unrouted!r}")
@@ -76,7 +79,7 @@ def order_by_route(line_slots: DataFrame, positions: DataFrame, unrouted: str =
     routed = line_slots.join(small, ["line", "station"], "inner").select(*cols)
     if unrouted == "drop":
         return routed
-    lines = broadcast_if_bounded(positions.select("line").distinct(), MAX_BROADCAST_ROUTE_ROWS)
+    lines = broadcast_if_bounded((positions if lines is None else lines).select("line").distinct(), MAX_BROADCAST_ROUTE_ROWS)
     others = line_slots.join(lines, "line", "left_anti")
     names = others.select("line", "station").distinct()
     ranked = names.withColumn(

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railboard.operators import cleaning as C
 from railboard.operators import messages as M
 from railboard.operators import pricing as P
+from railboard.operators import routes as R
 from railboard.plans.routes import ORDERED_CTE, ordered_line_slots
+from railboard.plans.tables import readings, route_files
 from railboard.session import materialize, work_dir
 from railboard.sinks.message_log import append_messages, read_published
 
@@ -74,6 +77,24 @@ def publish_slot_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, f"{base}/log")
 
 
+def publish_chosen_lines(spark: SparkSession, data_dir: str,
+                         lines: tuple[str, ...] = ("D", "F", "M", "Q", "R", "W")) -> DataFrame:
+    """Publish the slots of some lines, in station-name order where a line has no route, and read back what was sent.
+
+    Rows that cannot be encoded are stored beside the log, in ``unpublished``;
+    a slot with no other rows has no message.
+    """
+    base = work_dir(spark, "publish-lines")
+    files = route_files(spark, data_dir)
+    rows = C.select_lines(C.reading_line_rows(C.typed_readings(readings(spark, data_dir))), list(lines))
+    slots = materialize(C.station_deltas(C.slot_totals(rows)))
+    ordered = R.order_by_route(slots, R.route_positions(R.route_entries(files)), "alphabetical", R.routed_lines(files))
+    groups = materialize(M.slot_message_groups(ordered))
+    M.unpublishable_rows(groups).write.parquet(f"{base}/unpublished")
+    append_messages(M.encode_slot_messages(groups).where("octet_length(value) > 0"), f"{base}/log")
+    return read_published(spark, f"{base}/log")
+
+
 # Reference SQL (DuckDB) over the tables as views named after them.
 # Spark rounds the decimal text of a double half up; DuckDB matches it when the
 # value is rounded as a decimal parsed from its text.
@@ -147,3 +168,17 @@ SELECT line || 'Line' AS topic,
        encode(string_agg(station || ',' || CAST(entries AS VARCHAR) || '.0,' || CAST(exits AS VARCHAR) || '.0'
                          || chr(10), '' ORDER BY route_pos)) AS value
 FROM ordered GROUP BY line, "date", slot"""
+
+PUBLISH_CHOSEN_LINES_SQL = "WITH " + ORDERED_CTE + """,
+chosen AS (
+  SELECT line, station, "date", slot, entries, exits, route_pos FROM ordered
+  UNION ALL
+  SELECT line, station, "date", slot, entries, exits, 0 FROM clean WHERE line NOT IN (SELECT line FROM route_lines)
+)
+SELECT line || 'Line' AS topic,
+       encode(strftime("date" + slot * 4 * INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S')) AS key,
+       encode(string_agg(station || ',' || CAST(entries AS VARCHAR) || '.0,' || CAST(exits AS VARCHAR) || '.0'
+                         || chr(10), '' ORDER BY route_pos, station)) AS value
+FROM chosen
+WHERE line IN ('D', 'F', 'M', 'Q', 'R', 'W') AND NOT regexp_matches(station, '[,\\r\\n]')
+GROUP BY line, "date", slot"""

@@ -1,7 +1,8 @@
-"""Loading the three input tables from a folder of Parquet tables.
+"""Loading the input tables from a folder of Parquet tables.
 
-A data folder holds ``turnstile_readings.parquet``, ``route_files.parquet``
-and ``slot_messages.parquet``; every job takes the folder as its argument.
+A data folder holds ``turnstile_readings.parquet``, ``route_files.parquet``,
+``slot_messages.parquet`` and, for jobs on station complexes,
+``station_aliases.parquet``; every job takes the folder as its argument.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from railboard.sources.routes import read_route_table
 READINGS_TABLE = "turnstile_readings"
 ROUTES_TABLE = "route_files"
 LOG_TABLE = "slot_messages"
+ALIASES_TABLE = "station_aliases"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,5 +36,9 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_route_table(spark, table_path(data_dir, ROUTES_TABLE))
 
 
+def station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, ALIASES_TABLE))
+
+
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, LOG_TABLE))

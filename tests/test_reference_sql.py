@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from railboard.plans import cleaning, messages, prices, routes, streams
+from railboard.plans import cleaning, devices, messages, prices, routes, streams
 from tests.compare import assert_same_rows, duckdb_rows
 
 JOBS = [
@@ -22,12 +22,14 @@ JOBS = [
     (prices, [
         "slot_prices_batch", "batch_latest_prices", "station_price_summary", "price_change_between_slots",
         "slot_message_groups", "publish_slot_messages", "top_priced_stations", "line_daily_prices",
+        "publish_chosen_lines",
     ]),
     (messages, [
         "decoded_records", "record_rejects", "neighbourhood_sums", "price_slot_messages", "scaled_prices",
         "latest_price_board", "price_board_listing", "station_price_trend", "topic_message_counts",
         "message_publish_lag", "offset_gaps", "redelivered_messages",
     ]),
+    (devices, ["device_slot_deltas", "complex_daily_ridership"]),
     (streams, ["readings_to_price_history"]),
 ]
 
