@@ -37,6 +37,9 @@ from railboard.streaming.readings import (
     start_slot_totals,
 )
 
+# Most of the log that one micro-batch of a replay takes; a replay of a longer log has several.
+REPLAY_BATCH_BYTES = 16 << 30
+
 HISTORY_COLUMNS = ["topic", "partition", "offset", "id", "station", "entries", "exits", "price1", "price2"]
 
 
@@ -44,8 +47,8 @@ def price_stores(base: str) -> PriceStores:
     return PriceStores(f"{base}/history", f"{base}/rejects", f"{base}/board")
 
 
-def _log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_log_stream(spark, stream_path(data_dir, LOG_TABLE), max_files_per_trigger=max_files_per_trigger)
+def _log_stream(spark: SparkSession, data_dir: str, batch_bytes: int | None = REPLAY_BATCH_BYTES) -> DataFrame:
+    return read_log_stream(spark, stream_path(data_dir, LOG_TABLE), max_bytes_per_trigger=batch_bytes)
 
 
 def readings_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,8 @@ def readings_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     M.unpublishable_rows(groups).write.parquet(f"{base}/unpublished")
     append_messages(M.encode_slot_messages(groups), log_dir)
     stores = price_stores(base)
-    start_price_stream(read_log_stream(spark, log_dir), stores, f"{base}/checkpoint").awaitTermination()
+    log = read_log_stream(spark, log_dir, max_bytes_per_trigger=REPLAY_BATCH_BYTES)
+    start_price_stream(log, stores, f"{base}/checkpoint").awaitTermination()
     return read_history(spark, stores.history_dir).select(
         line_of_topic(F.col("topic")).alias("line"), "slot_start", "id", "station", "entries", "exits",
         "price1", "price2",
@@ -121,7 +125,7 @@ def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = work_dir(spark, "stream_micro_batches")
     stores = price_stores(base)
-    query = start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint",
+    query = start_price_stream(_log_stream(spark, data_dir, batch_bytes=None), stores, f"{base}/checkpoint",
                                trigger={"processingTime": MICRO_BATCH_INTERVAL})
     run_batches(query, batches=1)
     return read_history(spark, stores.history_dir).select(*HISTORY_COLUMNS)

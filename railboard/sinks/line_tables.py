@@ -2,8 +2,8 @@
 
 The line slot table holds entries and exits per line, station, date and slot,
 partitioned by line on disk so that a consumer of one line reads one folder.
-Rows are written from wherever they are, without first gathering a line into
-one task, and sorted within each task for compact files.
+Rows are dealt out by ranges of line, date and slot, so that a long line spans
+several files whose dates and slots don't overlap, and each file is sorted.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ ORDERED_LINE_SLOT_SCHEMA = T.StructType(
 
 def write_line_slot_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ("date", "slot", "station"),
                           mode: str = "errorifexists") -> None:
-    """Write line slot rows as Parquet partitioned by ``line``, each file sorted by ``sort_by``."""
+    """Write line slot rows as Parquet partitioned by ``line``, each file sorted by ``sort_by``.
+
+    A slot of a line is never split between files.
+    """
     (
-        df.sortWithinPartitions("line", *sort_by)
+        df.repartitionByRange("line", "date", "slot")
+        .sortWithinPartitions("line", *sort_by)
         .write.mode(mode)
         .partitionBy("line")
         .parquet(path)

@@ -33,17 +33,20 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The message log as a stream of Parquet files landing in ``folder``.
 
     ``file_glob`` restricts the files taken (for a folder holding other
-    tables); ``max_files_per_trigger`` bounds the size of a micro-batch.
+    tables); ``max_files_per_trigger`` or ``max_bytes_per_trigger`` bounds the
+    size of a micro-batch.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder).select(*LOG_COLUMNS)
 
 

@@ -8,9 +8,10 @@ written to three stores from one cached batch:
 * the quarantine: records that do not decode, appended per batch;
 * the board: per line, the newest snapshot with a valid record.
 
-Redelivered messages are dropped by a stateful de-duplication on the message
-key, kept in the query's checkpoint, so a copy that arrives in a later batch
-or after a restart is not priced twice. History and quarantine batches are
+Redelivered messages are dropped by their key, also when a copy arrives in a
+later batch or after a restart: the keys of priced messages are stored with the
+query's checkpoint in blocks of neighbouring offsets, and a batch is compared
+only with the blocks that its own messages fall in. History and quarantine batches are
 written idempotently (a re-run batch replaces its own partition), and the
 board only ever moves forward, so a restart neither loses nor repeats rows.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ from railboard.functions.prices import PRICE_DIGITS
 from railboard.operators import messages as M
 from railboard.sinks.board import (
     newer_than_stored,
+    nothing_stored,
     read_batches,
     read_board,
     replace_board_topics,
@@ -63,6 +66,16 @@ REJECTS_SCHEMA = T.StructType([
 MICRO_BATCH_INTERVAL = "20 seconds"
 # Longest a bounded pricing run lasts before it is stopped.
 BOUNDED_RUN_SECONDS = 180
+# Neighbouring offsets of a topic whose seen keys are stored together.
+SEEN_BLOCK_OFFSETS = 1_000_000
+
+SEEN_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("block", T.StringType()),
+])
 
 
 @dataclass(frozen=True)
@@ -109,13 +122,35 @@ def first_messages(batch: DataFrame) -> DataFrame:
     return batch.join(first, MESSAGE_KEY, "left_semi")
 
 
+def unseen_messages(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The batch's messages, each once, without those that an earlier batch had; remembers their keys.
+
+    A batch that runs again after a failure ignores the keys it stored itself.
+    The batch is read several times, so it should be persisted.
+    """
+    spark = batch.sparkSession
+    block = F.concat_ws("-", "topic", F.floor(F.col("offset") / SEEN_BLOCK_OFFSETS).cast("string"))
+    keys = batch.select(*MESSAGE_KEY, F.lit(batch_id).cast("bigint").alias("batch_id"), block.alias("block")).distinct()
+    blocks = [row["block"] for row in keys.select("block").distinct().collect()]
+    messages = batch.dropDuplicates(MESSAGE_KEY)
+    try:
+        stored = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir)
+        earlier = stored.where(F.col("block").isin(blocks) & (F.col("batch_id") < batch_id)).select(*MESSAGE_KEY)
+        messages = messages.join(earlier, MESSAGE_KEY, "left_anti")
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
+    keys.repartition("block").write.mode("append").partitionBy("block").parquet(seen_dir)
+    return messages
+
+
 class UndecodableRecords(ValueError):
     """Raised in strict mode when a micro-batch holds records that do not decode."""
 
 
-def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only: bool = False,
+def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, seen_dir: str, first_only: bool = False,
                 strict: bool = False, scale: float = 1, digits: int | None = PRICE_DIGITS) -> None:
-    """Price one micro-batch of distinct messages into the history, quarantine and board.
+    """Price the new messages of one micro-batch into the history, quarantine and board.
 
     Each message is decoded once; the decoded batch is cached and feeds the
     priced records (history and board) and the rejected ones (quarantine).
@@ -127,9 +162,10 @@ def price_batch(batch: DataFrame, batch_id: int, stores: PriceStores, first_only
     same job; its files are only replaced when the job commits.
     """
     spark = batch.sparkSession
-    if first_only:  # it reads the batch twice, which must not run the stream's state twice
-        batch = batch.persist()
-    messages = first_messages(batch) if first_only else batch
+    batch = batch.persist()
+    messages = unseen_messages(batch, batch_id, seen_dir)
+    if first_only:
+        messages = first_messages(messages)
     decoded = M.decoded_messages(messages).persist()
     priced = M.priced_from_decoded(decoded, scale=scale, digits=digits).persist()
     try:
@@ -152,17 +188,16 @@ def start_price_stream(log_stream: DataFrame, stores: PriceStores, checkpoint_di
     """Start pricing a stream of log rows (Kafka source schema) into ``stores``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
-    what is available, then stop). The checkpoint keeps source offsets and the
-    de-duplication state; restart with the same folder to resume.
+    what is available, then stop). The checkpoint folder keeps source offsets
+    and the keys of seen messages; restart with the same folder to resume.
 
-    Every message key seen is remembered, so a redelivery is dropped however
-    late it comes, and the state grows by one key per message. ``scale`` and
-    ``digits`` choose the price formula: 10 and None give the scaled, unrounded one.
+    A redelivery is dropped however late it comes. ``scale`` and ``digits``
+    choose the price formula: 10 and None give the scaled, unrounded one.
     """
-    deduped = log_stream.dropDuplicates(MESSAGE_KEY)
+    seen_dir = f"{checkpoint_dir}/seen-messages"
     writer = (
-        deduped.writeStream
-        .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, first_only, strict, scale, digits))
+        log_stream.writeStream
+        .foreachBatch(lambda df, batch_id: price_batch(df, batch_id, stores, seen_dir, first_only, strict, scale, digits))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
     )

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from railboard.operators import cleaning as C
@@ -65,6 +66,22 @@ def test_line_table_round_trips_partitioned_by_line(spark, scratch):
     assert _as_set(read_line_slot_table(spark, path)) == _as_set(slots)
 
 
+def test_files_of_a_long_line_are_sorted_and_do_not_overlap(spark, scratch):
+    slots = spark.range(4000).selectExpr("'R' AS line", "concat('S', id % 40) AS station", "date_add(DATE'2024-01-01', cast(id % 50 AS int)) AS date",
+                                         "cast(id % 6 AS int) AS slot", "id AS entries", "id AS exits")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_line_slot_table(slots.repartition(5), f"{scratch}/slots")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [os.path.join(scratch, "slots/line=R", name) for name in os.listdir(f"{scratch}/slots/line=R") if name.endswith(".parquet")]
+    keys = [[(r["date"], r["slot"], r["station"]) for r in pq.ParquetFile(f).read(["date", "slot", "station"]).to_pylist()] for f in files]
+    keys.sort()
+    assert len(keys) > 1 and sum(map(len, keys)) == 4000
+    assert all(k == sorted(k) for k in keys)
+    assert all(a[-1][:2] < b[0][:2] for a, b in zip(keys, keys[1:]))
+
+
 def test_line_csv_files_round_trip_with_quoted_names(spark, scratch):
     slots = C.row_labels(_slots(spark)).join(_slots(spark), C.SLOT_KEY)
     path = os.path.join(scratch, "line_csv")

@@ -57,6 +57,26 @@ def test_restart_and_redelivery_store_each_record_once(spark, scratch):
     assert board == [("D", 0), ("R", 1)]
 
 
+def test_late_redeliveries_are_dropped_in_every_mode(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    # The third arrival repeats messages of the first, one of them twice, and of a distant block of offsets.
+    first = [("RLine", 0, 0, "A,1.0,1.0\n", None, 0), ("RLine", 0, 5_000_000, "B,2.0,2.0\n", None, 1)]
+    for rows in (first, [("RLine", 0, 1, "C,3.0,3.0\n", None, 2)], [*first, first[0], ("RLine", 0, 2, "D,4.0,4.0\n", None, 3)]):
+        _land(log_df(spark, rows), landing)
+        _run(spark, landing, f"{scratch}/all")
+        _run(spark, landing, f"{scratch}/first", first_only=True)
+    assert [h[1] for h in _history(spark, f"{scratch}/all")] == [0, 1, 2, 5_000_000]
+    assert [h[1] for h in _history(spark, f"{scratch}/first")] == [0, 1, 2]
+
+
+def test_a_batch_that_runs_again_keeps_its_messages(spark, scratch):
+    from railboard.streaming.prices import unseen_messages
+
+    batch = log_df(spark, [("RLine", 0, 0, "A,1.0,1.0\n", None, 0)])
+    counts = [unseen_messages(batch, batch_id, f"{scratch}/seen").count() for batch_id in (0, 0, 1)]
+    assert counts == [1, 1, 0]
+
+
 def test_empty_and_invalid_batches_leave_the_board(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(log_df(spark, [("RLine", 0, 0, "A,1.0,1.0\n", None, 0), ("DLine", 0, 0, "C,3.0,1.0\n", None, 1)]), landing)
