@@ -1,15 +1,18 @@
-"""Score texts with a hashed maximum-entropy language model.
-
-The next word's class is predicted by a softmax over weights of hashed context
-features: the previous word, the one before it (skipping a word) and both
-together. The word itself follows from its class by smoothed counts of the
-training texts. Classes are the most frequent words, each alone, and the words
-that share an ending.
-
-Every partition of the training texts learns by gradient steps on its own
-words; the partitions' weights are then averaged, each weight by how often its
-feature occurred. Counts of frequent words travel to the tasks, which is a
-bounded table; the other words meet their counts in a join.
+"""Score texts with a maximum-entropy language model of words and their contexts.
+
+A word's score is a sum of weights over its context features: the word two
+before it, the word before it and both together. Every word that followed a
+context in the training texts has a weight of its own there, so the weights grow
+with the texts. Each context's distribution is the one closest to that of the
+next simpler context (by relative entropy) that gives the words seen in it their
+smoothed frequencies. It has a closed form, so the weights follow from counts.
+
+The simplest distribution, for words not seen in a context, goes by classes: the
+most frequent words, each alone, and the words that share an ending. A softmax
+over hashed context features predicts the class; within it words go by their
+smoothed counts. Every partition of the training texts learns the class weights
+by gradient steps on its own words; they are then averaged, each weight by how
+often its feature occurred.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
+from railboard.llm.gram_counts import text_blocks, with_counts
 from railboard.llm.tables import stored
 from railboard.llm.words import LOWER, mix, text_slices, words_of
 
@@ -28,12 +32,13 @@ FEATURES = 1 << 13
 ENDINGS = 20
 FREQUENT = 12
 CLASSES = ENDINGS + FREQUENT
-FREQUENT_COUNTS = 100_000
 BLOCK_TOKENS = 1 << 13
 WEIGHT_BLOCKS = 64
 RATE = 0.2
 ENDING_BITS = np.uint64(63)
 END_WORD = np.uint64(0x5BD1E995A5A5A540)
+# how many sightings of a context weigh as much as the next simpler one: the word two before, the word before, both
+PRIORS = (50_000.0, 5_000.0, 1_000.0)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +64,37 @@ def _features(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (mixed % np.uint64(FEATURES)).astype(np.int64)
 
 
+def gram_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Keys of each token alone, of the context two before it, and of the token after each of three contexts.
+
+    The keys of longer contexts are those of the tokens that make them up, so
+    one count serves both. The end token stands before a text's first token.
+    """
+    before = np.concatenate([[END_WORD, END_WORD], ids])
+    one, two, starts = before[1:-1], before[:-2].copy(), bounds[:-1]
+    two[starts] = 0
+    own, skip = mix(ids), mix(two * np.uint64(3) + np.uint64(2))
+    near = mix(one * np.uint64(5) + own)
+    both = _pairs(near, skip, starts)
+    return np.stack([ids, skip, mix(skip * np.uint64(7) + own), near, mix(both * np.uint64(9) + own)])
+
+
+def _pairs(near: np.ndarray, skip: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What belongs to the two tokens before each token; a text's first has the context of a beginning."""
+    out = np.append(skip[:1], near[:-1])
+    out[starts] = skip[starts]
+    return out
+
+
+def refine(chance: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each token's probability in its full context, from that in no context and the counts of ``gram_keys``."""
+    word, skip, far, near, both = counts.astype(np.float64)
+    contexts = skip, np.append(word[-1:], word[:-1]), _pairs(near, skip, bounds[:-1])
+    for seen, context, prior in zip((far, near, both), contexts, PRIORS):
+        chance = (seen + prior * chance) / (context + prior)
+    return chance
+
+
 def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     scores = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]]
     scores -= scores.max(1, keepdims=True)
@@ -74,10 +110,8 @@ def _change(features: np.ndarray, error: np.ndarray) -> np.ndarray:
 
 
 class Lexicon(NamedTuple):
-    """Counts of the training texts: all frequent words', and totals by class."""
+    """The most frequent words of the training texts, and totals of all words and by class."""
 
-    ids: np.ndarray
-    counts: np.ndarray
     alone: np.ndarray
     tokens: int
     distinct: int
@@ -101,19 +135,17 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def read_lexicon(counts: DataFrame) -> Lexicon:
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_COUNTS).toArrow()
-    ids, n = top.column("token").to_numpy().astype(np.int64).view(np.uint64), top.column("n").to_numpy()
-    alone = np.sort(np.unique(np.append(ids[:FREQUENT], END_WORD))[:FREQUENT]) if END_WORD in ids[:FREQUENT] else np.sort(np.append(ids[: FREQUENT - 1], END_WORD))
+    end = F.col("token") == F.lit(int(END_WORD.view(np.int64)))
+    top = counts.orderBy(end.desc(), F.desc("n"), "token").limit(FREQUENT).collect()
     totals = np.zeros((ENDINGS, 2), np.int64)
     ending = F.col("token").bitwiseAND(F.lit(63)) % ENDINGS
     for k, tokens, distinct in counts.groupBy(ending.alias("k")).agg(F.sum("n"), F.count("*")).collect():
         totals[k] = tokens, distinct
     tokens, distinct = totals.sum(0).tolist()
-    found = np.isin(ids, alone)
-    for i, c in zip(ids[found], n[found]):
-        totals[int(i & ENDING_BITS) % ENDINGS] -= c, 1
-    order = np.argsort(ids)
-    return Lexicon(ids[order], n[order], alone, tokens, distinct, totals.sum(1) + 1)
+    for token, n in top:
+        totals[(token & int(ENDING_BITS)) % ENDINGS] -= n, 1
+    alone = np.union1d(np.array([token for token, _ in top], np.int64).view(np.uint64), END_WORD)
+    return Lexicon(alone, tokens, distinct, totals.sum(1) + 1)
 
 
 def train(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -168,45 +200,29 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     an end token. Repeated rows each get a row. With no training text every
     word is unknown and both scores are as of a single, unseen word.
     """
-    spark = docs.sparkSession
     learned = docs.filter(training).select("text")
-    counts = stored(count_words(learned), "word-counts")
-    lexicon = read_lexicon(counts)
-    shared = spark.sparkContext.broadcast((lexicon, train(learned, lexicon)))
-
-    def run(batches):
-        (lexicon, weights), row = shared.value, TaskContext.get().partitionId() << 40
-        sizes = np.log10(np.append(lexicon.class_size, np.ones(FREQUENT)))
-        for batch in batches:
-            for a, b in text_slices(batch.column("text")):
-                ids, bounds = tokens_of(batch.column("text")[a:b])
-                features, classes = _features(ids, bounds), lexicon.classes(ids)
-                chance = np.concatenate([_chances(weights, features[i : i + BLOCK_TOKENS])[np.arange(len(classes[i : i + BLOCK_TOKENS])), classes[i : i + BLOCK_TOKENS]]
-                                         for i in range(0, len(ids), BLOCK_TOKENS)])
-                at = np.minimum(np.searchsorted(lexicon.ids, ids), max(len(lexicon.ids) - 1, 0))
-                common = lexicon.ids[at] == ids if len(lexicon.ids) else np.zeros(len(ids), bool)
-                count = np.log10(np.where(common, lexicon.counts[at] if len(lexicon.ids) else 0, 0) + 1)
-                score = np.log10(np.maximum(chance, 1e-30)) - sizes[classes] + np.where(classes < ENDINGS, count, 0)
-                add = lambda x: np.add.reduceat(x.astype(np.float64), bounds[:-1])
-                names, rare = row + np.arange(b - a), np.flatnonzero(~common)
-                row += b - a
-                n, others = np.diff(bounds), np.searchsorted(bounds, rare, "right") - 1
-                # a row for the text, under a token of its own that counts for nothing, and one for each rarer word
-                zeros = np.zeros(len(rare), np.int64)
-                columns = {
-                    "row": np.concatenate([names, names[others]]), "token": np.concatenate([mix(names.astype(np.uint64)).view(np.int64), ids[rare].view(np.int64)]),
-                    "rare": np.concatenate([np.zeros(b - a, np.int64), zeros + 1]), "n_tokens": np.concatenate([n, zeros]),
-                    "n_known": np.concatenate([add(common).astype(np.int64), zeros]), "base": np.concatenate([add(count), zeros]), "score": np.concatenate([add(score), zeros])}
-                own = batch.column("doc_id")[a:b]
-                yield pa.record_batch([pa.concat_arrays([own, pa.nulls(len(rare), own.type)]), *map(pa.array, columns.values())], ["doc_id", *columns])
+    lexicon = read_lexicon(stored(count_words(learned), "word-counts"))
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, train(learned, lexicon)))
+
+    def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = tokens_of(texts)
+        return gram_keys(ids, bounds).ravel(), np.tile(np.repeat(np.arange(len(texts)), np.diff(bounds)), 5)
+
+    def score(texts: pa.Table, counts: np.ndarray) -> pa.Table:
+        lexicon, weights = shared.value
+        ids, bounds = tokens_of(texts.column("text").combine_chunks())
+        features, classes = _features(ids, bounds), lexicon.classes(ids)
+        chance = np.concatenate([_chances(weights, features[i : i + BLOCK_TOKENS])[np.arange(len(classes[i : i + BLOCK_TOKENS])), classes[i : i + BLOCK_TOKENS]]
+                                 for i in range(0, len(ids), BLOCK_TOKENS)]).astype(np.float64)
+        counts = counts.reshape(5, -1)
+        known = counts[0] + 1.0
+        chance *= np.where(classes < ENDINGS, known / np.append(lexicon.class_size, np.ones(FREQUENT))[classes], 1)
+        add = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "n_tokens": pa.array(np.diff(bounds)), "n_known": add((counts[0] > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(texts), lexicon.tokens)), "base_score": add(np.log10(known / (lexicon.tokens + lexicon.distinct + 1))),
+            "score": add(np.log10(np.maximum(refine(chance, counts, bounds), 1e-300)))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, row long, token long, rare long, n_tokens long, n_known long, base double, score double")
-    met = rows.join(counts, "token", "left")
-    n = F.when(F.col("rare") == 1, F.coalesce("n", F.lit(0))).otherwise(0)
-    sums = met.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + (n > 0).cast("long")).alias("n_known"),
-        F.sum(F.col("base") + F.log10(n + 1)).alias("base"), F.sum(F.col("score") + F.log10(n + 1)).alias("score"))
-    return sums.select("doc_id", "n_tokens", "n_known", F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("n_tokens") * float(np.log10(lexicon.tokens + lexicon.distinct + 1))).alias("base_score"), "score")
+    return with_counts(text_blocks(docs, training), keys_of, score,
+                       f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

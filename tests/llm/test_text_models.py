@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from railboard.llm.language_crf import LanguageCrf, predict_languages
-from railboard.llm.maxent_lm import score_texts
+from railboard.llm.maxent_lm import END_WORD, gram_keys, refine, score_texts
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "er"]}
 
@@ -41,6 +42,34 @@ def test_language_model_counts_and_scores(spark):
     assert all(found[k].score > found[k].base_score for k in held_out if k > 3)
 
 
+def test_words_of_one_ending_depend_on_the_words_before(spark):
+    rng = random.Random(3)
+    # made-up words that share an ending, so that only the word itself tells them apart
+    names = ["".join(rng.choices("bcdfgklmnprstvz", k=6)) + "ing" for _ in range(3000)]
+    follows = dict(zip(names, names[1:] + names[:1]))
+    texts = [" ".join(f"{a} {follows[a]}" for a in rng.choices(names, k=60)) for _ in range(600)]
+    shuffled = [" ".join(rng.sample(t.split(), 120)) for t in texts[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id").between(40, 599)).collect()}
+    assert all(found[k] > found[600 + k] + 20 for k in range(40))
+
+
+def test_chances_of_all_words_add_up_to_one():
+    texts = [[5, 6, 7, 5, 6, 8], [6, 7], [], [5, 6, 7, 7]]
+    ids = [np.array([*t, END_WORD], np.uint64) for t in texts]
+    bounds = np.cumsum([0, *map(len, ids)])
+    counts = Counter(gram_keys(np.concatenate(ids), bounds).ravel().tolist())
+    for start in ([], [5], [5, 6], [6, 7], [9, 6], [9, 9]):
+        total = 0
+        for word in (5, 6, 7, 8, 9, int(END_WORD)):
+            one = np.array([*start, word, END_WORD], np.uint64)[: len(start) + 1 + (word != END_WORD)]
+            ends = np.array([0, len(one)])
+            keys = gram_keys(one, ends)
+            found = np.array([[counts[k] for k in row] for row in keys.tolist()])
+            total += refine(np.full(len(one), 1 / 6), found, ends)[len(start)]
+        assert total == pytest.approx(1)
+
+
 def test_languages_of_texts_and_of_words_in_mixed_text(spark):
     rng = random.Random(2)
     langs = ["aa", "bb"] * 60
