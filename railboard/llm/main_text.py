@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # elements that are never main text
-DROPPED = frozenset("""nav footer aside form script style noscript template iframe button select option textarea
-    input svg canvas object embed audio video map dialog menu head title""".split())
+DROPPED = frozenset("""script style noscript template iframe button select option textarea
+    input svg canvas object embed audio video map head title""".split())
+# elements that are no main text unless they wrap it, as those with a name in ASIDE
+DOUBTFUL = frozenset("nav footer aside form dialog menu".split())
 # elements whose content is no markup
 RAW = frozenset("script style textarea title iframe noscript xmp".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,24 +35,50 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PREFERRED = {"article": 25, "main": 25}
 SIBLING_SHARE = 0.2
+PARAGRAPH = 80  # characters from which a block counts as a paragraph whatever element holds it
+WRAPPER_SHARE = 2 / 3
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "points", "length", "linked", "order")
+    __slots__ = ("tag", "parent", "dropped", "points", "length", "linked", "order", "doubtful", "named", "prose")
 
     def __init__(self, tag, parent, dropped, order):
         self.tag, self.parent, self.dropped, self.order = tag, parent, dropped, order
         self.points, self.length, self.linked = float(PREFERRED.get(tag, 0)), 0, 0
+        self.doubtful, self.named, self.prose = False, False, 0
 
 
-def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in DROPPED:
-        return True
-    if tag == "header":
-        while parent and parent.tag not in PREFERRED:
-            parent = parent.parent
-        return parent is None
-    return tag not in ("html", "body", *PREFERRED) and any(ASIDE.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+def _is_aside(node: Node) -> bool:
+    if node.tag == "header":
+        above = node.parent
+        while above and above.tag not in PREFERRED:
+            above = above.parent
+        return above is None
+    return node.tag in DOUBTFUL or node.named and node.tag not in ("html", "body", *PREFERRED)
+
+
+def _drop_asides(nodes: list[Node]) -> None:
+    """Drop the doubtful elements, except those that wrap the page's main part.
+
+    That part is the article or main element inside the fewest doubtful
+    elements, so articles within a comment section don't count beside the
+    page's own. Without one, it is whatever holds most of the paragraph text.
+    """
+    depth, prose, length = [0] * len(nodes), [n.prose for n in nodes], [n.length for n in nodes]
+    for node in nodes[1:]:
+        depth[node.order] = depth[_up(node).order] + node.doubtful
+    for node in reversed(nodes[1:]):
+        prose[_up(node).order] += prose[node.order]
+        length[_up(node).order] += length[node.order]
+    own = [n for n in nodes if n.tag in PREFERRED and not n.named and not n.dropped and length[n.order]]
+    least = min((depth[n.order] for n in own), default=0)
+    wraps = [not own and prose[n.order] > WRAPPER_SHARE * prose[0] for n in nodes]
+    for node in own:
+        if depth[node.order] == least:
+            while node and not wraps[node.order]:
+                wraps[node.order], node = True, _up(node)
+    for node in nodes[1:]:
+        node.dropped = node.dropped or _up(node).dropped or node.doubtful and not wraps[node.order]
 
 
 def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
@@ -67,6 +95,8 @@ def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
             blocks.append((holder, text))
             holder.length += len(text)
             holder.linked += min(linked, len(text))
+            if holder.tag == "p" or len(text) >= PARAGRAPH:
+                holder.prose += len(text) - min(linked, len(text))
         parts, linked = [], 0
 
     def close(k):
@@ -109,13 +139,21 @@ def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
             finish()
         if tag in EMPTY:
             continue
-        node = Node(tag, open_[-1], open_[-1].dropped or _is_aside(tag, found[3], open_[-1]), len(nodes))
+        node = Node(tag, open_[-1], open_[-1].dropped or tag in DROPPED, len(nodes))
+        node.named = any(ASIDE.search(a or b or c) for a, b, c in NAMES.findall(found[3]))
+        node.doubtful = _is_aside(node)
+        if tag in INLINE:
+            node.dropped = node.dropped or node.doubtful
         links += tag == "a"
         open_.append(node)
         if tag not in INLINE:
             nodes.append(node)
     finish()
-    return blocks, nodes
+    _drop_asides(nodes)
+    for node in nodes:
+        if node.dropped:
+            node.length = node.linked = 0
+    return [(holder, text) for holder, text in blocks if not holder.dropped], nodes
 
 
 def _up(node: Node) -> Node | None:

@@ -15,6 +15,17 @@ def test_only_the_article_is_kept():
     assert main_text(PAGE).split("\n\n") == ["Flood & after", LONG, LONG.replace("river", "lake") + " next line", "First", "Second"]
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    comments = f'<div class="comments"><article class="comment-body"><p>{LONG}</p></article><article><p>{LONG}</p></article></div>'
+    article = f"<article><h1>Flood</h1><p>{LONG}</p></article>"
+    plain = f"<div><p>{LONG}</p><p>{LONG}</p></div>"
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ("<form>", "</form>"), ('<form><div id="page-widget">', "</div></form>")):
+        aside = f'<div class="sidebar"><p>{LONG} Read on.</p></div><nav>Home</nav>'
+        assert main_text(f"<body>{start}{article}{aside}{comments}{end}</body>") == f"Flood\n\n{LONG}"
+        assert main_text(f"<body>{start}{plain}<nav>Home</nav>{end}</body>") == f"{LONG}\n\n{LONG}"
+    assert main_text(f"<body>{article}{comments * 9}</body>") == f"Flood\n\n{LONG}"
+
+
 def test_pages_without_text_or_markup():
     assert [main_text(x) for x in (None, "", "<p>", "<nav>menu</nav>", "<script>x")] == [""] * 5
     assert main_text("only  text") == "only text"
