@@ -37,6 +37,9 @@ PREFERRED = {"article": 25, "main": 25}
 SIBLING_SHARE = 0.2
 PARAGRAPH = 80  # characters from which a block counts as a paragraph whatever element holds it
 WRAPPER_SHARE = 2 / 3
+LINKED_SHARE = 0.25
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_END = re.compile(r"""[.!?:\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964]["'\u201d\u2019\u00bb)]*$""")
 
 
 class Node:
@@ -163,6 +166,33 @@ def _up(node: Node) -> Node | None:
     return node
 
 
+def _good_siblings(best: Node, nodes: list[Node], texts: dict[int, str]) -> set[int]:
+    """Siblings of the best container that belong to the main text.
+
+    Containers are judged by their points. Paragraphs and headings have passed
+    theirs to the parent, so their own length and links decide. Lower headings
+    stay if what follows them does.
+    """
+    kept, follows = set(), False
+    for node in reversed(nodes):
+        if not node.tag or _up(node) is not _up(best) or node.tag in ("html", "body") or node.dropped:
+            continue
+        if node is best:
+            follows = True
+            continue
+        few_links = node.length > 0 and node.linked < LINKED_SHARE * node.length
+        if node.tag in HEADINGS:
+            good = few_links and (follows or node.tag == "h1")
+        elif node.tag == "p":
+            good = few_links and (node.length >= PARAGRAPH or not node.linked and bool(SENTENCE_END.search(texts.get(node.order, ""))))
+        else:
+            good = node.points > 0 and node.points >= SIBLING_SHARE * best.points
+        follows = good
+        if good:
+            kept.add(node.order)
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text, joined by blank lines; empty if there is none."""
     blocks, nodes = blocks_of(html or "")
@@ -188,7 +218,7 @@ def main_text(html: str | None) -> str:
             best = above
     kept = {best.order}
     if best.tag:
-        kept |= {n.order for n in nodes if n.tag and _up(n) is _up(best) and n.tag not in ("html", "body") and n.points >= max(10, SIBLING_SHARE * best.points)}
+        kept |= _good_siblings(best, nodes, {holder.order: text for holder, text in blocks})
     inside = [False] * len(nodes)
     for node in nodes:
         above = _up(node)

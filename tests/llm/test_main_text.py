@@ -26,6 +26,13 @@ def test_wrappers_named_like_asides_keep_the_article():
     assert main_text(f"<body>{article}{comments * 9}</body>") == f"Flood\n\n{LONG}"
 
 
+def test_title_lead_and_short_sections_beside_the_best_container():
+    body = "\n".join(f"<p>{LONG}</p>" for _ in range(10))
+    page = f"""<body><h1>Flood</h1><p>The lower road is shut.</p><p>{LONG}</p><div>{body}</div><h2>After</h2><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>
+        <p><a href=/>{LONG}</a></p><h3>More news</h3><ul><li><a href=/a>Storm</a><li><a href=/b>Wind</a></ul></body>"""
+    assert main_text(page).split("\n\n") == ["Flood", "The lower road is shut.", *[LONG] * 11, "After", *[LONG] * 3]
+
+
 def test_pages_without_text_or_markup():
     assert [main_text(x) for x in (None, "", "<p>", "<nav>menu</nav>", "<script>x")] == [""] * 5
     assert main_text("only  text") == "only text"
