@@ -10,26 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railboard.llm.byte_bpe import document_ids
-from railboard.llm.language_crf import UNKNOWN, fit_languages, predict_languages
+from railboard.llm.language_crf import fit_languages, keep_learned_languages
 from railboard.llm.quality_rules import passes, quality_ledger
 from railboard.llm.shingle_join import similar_documents
 from railboard.llm.source_mixing import mix_sources
 from railboard.llm.tables import read_table, stored, tokenizer_file
 from railboard.llm.text_columns import words
 
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose words are of no one learned language.
+    """Drop documents without a letter and those in languages that no labelled document has.
 
     Without any labelled document there is nothing to learn from, and all stay.
     """
     model = fit_languages(docs)
-    if model is None:
-        return docs
-    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return predict_languages(docs, model).filter(known).select(docs.columns)
+    return docs if model is None else keep_learned_languages(docs, model)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ STRETCH = 12
 SEQUENCE = 96
 EPOCHS = 4
 RATE = 0.3
+LEAST_KNOWN = 2 / 3
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,9 +85,23 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, l
     return both / both.sum(1, keepdims=True), pairs
 
 
+def _usual_words(words: Words, label: np.ndarray, k: int) -> list[tuple[np.ndarray, float]]:
+    """For each label the words that several of its texts have, and the share of a new text's words that they usually make up."""
+    text = np.repeat(np.arange(len(label)), np.diff(words.bounds))
+    out = []
+    for j in range(k):
+        own = label[text] == j
+        hashes, place = np.unique(words.hashes[own], return_inverse=True)
+        pairs = np.unique(np.stack([place, text[own]]), axis=1)
+        texts = np.bincount(pairs[0], minlength=len(hashes))
+        # for one of these texts, a word counts if it would without that text
+        out.append((hashes[texts > 1], float((texts[place] > 2).mean()) if len(place) else 0.0))
+    return out
+
+
 class LanguageCrf:
-    def __init__(self, labels: list[str], table: np.ndarray, transitions: np.ndarray):
-        self.labels, self.table, self.transitions = labels, table, transitions
+    def __init__(self, labels: list[str], table: np.ndarray, transitions: np.ndarray, usual: list[tuple[np.ndarray, float]]):
+        self.labels, self.table, self.transitions, self.usual = labels, table, transitions, usual
 
     @classmethod
     def fit(cls, texts: list[str], langs: list[str], seed: int = 0) -> LanguageCrf:
@@ -125,7 +141,7 @@ class LanguageCrf:
                 change = np.stack([np.bincount(features, part[:, j], TABLE) for j in range(k)], 1).astype(np.float32)
                 table_sum += change**2
                 table += RATE * change / np.sqrt(table_sum)
-        return cls(labels, table, transitions)
+        return cls(labels, table, transitions, _usual_words(words, np.searchsorted(labels, langs), k))
 
     def label_words(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The words of some texts and each one's probability of every label."""
@@ -153,6 +169,27 @@ class LanguageCrf:
                     yield self.labels[int(mean.argmax())], float(min(1.0, max(0.0, mean.max())))
 
 
+    def is_learned(self, texts: pa.Array) -> Iterator[bool]:
+        """Whether each text is in one of the learned languages, however many there are.
+
+        It is not if it has no letter, or if clearly less than two thirds as many of
+        its words as usual are known in the language predicted for it.
+        """
+        found = self.predict(texts)
+        for a, b in text_slices(texts):
+            words = words_of(texts[a:b])
+            n = np.diff(words.bounds)
+            langs = np.array([-1 if x == UNKNOWN else self.labels.index(x) for x, _ in islice(found, b - a)])
+            label, hits = np.repeat(langs, n), np.zeros(len(words.hashes), np.int64)
+            for j in np.unique(langs[langs >= 0]):
+                own = np.flatnonzero(label == j)
+                hits[own] = np.isin(words.hashes[own], self.usual[j][0])
+            total = np.concatenate([[0], np.cumsum(hits)])
+            share = (total[words.bounds[1:]] - total[words.bounds[:-1]]) / np.maximum(n, 1)
+            usual = np.array([u for _, u in self.usual])[langs]
+            yield from ((langs >= 0) & (share + 2 * np.sqrt(usual * (1 - usual) / np.maximum(n, 1)) >= LEAST_KNOWN * usual)).tolist()
+
+
 def fit_languages(labelled: DataFrame) -> LanguageCrf | None:
     """Learn from at most ``SAMPLE_DOCS`` rows of each language of ``labelled(doc_id, text, lang)``.
 
@@ -187,3 +224,14 @@ def predict_languages(docs: DataFrame, model: LanguageCrf | None) -> DataFrame:
 
     schema = docs.schema
     return docs.mapInArrow(run, type(schema)(list(schema.fields)).add("lang_pred", "string").add("score", "double"))
+
+
+def keep_learned_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the model."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(list(shared.value.is_learned(batch.column("text"))), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

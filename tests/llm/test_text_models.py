@@ -81,3 +81,15 @@ def test_languages_of_texts_and_of_words_in_mixed_text(spark):
     _, chances = model.label_words(pa.array([made_up_text(rng, "aa", 20) + " " + made_up_text(rng, "bb", 20)]))
     assert (chances.argmax(1) == [0] * 20 + [1] * 20).mean() >= 0.9
     assert {r.lang_pred for r in predict_languages(docs, None).collect()} == {"und"}
+
+
+def test_texts_in_unlearned_languages_are_told_apart():
+    rng = random.Random(4)
+    # made-up languages: each has its own few hundred words, of which some are common
+    syllables = {"aa": "ka to mi", "bb": "sch ung er", "cc": "ka ung lo", "dd": "mi er vu"}
+    lexicon = {x: ["".join(rng.choices(s.split(), k=rng.randrange(3, 7))) for _ in range(300)] for x, s in syllables.items()}
+    text = lambda x: " ".join(rng.choices(lexicon[x], [1 / (k + 1) for k in range(300)], k=60))
+    for learned in (["aa"], ["aa", "bb"]):
+        model = LanguageCrf.fit([text(x) for x in learned * 60], learned * 60)
+        assert all(model.is_learned(pa.array([text(x) for x in learned * 20])))
+        assert not any(model.is_learned(pa.array([None, "12 !", *(text(x) for x in ["cc", "dd"] * 20)])))
