@@ -33,12 +33,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies (five-word shingles, similarity 0.8).
+    """Keep one document of each group of near copies (five-word shingles, similarity 0.8).
 
-    Repeated rows count as copies. Rows without ``doc_id`` go, since no group can name them.
+    It is that with the smallest ``doc_id``. Groups go by text only: different
+    texts stay if they share an id or have none. Repeated rows count as copies.
     """
-    groups = similar_documents(docs, size=5, percent=80)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80).withColumnRenamed("doc_id", "_row")
+    # texts without a word are in no group; of them, those with the same id are copies
+    blank = F.col("n_shingles") == 0
+    keys = [F.when(~blank, F.col("component_id")).alias("group"), F.when(blank, F.struct("doc_id")).alias("blank")]
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy(*keys).agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
