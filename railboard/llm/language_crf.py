@@ -193,13 +193,16 @@ class LanguageCrf:
 def fit_languages(labelled: DataFrame) -> LanguageCrf | None:
     """Learn from at most ``SAMPLE_DOCS`` rows of each language of ``labelled(doc_id, text, lang)``.
 
-    Rows are chosen by a hash of their id among texts of up to ``SAMPLE_CHARS``
-    characters, and used whole. None if there are no labelled texts.
+    Rows are chosen by a hash of their id, texts of up to ``SAMPLE_CHARS``
+    characters first. Of a longer text, so many from its middle are used. None
+    if there are no labelled texts.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCS)
-    rows = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("text", "lang").orderBy("lang", "text").toArrow()
+    size = F.length("text")
+    usable = labelled.filter(F.col("lang").isNotNull() & (size > 0))
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    chosen = usable.select("doc_id", "lang", (size > SAMPLE_CHARS).alias("long")).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCS)
+    middle = F.substring("text", F.greatest(F.lit(1), F.floor((size - SAMPLE_CHARS) / 2).cast("int")), F.lit(SAMPLE_CHARS))
+    rows = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select(middle.alias("text"), "lang").orderBy("lang", "text").toArrow()
     if not len(rows):
         return None
     return LanguageCrf.fit(rows.column("text").to_pylist(), rows.column("lang").to_pylist())

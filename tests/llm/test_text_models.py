@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from railboard.llm.language_crf import LanguageCrf, predict_languages
+from railboard.llm.language_crf import SAMPLE_CHARS, LanguageCrf, fit_languages, predict_languages
 from railboard.llm.maxent_lm import END_WORD, gram_keys, refine, score_texts
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "er"]}
@@ -93,3 +93,11 @@ def test_texts_in_unlearned_languages_are_told_apart():
         model = LanguageCrf.fit([text(x) for x in learned * 60], learned * 60)
         assert all(model.is_learned(pa.array([text(x) for x in learned * 20])))
         assert not any(model.is_learned(pa.array([None, "12 !", *(text(x) for x in ["cc", "dd"] * 20)])))
+
+
+def test_a_language_with_long_texts_only_is_learned(spark):
+    rng = random.Random(5)
+    rows = [(k, made_up_text(rng, "aa"), "aa") for k in range(30)] + [(k, made_up_text(rng, "bb", 9000), "bb") for k in range(30, 33)]
+    assert all(len(text) > SAMPLE_CHARS for k, text, _ in rows if k >= 30)
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [x for x, _ in model.predict(pa.array([made_up_text(rng, "aa"), made_up_text(rng, "bb")]))] == ["aa", "bb"]
