@@ -93,8 +93,13 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     return Record(fields, _fields(http) if cut else {}, payload if cut else block), stop + 4
 
 
-def _member(data: bytes, at: int) -> tuple[Record, int]:
-    unpacker, content, to = zlib.decompressobj(31), bytearray(), at
+def _member(data: bytes, at: int) -> tuple[list[Record], int, str]:
+    """The records of the compressed member at ``at``, the place after it, and what is wrong with the rest.
+
+    Of a damaged member, which has no known end, the last record is left out, as
+    nothing shows that it is whole; the place is then ``at``. ValueError if there is no record.
+    """
+    unpacker, content, to, wrong = zlib.decompressobj(31), bytearray(), at, ""
     try:
         while not unpacker.eof and to < len(data):
             # a small first piece, as most false starts fail on it
@@ -104,31 +109,46 @@ def _member(data: bytes, at: int) -> tuple[Record, int]:
             if not b"WARC/1.".startswith(content[:7]):
                 raise ValueError("member holds no record")
     except zlib.error as error:
-        raise ValueError(f"member is damaged: {error}") from None
+        wrong = f"member is damaged: {error}"
     if not unpacker.eof:
-        raise ValueError("member is cut off")
-    record, end = _parse(bytes(content), 0)
-    if end != len(content):
-        raise ValueError("member holds more than a record")
-    return record, to - len(unpacker.unused_data)
+        wrong = wrong or "member is cut off"
+    found = list(read_records(bytes(content))) if content else []
+    records = [x for x in found if not isinstance(x, Gap)]
+    if wrong:
+        del records[-1:]
+    wrong = wrong or next((x.reason for x in found if isinstance(x, Gap)), "")
+    if not records:
+        raise ValueError(wrong or "member holds no record")
+    return records, to - len(unpacker.unused_data) if unpacker.eof else at, wrong
 
 
 def read_records(data: bytes) -> Iterator[Record | Gap]:
-    """All valid records of a file, compressed by record or plain, and the gaps between them, in file order."""
+    """All valid records of a file, compressed by record, as a whole or not at all, and the gaps between them, in file order.
+
+    A compressed member with valid and damaged records gives the valid ones and
+    then a gap that spans the member.
+    """
     at, lost, reason = 0, -1, ""
     while at < len(data):
         try:
-            record, after = _member(data, at) if data.startswith(MEMBER, at) else _parse(data, at)
+            if data.startswith(MEMBER, at):
+                records, after, wrong = _member(data, at)
+            else:
+                record, after = _parse(data, at)
+                records, wrong = [record], ""
         except ValueError as error:
-            if lost < 0:
-                lost, reason = at, str(error)
-            following = RECORD_START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if lost >= 0:
+            records, after, wrong = [], at, str(error)
+        if records and lost >= 0:
             yield Gap(lost, at, reason)
             lost = -1
-        yield record
+        yield from records
+        if wrong and after > at:
+            yield Gap(at, after, wrong)
+        elif wrong:
+            if lost < 0:
+                lost, reason = at, wrong
+            following = RECORD_START.search(data, at + 1)
+            after = following.start() if following else len(data)
         at = after
     if lost >= 0:
         yield Gap(lost, len(data), reason)

@@ -24,6 +24,16 @@ def test_undamaged_files_have_all_records_and_no_gap():
     assert split(b"") == ([], [])
 
 
+def test_files_compressed_as_a_whole_have_all_records():
+    plain = [gzip.decompress(x) for x in members()]
+    whole = gzip.compress(b"".join(plain))
+    assert split(whole + members()[0]) == ([*PAYLOADS, PAYLOADS[0]], [])
+    # the damage is made up for the test: one record is overwritten, or the file is cut off
+    damaged = gzip.compress(b"".join([*plain[:3], plain[3][:-50] + b"\0" * 50, plain[4]]))
+    assert split(damaged) == (PAYLOADS[:3] + PAYLOADS[4:], [(0, len(damaged))])
+    assert split(whole[:-9]) == (PAYLOADS[:4], [(0, len(whole) - 9)])
+
+
 def test_records_after_damage_are_found_and_the_gap_is_reported():
     # the damage is made up for the test: one record loses bytes, is overwritten or is cut off
     for unpack in (bytes, gzip.decompress):
