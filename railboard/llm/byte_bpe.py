@@ -145,10 +145,10 @@ def load_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _encoded(docs: DataFrame, vocabulary: str, describe, fields: str) -> DataFrame:
-    """``describe(bpe, ids, rows)`` gives the columns for texts whose ids are ``ids[i:j]`` for each ``(i, j)`` of ``rows``."""
+def _encoded(docs: DataFrame, vocabulary: str, load, describe, fields: str) -> DataFrame:
+    """``describe(bpe, ids, bounds)`` gives the columns for texts whose ids lie between successive ``bounds``."""
     def run(batches):
-        bpe = load_bpe(vocabulary)
+        bpe = load(vocabulary)
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
                 ids, bounds = bpe.encode([t or "" for t in batch.column("text")[a:b].to_pylist()])
@@ -159,16 +159,31 @@ def _encoded(docs: DataFrame, vocabulary: str, describe, fields: str) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, {fields}")
 
 
+def encoded_rows(docs: DataFrame, vocabulary: str, load) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` of every row, with the encoder that ``load(vocabulary)`` gives."""
+    def describe(bpe, ids, bounds):
+        return {"ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))}
+
+    return _encoded(docs, vocabulary, load, describe, "ids array<int>")
+
+
+def digests_of_ids(docs: DataFrame, vocabulary: str, load) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every row, with the encoder that ``load(vocabulary)`` gives."""
+    def describe(bpe, ids, bounds):
+        names, rows = bpe.decimals[ids].tolist(), list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+        return {"ids_sha256": pa.array([hashlib.sha256(",".join(names[i:j]).encode()).hexdigest() for i, j in rows], pa.string()),
+                "decoded_sha256": pa.array([hashlib.sha256(bpe.decode(ids[i:j]).encode()).hexdigest() for i, j in rows], pa.string())}
+
+    return _encoded(docs, vocabulary, load, describe, "ids_sha256 string, decoded_sha256 string")
+
+
 def document_ids(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the token ``ids`` of every row of ``docs(doc_id, text)``.
 
     Whole texts are encoded with the byte-level vocabulary file. Null and empty
     texts have no tokens. Repeated rows each get a row.
     """
-    def describe(bpe, ids, bounds):
-        return {"ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))}
-
-    return _encoded(docs, vocabulary, describe, "ids array<int>")
+    return encoded_rows(docs, vocabulary, load_bpe)
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -178,9 +193,4 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     the decimal ids joined by commas, the second of the decoded text, so two
     encoders can be compared without storing the ids.
     """
-    def describe(bpe, ids, bounds):
-        names, rows = bpe.decimals[ids].tolist(), list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-        return {"ids_sha256": pa.array([hashlib.sha256(",".join(names[i:j]).encode()).hexdigest() for i, j in rows], pa.string()),
-                "decoded_sha256": pa.array([hashlib.sha256(bpe.decode(ids[i:j]).encode()).hexdigest() for i, j in rows], pa.string())}
-
-    return _encoded(docs, vocabulary, describe, "ids_sha256 string, decoded_sha256 string")
+    return digests_of_ids(docs, vocabulary, load_bpe)

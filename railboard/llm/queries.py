@@ -12,6 +12,7 @@ from railboard.llm.byte_bpe import encoding_digests
 from railboard.llm.language_crf import fit_languages, predict_languages
 from railboard.llm.main_text import page_texts
 from railboard.llm.maxent_lm import score_texts
+from railboard.llm.piece_bpe import piece_digests
 from railboard.llm.quality_rules import passes, quality_ledger
 from railboard.llm.shingle_join import similar_documents
 from railboard.llm.source_mixing import mix_sources
@@ -84,3 +85,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every web page, equal pages once, and list the records read back."""
     found = archive_round_trip(read_table(spark, data_dir, "pages"))
     return found.filter("record_type is not null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return piece_digests(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
