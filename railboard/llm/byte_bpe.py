@@ -110,29 +110,33 @@ class ByteBpe:
         index: dict[str, int] = {}
         at, n = [], []
         for unit in units:
+            if unit.isalpha() or (unit[0] == " " and unit[1:].isalpha()):
+                at.append(index.setdefault(unit, len(index)))
+                n.append(1)
+                continue
             if any(map(unit.__contains__, self.special)):
                 here = [p for k, part in enumerate(self.specials.split(unit)) for p in ([part] if k % 2 else SPLIT.findall(part))]
             else:
                 here = SPLIT.findall(unit)
             at += [index.setdefault(p, len(index)) for p in here]
             n.append(len(here))
-        plain = [p for p in index if p not in self.special]
-        ids, count = self.merge([p.encode("utf-8", "surrogatepass") for p in plain]) if plain else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        counts = np.ones(len(index), np.int64)
-        begins = np.zeros(len(index), np.int64)
-        where = np.array([index[p] for p in plain], np.int64)
-        counts[where] = count
-        begins[where] = np.cumsum(count) - count
         special = [p for p in index if p in self.special]
-        begins[[index[p] for p in special]] = len(ids) + np.arange(len(special))
-        ids = np.concatenate([ids, np.array([self.special[p] for p in special], np.int32)])
+        plain = [p for p in index if p not in self.special] if special else list(index)
+        ids, count = self.merge([p.encode("utf-8", "surrogatepass") for p in plain]) if plain else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        counts, begins = count, np.cumsum(count) - count
+        if special:
+            counts, begins = np.ones(len(index), np.int64), np.zeros(len(index), np.int64)
+            where = np.array([index[p] for p in plain], np.int64)
+            counts[where], begins[where] = count, np.cumsum(count) - count
+            begins[[index[p] for p in special]] = len(ids) + np.arange(len(special))
+            ids = np.concatenate([ids, np.array([self.special[p] for p in special], np.int32)])
         at = np.array(at, np.int64)
         bounds = np.concatenate([[0], np.cumsum(counts[at])])
         ends = bounds[np.cumsum(n)] if n else bounds[:0]
         return ids[ragged(begins[at], counts[at])], np.diff(np.concatenate([[0], ends]))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end and the bounds of each text's ids."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end and the bounds of each text's ids; null is empty."""
         return self.encoder(texts)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -151,7 +155,7 @@ def _encoded(docs: DataFrame, vocabulary: str, load, describe, fields: str) -> D
         bpe = load(vocabulary)
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
-                ids, bounds = bpe.encode([t or "" for t in batch.column("text")[a:b].to_pylist()])
+                ids, bounds = bpe.encode(batch.column("text")[a:b])
                 columns = {"doc_id": batch.column("doc_id")[a:b], "n_tokens": pa.array(np.diff(bounds))} | describe(bpe, ids, bounds)
                 yield pa.record_batch(list(columns.values()), list(columns))
 

@@ -23,6 +23,7 @@ from railboard.llm.words import LOWER, Words, mix, text_slices, words_of
 UNKNOWN = "und"
 TABLE = 1 << 17
 SAMPLE_DOCS = 400
+SAMPLE_PARTS = 64
 SAMPLE_CHARS = 50_000
 STRETCH = 12
 SEQUENCE = 96
@@ -199,8 +200,11 @@ def fit_languages(labelled: DataFrame) -> LanguageCrf | None:
     """
     size = F.length("text")
     usable = labelled.filter(F.col("lang").isNotNull() & (size > 0))
-    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang", (size > SAMPLE_CHARS).alias("long")).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCS)
+    chosen = usable.select("doc_id", "lang", (size > SAMPLE_CHARS).alias("long"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SAMPLE_PARTS)).alias("part"))
+    # first among a part of a language's rows, so that no task ranks all rows of a common language
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("long", F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_DOCS)
     middle = F.substring("text", F.greatest(F.lit(1), F.floor((size - SAMPLE_CHARS) / 2).cast("int")), F.lit(SAMPLE_CHARS))
     rows = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select(middle.alias("text"), "lang").orderBy("lang", "text").toArrow()
     if not len(rows):

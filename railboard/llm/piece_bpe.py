@@ -11,12 +11,13 @@ read off backwards. The work grows with the text's length, also without spaces.
 from __future__ import annotations
 
 import codecs
-import re
 from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from railboard.llm.byte_bpe import encoded_rows, digests_of_ids
@@ -40,13 +41,10 @@ def last_merge(piece: str, time: dict[str, float]) -> tuple[str, str] | None:
     return parts[0], parts[1]
 
 
-def unit_pattern(pieces: list[str]) -> re.Pattern | None:
-    """A pattern that cuts texts only where no piece reaches across; None if white space joins what is before it."""
+def joins_only_before(pieces: list[str]) -> bool:
+    """Whether no piece reaches across where texts are cut: before spaces and line feeds, and between ASCII letters or digits and ``.,``."""
     pairs = {pair for piece in pieces for pair in pairwise(piece.replace(SPACE, " "))}
-    if any("\n" in pair or (pair[1] == " " and pair[0] != " ") for pair in pairs):
-        return None
-    joins = re.escape("".join(sorted({a for a, b in pairs if b in ".,"} - set(" .,"))))
-    return re.compile(rf" *[^ .,\n]*[^ .,\n{joins}](?=[ .,\n])|\n| *[^ \n]+| +")
+    return not any("\n" in (a, b) or (b == " " and a != " ") or (b in ".," and a.isascii() and a.isalnum()) for a, b in pairs)
 
 
 class PieceBpe:
@@ -92,8 +90,7 @@ class PieceBpe:
             self.pieces.add_word(piece, (i, len(piece)))
         self.pieces.make_automaton()
         self.apart: dict[int, bool] = {}
-        pattern = unit_pattern(list(own))
-        self.encoder = UnitEncoder(self.encode_units, pattern.findall if pattern else lambda text: [text])
+        self.encoder = UnitEncoder(self.encode_units, spaces=b" \n", whole=None if joins_only_before(list(own)) else "")
 
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether BPE encodes the text of two pieces as just these two.
@@ -154,9 +151,10 @@ class PieceBpe:
             count.append(len(ids))
         return np.array(out, np.int32), np.array(count, np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end and the bounds of each text's ids."""
-        return self.encoder([" " + t.replace(SPACE, " ") if t else "" for t in texts])
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end and the bounds of each text's ids; null is empty."""
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+        return self.encoder(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(*(pa.scalar(x, pa.large_string()) if isinstance(x, str) else x for x in (" ", texts, "")))))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding puts first."""

@@ -70,7 +70,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     found = measurements(F.col("text"))
     names = {"n_words": "by_words.n_words", "word_chars": "word_chars", "n_symbols": "n_symbols", "n_lines": "by_lines.n_lines",
              "n_dup_lines": "by_lines.n_dup_lines", "n_repeat_words": "by_words.n_repeat_words"}
-    kept = [c for c in docs.columns if c not in names and c != "failed"]
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in (*names, "failed", "_found")]
     measured = docs.select(*kept, F.struct(*(x.alias(n) for n, x in found.items())).alias("_found"))
     flat = measured.select(*kept, *(F.col(f"_found.{at}").cast("long").alias(n) for n, at in names.items()))
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]

@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from railboard.llm.files import read_whole, spread_files, write_whole
 from railboard.llm.tables import stored
-from railboard.llm.text_units import UnitEncoder, folded_units, units
+from railboard.llm.text_units import UnitEncoder, ragged
 from railboard.llm.words import text_slices
 from railboard.session import work_dir
 
 MAGIC = b"DACIDS01"
 FILE_TOKENS = 8_000_000
 RANK_BITS = 512
+WORDS_AT_ONCE = 1000
 
 
 def _padded(x: np.ndarray) -> bytes:
@@ -122,11 +123,31 @@ def library_encoder(path: str) -> UnitEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(new):
-        ids = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+    def encode_each(units):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         return np.array([i for x in ids for i in x], np.int32), np.array([len(x) for x in ids], np.int64)
 
-    return UnitEncoder(encode, folded_units if ignores_case_and_space(tokenizer) else units)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not ignores_case_and_space(tokenizer) or not suffix:
+        return UnitEncoder(encode_each, fold=ignores_case_and_space(tokenizer))
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(units):
+        """Plain words go into the library as one long text, since every word's last token is marked as such."""
+        plain = np.array([u.isascii() and u.strip().isalpha() for u in units], bool)
+        words = [u for u, p in zip(units, plain.tolist()) if p]
+        ids, _ = encode_each([" ".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)])
+        last = np.flatnonzero(ends_word[ids])
+        if len(last) != len(words):
+            return encode_each(units)
+        other_ids, other_count = encode_each([u for u, p in zip(units, plain.tolist()) if not p])
+        count, begin = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        count[plain], count[~plain] = np.diff(last, prepend=-1), other_count
+        begin[plain], begin[~plain] = np.concatenate([[0], last[:-1] + 1])[: len(last)], len(ids) + np.cumsum(other_count) - other_count
+        return np.concatenate([ids, other_ids])[ragged(begin, count)], count
+
+    return UnitEncoder(encode, fold=True)
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 1) -> DataFrame:
@@ -152,7 +173,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
         size = 0
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
-                got, bounds = encoder([t or "" for t in batch.column("text")[a:b].to_pylist()])
+                got, bounds = encoder(batch.column("text")[a:b])
                 doc_ids.append(np.asarray(batch.column("doc_id")[a:b]))
                 counts.append(np.diff(bounds) + 1)
                 ids.append(np.insert(got, bounds[1:], end_id))

@@ -38,7 +38,8 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 _powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, up to the ``n``-th at least."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, SLICE_BYTES) + 1
         tables = []
@@ -96,7 +97,7 @@ def words_of(texts: pa.Array) -> Words:
     edge = offsets[1:][filled] - 1
     end[edge] = inside[edge]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[LOWER[data]] * power[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

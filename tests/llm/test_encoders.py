@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from railboard.llm.byte_bpe import document_ids, encoding_digests, load_bpe
@@ -29,7 +30,7 @@ def library(name):
 
 def test_ids_and_decoded_text_equal_the_library():
     bpe, theirs = load_bpe(tokenizer_file("byte_bpe_50k.json")), library("byte_bpe_50k.json")
-    ids, bounds = bpe.encode(texts())
+    ids, bounds = bpe.encode(pa.array(texts()))
     for k, other in enumerate(theirs.encode_batch(texts(), add_special_tokens=False)):
         own = ids[bounds[k] : bounds[k + 1]]
         assert own.tolist() == other.ids

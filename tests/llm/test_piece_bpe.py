@@ -4,10 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from railboard.llm.piece_bpe import load_pieces, piece_digests, piece_ids, unit_pattern
+from railboard.llm.piece_bpe import joins_only_before, load_pieces, piece_digests, piece_ids
 from railboard.llm.tables import tokenizer_file
 
 PARTS = [*"ab \n\t.,;}12t", "  ", "the", "ing", "é", "▁", "\r", "日", "\U0001f600", "²", "er", "\x01", "<s>", "<0x0A>"]
@@ -27,7 +28,7 @@ def test_ids_and_decoded_text_equal_the_library(path, library):
     rng, own = random.Random(1), load_pieces(path)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(40))) for _ in range(5000)]
     texts += [" " * k + x for k in range(40) for x in ("", "a", "\n", " the")] + ["a" * 20_000, "ab" * 9_000 + "."]
-    ids, bounds = own.encode(texts)
+    ids, bounds = own.encode(pa.array(texts))
     for k, theirs in enumerate(library.encode(texts)):
         assert ids[bounds[k] : bounds[k + 1]].tolist() == theirs
         assert own.decode(ids[bounds[k] : bounds[k + 1]]) == library.decode(theirs)
@@ -40,10 +41,9 @@ def test_any_ids_decode_as_in_the_library(path, library):
         assert own.decode(np.array(ids, np.int64)) == library.decode(ids)
 
 
-def test_texts_are_cut_only_where_no_piece_reaches_across():
-    pattern = unit_pattern(["▁a", "²."])
-    assert pattern.findall(" ab, x². \n c") == [" ab", ",", " x².", " ", "\n", " c"]
-    assert unit_pattern(["a▁b"]) is None
+def test_vocabularies_whose_pieces_reach_across_cuts():
+    assert joins_only_before(["▁a", "²."])
+    assert not any(joins_only_before([piece]) for piece in ("a▁b", "a\n", "1."))
 
 
 def test_documents_with_nulls_repeats_and_none(spark, path, library):
