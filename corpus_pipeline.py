@@ -18,18 +18,24 @@ from railboard.llm.tables import read_table, stored, tokenizer_file
 from railboard.llm.text_columns import words
 
 
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns beside all columns in one, ``row``, so that no operator touches columns it doesn't know."""
+    return docs.select(*needed, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those in languages that no labelled document has.
 
     Without any labelled document there is nothing to learn from, and all stay.
+    Null texts go. Repeated rows are judged alike.
     """
     model = fit_languages(docs)
     return docs if model is None else keep_learned_languages(docs, model)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the current quality policy."""
-    return quality_ledger(docs).filter(passes()).select(docs.columns)
+    """Drop documents that fail the current quality policy, as null and empty texts do. Repeated rows are judged alike."""
+    return quality_ledger(packed(docs, "text")).filter(passes()).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,23 +44,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     It is that with the smallest ``doc_id``. Groups go by text only: different
     texts stay if they share an id or have none. Repeated rows count as copies.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80).withColumnRenamed("doc_id", "_row")
+    rows = stored(packed(docs).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "row.text"), size=5, percent=80).withColumnRenamed("doc_id", "_row")
     # texts without a word are in no group; of them, those with the same id are copies
     blank = F.col("n_shingles") == 0
     keys = [F.when(~blank, F.col("component_id")).alias("group"), F.when(blank, F.struct("doc_id")).alias("blank")]
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy(*keys).agg(
+    first = rows.select("_row", "row.doc_id").join(groups, "_row").groupBy(*keys).agg(
         F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
+    return rows.join(first.select("_row"), "_row", "left_semi").select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Even out the sources: all documents stay, those of small sources appear up to twice."""
-    return mix_sources(docs, F.size(words(F.col("text"))), max_repeats=2.0).select(docs.columns)
+    """Even out the sources: all documents stay, those of small sources appear up to twice.
+
+    A null source counts as the empty one, null texts appear once, and repeated
+    rows are mixed as separate documents.
+    """
+    return mix_sources(packed(docs, "doc_id", "source", "text"), F.size(words(F.col("text"))), max_repeats=2.0).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
+    """Token ids of every document of the mix; null texts have none, and repeated rows each get a row."""
     return document_ids(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
