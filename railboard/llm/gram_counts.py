@@ -1,10 +1,10 @@
-"""Count word n-grams of any number of texts, and look the counts up for every text.
+"""Count the words of any number of texts, and look the counts up for every text.
 
 Texts are stored in blocks of a few megabytes. A block sends each of its
-distinct n-grams once, with its own count, to the part of the key range that the
-n-gram belongs to; there the counts of all blocks are added and sent back. So a
-very common n-gram costs one entry a block, and memory depends on the size of
-blocks and parts, whose number grows with the texts.
+distinct words once, with its own count, to the part of the key range that the
+word belongs to; there the counts of all blocks are added and sent back. So a
+very common word costs one entry a block, and the number of parts grows with
+the vocabulary only.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from railboard.llm.tables import stored
 from railboard.llm.words import text_slices
 
 BLOCK_BYTES = 4 << 20
-PART_BYTES = 8 << 20
+PART_KEYS = 1 << 20
 TEXTS = -1
 
 
@@ -62,13 +62,14 @@ def text_blocks(docs: DataFrame, counted: Column) -> DataFrame:
     return stored(rows.mapInArrow(run, "block long, size long, data binary"), "text-blocks")
 
 
-def with_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], result: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+def with_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], result: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, distinct_keys: int) -> DataFrame:
     """``result(texts, counts)`` of every block of ``text_blocks``.
 
     ``keys_of(texts)`` gives the 64-bit keys of some texts and the number of the
-    text that each is from. ``counts`` are those keys' counts in all counted texts.
+    text that each is from. ``counts`` are those keys' counts in all counted
+    texts, which have about ``distinct_keys`` keys.
     """
-    bits = max(4, int((blocks.agg(F.sum("size")).first()[0] or 0) // PART_BYTES).bit_length())
+    bits = max(4, (distinct_keys // PART_KEYS).bit_length())
 
     def send(batches):
         for batch in batches:

@@ -1,18 +1,20 @@
-"""Score texts with a maximum-entropy language model of words and their contexts.
-
-A word's score is a sum of weights over its context features: the word two
-before it, the word before it and both together. Every word that followed a
-context in the training texts has a weight of its own there, so the weights grow
-with the texts. Each context's distribution is the one closest to that of the
-next simpler context (by relative entropy) that gives the words seen in it their
-smoothed frequencies. It has a closed form, so the weights follow from counts.
-
-The simplest distribution, for words not seen in a context, goes by classes: the
-most frequent words, each alone, and the words that share an ending. A softmax
-over hashed context features predicts the class; within it words go by their
-smoothed counts. Every partition of the training texts learns the class weights
-by gradient steps on its own words; they are then averaged, each weight by how
-often its feature occurred.
+"""Score texts with a hashed maximum-entropy language model, trained by distributed gradient steps.
+
+A word is predicted through a tree of classes, by a softmax over the children of
+each node on its way. The tree goes by frequency: of a node's 16 children 8 are
+words and 8 are classes, so that common words are reached in few steps. Each
+softmax adds up the logarithm of the children's shares in the training texts and
+a weight per child from two context features: the word before (an n-gram) and
+the word two before (a skip). Features are hashed, together with the node, into
+a table.
+
+Words beyond the tree are one child of the root. Within it they go by their
+counts in all training texts, with one added, as do words never seen. Both the
+tree and the weight table grow with the cube root of the training texts' words,
+so that they fit into every task at any size.
+
+Every task learns on its own texts, one pass over all their words; the tasks'
+weights are then averaged, each by how often its feature occurred.
 """
 
 from __future__ import annotations
@@ -26,101 +28,145 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from railboard.llm.gram_counts import text_blocks, with_counts
 from railboard.llm.tables import stored
-from railboard.llm.words import LOWER, mix, text_slices, words_of
+from railboard.llm.words import mix, text_slices, words_of
 
-FEATURES = 1 << 13
-ENDINGS = 20
-FREQUENT = 12
-CLASSES = ENDINGS + FREQUENT
-BLOCK_TOKENS = 1 << 13
+FAN = 8
+CHILDREN = 2 * FAN
+RARE = FAN
+STEPS = 1 << 14
+SMALLEST_STEPS = 256
 WEIGHT_BLOCKS = 64
-RATE = 0.2
-ENDING_BITS = np.uint64(63)
+RATE = 0.1
 END_WORD = np.uint64(0x5BD1E995A5A5A540)
-# how many sightings of a context weigh as much as the next simpler one: the word two before, the word before, both
-PRIORS = (50_000.0, 5_000.0, 1_000.0)
+ODD = np.uint64(0x9E3779B97F4A7C15)
+NONE = np.float32(-1e9)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the words of each text and one end token after it, and the bounds of the texts.
-
-    The low six bits of an id are the class of the word's ending.
-    """
+    """Ids of the words of each text and one end token after it, and the bounds of the texts."""
     words = words_of(texts)
-    last = [LOWER[words.data[at]].astype(np.uint64) for at in (words.ends - 1, np.maximum(words.ends - 2, words.starts))]
-    ids = (words.hashes & ~ENDING_BITS) | (mix(last[0] + (last[1] << np.uint64(8)) + np.uint64(1)) % np.uint64(ENDINGS))
-    return np.insert(ids, words.bounds[1:], END_WORD), words.bounds + np.arange(len(words.bounds))
+    return np.insert(words.hashes, words.bounds[1:], END_WORD), words.bounds + np.arange(len(words.bounds))
 
 
-def _features(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Three context features for each token; there is nothing before a text's first."""
+def contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two context features for each token; there is nothing before a text's first."""
     before = np.concatenate([np.zeros(2, np.uint64), ids])
     one, two = before[1:-1].copy(), before[:-2].copy()
     starts = bounds[:-1]
     one[starts] = two[starts] = 0
-    second = starts[np.diff(bounds) > 1] + 1
-    two[second] = 0
-    mixed = np.stack([mix(one + np.uint64(1)), mix(two * np.uint64(3) + np.uint64(2)), mix(one * np.uint64(5) + mix(two))], 1)
-    return (mixed % np.uint64(FEATURES)).astype(np.int64)
-
-
-def gram_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Keys of each token alone, of the context two before it, and of the token after each of three contexts.
-
-    The keys of longer contexts are those of the tokens that make them up, so
-    one count serves both. The end token stands before a text's first token.
-    """
-    before = np.concatenate([[END_WORD, END_WORD], ids])
-    one, two, starts = before[1:-1], before[:-2].copy(), bounds[:-1]
-    two[starts] = 0
-    own, skip = mix(ids), mix(two * np.uint64(3) + np.uint64(2))
-    near = mix(one * np.uint64(5) + own)
-    both = _pairs(near, skip, starts)
-    return np.stack([ids, skip, mix(skip * np.uint64(7) + own), near, mix(both * np.uint64(9) + own)])
-
-
-def _pairs(near: np.ndarray, skip: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What belongs to the two tokens before each token; a text's first has the context of a beginning."""
-    out = np.append(skip[:1], near[:-1])
-    out[starts] = skip[starts]
-    return out
-
+    two[starts[np.diff(bounds) > 1] + 1] = 0
+    return np.stack([mix(one + np.uint64(1)), mix(two * np.uint64(3) + np.uint64(2))])
 
-def refine(chance: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each token's probability in its full context, from that in no context and the counts of ``gram_keys``."""
-    word, skip, far, near, both = counts.astype(np.float64)
-    contexts = skip, np.append(word[-1:], word[:-1]), _pairs(near, skip, bounds[:-1])
-    for seen, context, prior in zip((far, near, both), contexts, PRIORS):
-        chance = (seen + prior * chance) / (context + prior)
-    return chance
 
+class Lexicon(NamedTuple):
+    """The words of the tree, by hash, with their ranks by frequency, and the shares of every node's children."""
 
-def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]]
+    words: np.ndarray
+    ranks: np.ndarray
+    shares: np.ndarray
+    tokens: int
+    distinct: int
+    rare: int
+    bits: int
+
+    @classmethod
+    def of(cls, top: np.ndarray, counts: np.ndarray, tokens: int, distinct: int) -> Lexicon:
+        """``top`` are the most frequent words, most frequent first, with their counts."""
+        nodes = -(-max(1, len(top)) // FAN)
+        mass = np.zeros((nodes, CHILDREN))
+        mass.ravel()[np.arange(len(top)) // FAN * CHILDREN + np.arange(len(top)) % FAN] = counts
+        rare = tokens - int(counts.sum()) + distinct - len(top) + 1
+        mass[0, RARE] = rare
+        # a node's children have larger numbers than the node
+        for node in range(nodes - 1, 0, -1):
+            mass[node // FAN, FAN + node % FAN] = mass[node].sum()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            shares = np.where(mass > 0, np.log(mass / mass.sum(1, keepdims=True)), NONE).astype(np.float32)
+        order = np.argsort(top)
+        return cls(top[order], order.astype(np.int64), shares, tokens, distinct, rare, table_bits(tokens))
+
+    def ranks_of(self, ids: np.ndarray) -> np.ndarray:
+        """Each token's rank, or -1 beyond the tree."""
+        if not len(self.words):
+            return np.full(len(ids), -1)
+        at = np.minimum(np.searchsorted(self.words, ids), len(self.words) - 1)
+        return np.where(self.words[at] == ids, self.ranks[at], -1)
+
+
+def table_bits(tokens: int) -> int:
+    """The table of weights has about 128 rows per cube root of the training tokens, and 32,768 at least."""
+    return max(15, round(7 + np.log2(max(1, tokens)) / 3))
+
+
+def path_steps(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices that lead to each token: its place among the tokens, the node and the child."""
+    known = ranks >= 0
+    at, node = np.arange(len(ranks)), np.where(known, ranks // FAN, 0)
+    steps = [(at, node, np.where(known, ranks % FAN, RARE))]
+    while True:
+        deep = node > 0
+        at, node = at[deep], node[deep]
+        if not len(at):
+            return tuple(map(np.concatenate, zip(*steps)))
+        steps.append((at, node // FAN, FAN + node % FAN))
+        node = node // FAN
+
+
+def buckets(features: np.ndarray, nodes: np.ndarray, bits: int) -> np.ndarray:
+    """The rows of the weight table for the features of some steps."""
+    return ((features + nodes.astype(np.uint64) * ODD) * ODD >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def chances(shares: np.ndarray, weights: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each step's probabilities of all children."""
+    scores = shares[nodes]
+    for k in range(len(rows)):
+        scores += weights[rows[k]]
     scores -= scores.max(1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(1, keepdims=True)
     return scores
 
 
-def _change(features: np.ndarray, error: np.ndarray) -> np.ndarray:
-    """The gradient: for every feature the sum of the errors where it occurs."""
-    at = features.T.ravel()
-    return np.stack([np.bincount(at, np.tile(row, features.shape[1]), FEATURES) for row in error.T.astype(np.float64)], 1).astype(np.float32)
-
-
-class Lexicon(NamedTuple):
-    """The most frequent words of the training texts, and totals of all words and by class."""
-
-    alone: np.ndarray
-    tokens: int
-    distinct: int
-    class_size: np.ndarray
-
-    def classes(self, ids: np.ndarray) -> np.ndarray:
-        out = (ids & ENDING_BITS).astype(np.int64) % ENDINGS
-        at = np.minimum(np.searchsorted(self.alone, ids), len(self.alone) - 1)
-        return np.where(self.alone[at] == ids, ENDINGS + at, out)
+def tree_scores(lexicon: Lexicon, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's log probability down to its leaf, and which tokens are in the tree."""
+    features, ranks = contexts(ids, bounds), lexicon.ranks_of(ids)
+    at, nodes, children = path_steps(ranks)
+    out = np.zeros(len(at))
+    for i in range(0, len(at), STEPS):
+        part = slice(i, i + STEPS)
+        found = chances(lexicon.shares, weights, nodes[part], buckets(features[:, at[part]], nodes[part], lexicon.bits))
+        out[part] = found[np.arange(len(found)), children[part]]
+    return np.bincount(at, np.log(np.maximum(out, 1e-30)), len(ids)), ranks >= 0
+
+
+class Learner:
+    """Weights learned by gradient steps, their size adapted to each feature's past gradients."""
+
+    def __init__(self, lexicon: Lexicon):
+        self.lexicon, size = lexicon, 1 << lexicon.bits
+        self.weights, self.squares, self.seen = np.zeros((size, CHILDREN), np.float32), np.full(size, 1e-2, np.float32), np.zeros(size, np.int64)
+        self.place = np.zeros(size, np.int64)
+
+    def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
+        features = contexts(ids, bounds)
+        at, nodes, children = path_steps(self.lexicon.ranks_of(ids))
+        # small texts are cut finer, so that they too give many gradient steps
+        size = min(STEPS, max(SMALLEST_STEPS, len(at) // 64))
+        for i in range(0, len(at), size):
+            node, child = nodes[i : i + size], children[i : i + size]
+            rows = buckets(features[:, at[i : i + size]], node, self.lexicon.bits)
+            error = -chances(self.lexicon.shares, self.weights, node, rows)
+            error[np.arange(len(child)), child] += 1
+            flat = rows.ravel()
+            count = np.bincount(flat, minlength=len(self.seen))
+            own = np.flatnonzero(count)
+            self.place[own] = np.arange(len(own))
+            at_row = self.place[flat]
+            change = np.stack([np.bincount(at_row, np.tile(e, len(rows)), len(own)) for e in error.T.astype(np.float64)], 1).astype(np.float32)
+            self.squares[own] += np.einsum("ij,ij->i", change, change) / CHILDREN
+            self.weights[own] += change * (RATE / np.sqrt(self.squares[own]))[:, None]
+            self.seen += count
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -135,60 +181,45 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def read_lexicon(counts: DataFrame) -> Lexicon:
-    end = F.col("token") == F.lit(int(END_WORD.view(np.int64)))
-    top = counts.orderBy(end.desc(), F.desc("n"), "token").limit(FREQUENT).collect()
-    totals = np.zeros((ENDINGS, 2), np.int64)
-    ending = F.col("token").bitwiseAND(F.lit(63)) % ENDINGS
-    for k, tokens, distinct in counts.groupBy(ending.alias("k")).agg(F.sum("n"), F.count("*")).collect():
-        totals[k] = tokens, distinct
-    tokens, distinct = totals.sum(0).tolist()
-    for token, n in top:
-        totals[(token & int(ENDING_BITS)) % ENDINGS] -= n, 1
-    alone = np.union1d(np.array([token for token, _ in top], np.int64).view(np.uint64), END_WORD)
-    return Lexicon(alone, tokens, distinct, totals.sum(1) + 1)
+    """The tree over the most frequent words of ``counts(token, n)``, about 16 per cube root of all tokens and 4,096 at least."""
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = counts.orderBy(F.desc("n"), "token").limit(max(4096, round(16 * tokens ** (1 / 3)))).toArrow()
+    return Lexicon.of(np.asarray(top.column("token").combine_chunks()).view(np.uint64), np.asarray(top.column("n").combine_chunks()), tokens, distinct)
 
 
 def train(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """Class weights after one pass over all of ``texts(text)``, averaged over its partitions."""
+    """Weights after one pass over all of ``texts(text)``, averaged over its partitions."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    rows = FEATURES // WEIGHT_BLOCKS
+    rows = (1 << lexicon.bits) // WEIGHT_BLOCKS
+    schema = "block long, part long, seen binary, weights binary"
+
+    def blocks(part: int, seen: np.ndarray, weights: np.ndarray):
+        cuts = range(0, len(seen), rows)
+        return [pa.array(np.arange(len(cuts))), pa.array(np.full(len(cuts), part)), pa.array([seen[k : k + rows].astype(np.float32).tobytes() for k in cuts], pa.binary()),
+                pa.array([weights[k : k + rows].astype(np.float16).tobytes() for k in cuts], pa.binary())]
 
     def learn(batches):
-        lexicon = shared.value
-        weights, squares = np.zeros((FEATURES, CLASSES), np.float32), np.full((FEATURES, 1), 1e-2, np.float32)
-        seen = np.zeros(FEATURES, np.int64)
+        learner = Learner(shared.value)
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
-                ids, bounds = tokens_of(batch.column("text")[a:b])
-                features, classes = _features(ids, bounds), lexicon.classes(ids)
-                for i in range(0, len(ids), BLOCK_TOKENS):
-                    part, gold = features[i : i + BLOCK_TOKENS], classes[i : i + BLOCK_TOKENS]
-                    error = -_chances(weights, part)
-                    error[np.arange(len(gold)), gold] += 1
-                    change = _change(part, error)
-                    squares += (change**2).mean(1, keepdims=True)
-                    weights += RATE * change / np.sqrt(squares)
-                seen += np.bincount(features.ravel(), minlength=FEATURES)
-        if seen.any():
-            total = weights * seen[:, None]
-            yield pa.record_batch([
-                pa.array(np.arange(WEIGHT_BLOCKS)), pa.array(np.full(WEIGHT_BLOCKS, TaskContext.get().partitionId() % 64)),
-                pa.array([seen[k : k + rows].tobytes() for k in range(0, FEATURES, rows)], pa.binary()),
-                pa.array([total[k : k + rows].astype(np.float32).tobytes() for k in range(0, FEATURES, rows)], pa.binary())], ["block", "part", "seen", "total"])
-
-    def add(table: pa.Table) -> pa.Table:
-        seen = sum(np.frombuffer(x.as_py(), np.int64) for x in table.column("seen"))
-        total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in table.column("total"))
+                learner.learn(*tokens_of(batch.column("text")[a:b]))
+        if learner.seen.any():
+            yield pa.record_batch(blocks(TaskContext.get().partitionId() % 64, learner.seen, learner.weights), ["block", "part", "seen", "weights"])
+
+    def average(table: pa.Table) -> pa.Table:
+        seen, total = np.zeros((rows, 1), np.float32), np.zeros((rows, CHILDREN), np.float32)
+        for n, weights in zip(table.column("seen"), table.column("weights")):
+            n = np.frombuffer(n.as_py(), np.float32)[:, None]
+            seen += n
+            total += n * np.frombuffer(weights.as_py(), np.float16).reshape(rows, CHILDREN)
         return pa.table({"block": table.column("block")[:1], "part": table.column("part")[:1], "seen": pa.array([seen.tobytes()], pa.binary()),
-                         "total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+                         "weights": pa.array([(total / np.maximum(seen, 1)).astype(np.float16).tobytes()], pa.binary())})
 
-    schema = "block long, part long, seen binary, total binary"
-    sums = texts.select("text").mapInArrow(learn, schema).groupBy("block", "part").applyInArrow(add, schema)
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    for block, _, seen, total in sums.groupBy("block").applyInArrow(add, schema).collect():
-        n = np.maximum(np.frombuffer(seen, np.int64), 1)[:, None]
-        weights[block * rows : (block + 1) * rows] = np.frombuffer(total, np.float32).reshape(rows, CLASSES) / n
-    return weights
+    means = texts.select("text").mapInArrow(learn, schema).groupBy("block", "part").applyInArrow(average, schema)
+    out = np.zeros((1 << lexicon.bits, CHILDREN), np.float32)
+    for block, weights in means.groupBy("block").applyInArrow(average, schema).select("block", "weights").collect():
+        out[block * rows : (block + 1) * rows] = np.frombuffer(weights, np.float16).reshape(rows, CHILDREN)
+    return out
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -206,23 +237,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = tokens_of(texts)
-        return gram_keys(ids, bounds).ravel(), np.tile(np.repeat(np.arange(len(texts)), np.diff(bounds)), 5)
+        return ids, np.repeat(np.arange(len(texts)), np.diff(bounds))
 
     def score(texts: pa.Table, counts: np.ndarray) -> pa.Table:
         lexicon, weights = shared.value
         ids, bounds = tokens_of(texts.column("text").combine_chunks())
-        features, classes = _features(ids, bounds), lexicon.classes(ids)
-        chance = np.concatenate([_chances(weights, features[i : i + BLOCK_TOKENS])[np.arange(len(classes[i : i + BLOCK_TOKENS])), classes[i : i + BLOCK_TOKENS]]
-                                 for i in range(0, len(ids), BLOCK_TOKENS)]).astype(np.float64)
-        counts = counts.reshape(5, -1)
-        known = counts[0] + 1.0
-        chance *= np.where(classes < ENDINGS, known / np.append(lexicon.class_size, np.ones(FREQUENT))[classes], 1)
+        logs, inside = tree_scores(lexicon, weights, ids, bounds)
+        logs += np.where(inside, 0, np.log((counts + 1) / lexicon.rare))
         add = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
         return pa.table({
-            "doc_id": texts.column("doc_id"), "n_tokens": pa.array(np.diff(bounds)), "n_known": add((counts[0] > 0).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(texts), lexicon.tokens)), "base_score": add(np.log10(known / (lexicon.tokens + lexicon.distinct + 1))),
-            "score": add(np.log10(np.maximum(refine(chance, counts, bounds), 1e-300)))})
+            "doc_id": texts.column("doc_id"), "n_tokens": pa.array(np.diff(bounds)), "n_known": add((counts > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(texts), lexicon.tokens)), "base_score": add(np.log10((counts + 1) / (lexicon.tokens + lexicon.distinct + 1))),
+            "score": add(logs / np.log(10))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return with_counts(text_blocks(docs, training), keys_of, score,
-                       f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                       f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double", lexicon.distinct)

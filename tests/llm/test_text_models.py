@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railboard.llm.language_crf import SAMPLE_CHARS, LanguageCrf, fit_languages, predict_languages
-from railboard.llm.maxent_lm import END_WORD, gram_keys, refine, score_texts
+from railboard.llm.maxent_lm import FAN, Learner, Lexicon, buckets, contexts, score_texts, tree_scores
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "er"]}
 
@@ -54,20 +54,42 @@ def test_words_of_one_ending_depend_on_the_words_before(spark):
     assert all(found[k] > found[600 + k] + 20 for k in range(40))
 
 
-def test_chances_of_all_words_add_up_to_one():
-    texts = [[5, 6, 7, 5, 6, 8], [6, 7], [], [5, 6, 7, 7]]
-    ids = [np.array([*t, END_WORD], np.uint64) for t in texts]
-    bounds = np.cumsum([0, *map(len, ids)])
-    counts = Counter(gram_keys(np.concatenate(ids), bounds).ravel().tolist())
-    for start in ([], [5], [5, 6], [6, 7], [9, 6], [9, 9]):
+def plain_chance(lexicon, weights, words, ids):
+    """The last token's probability, by one softmax after another in plain Python."""
+    features = [int(x) for x in contexts(np.array(ids, np.uint64), np.array([0, len(ids)]))[:, -1]]
+    rank, chance, steps = words.index(ids[-1]) if ids[-1] in words else -1, 1.0, []
+    if rank < 0:
+        steps = [(0, FAN)]
+    else:
+        node, child = divmod(rank, FAN)
+        steps = [(node, child)]
+        while node:
+            steps.append((node // FAN, FAN + node % FAN))
+            node //= FAN
+    for node, child in steps:
+        rows = [int(buckets(np.array([f], np.uint64), np.array([node]), lexicon.bits)[0]) for f in features]
+        scores = [math.exp(lexicon.shares[node, k] + sum(float(weights[r, k]) for r in rows)) for k in range(2 * FAN)]
+        chance *= scores[child] / sum(scores)
+    return chance
+
+
+def test_scores_are_softmaxes_of_trained_weights_and_add_up_to_one():
+    rng = np.random.default_rng(5)
+    words = list(range(1, 101))
+    lexicon = Lexicon.of(np.array(words, np.uint64), np.arange(200, 100, -1), 20_000, 110)
+    learner = Learner(lexicon)
+    for _ in range(30):
+        learner.learn(rng.integers(1, 111, 500).astype(np.uint64), np.array([0, 200, 200, 500]))
+    assert np.abs(learner.weights).max() > 0.01
+    for start in ([], [5], [5, 6], [99, 7, 108]):
         total = 0
-        for word in (5, 6, 7, 8, 9, int(END_WORD)):
-            one = np.array([*start, word, END_WORD], np.uint64)[: len(start) + 1 + (word != END_WORD)]
-            ends = np.array([0, len(one)])
-            keys = gram_keys(one, ends)
-            found = np.array([[counts[k] for k in row] for row in keys.tolist()])
-            total += refine(np.full(len(one), 1 / 6), found, ends)[len(start)]
-        assert total == pytest.approx(1)
+        for word in [*words, 500]:
+            ids = [*start, word]
+            logs, inside = tree_scores(lexicon, learner.weights, np.array(ids, np.uint64), np.array([0, len(ids)]))
+            assert math.exp(logs[-1]) == pytest.approx(plain_chance(lexicon, learner.weights, words, ids), rel=1e-4)
+            assert inside[-1] == (word != 500)
+            total += math.exp(logs[-1])
+        assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_languages_of_texts_and_of_words_in_mixed_text(spark):
