@@ -29,7 +29,7 @@ def parse_hour(time: Column | str) -> Column:
     """
     text = F.substring_index(_col(time), ":", 1)
     hour = text.try_cast("int")
-    return F.when(text.rlike("^[0-9]{1,2}$") & (hour <= 23), hour)
+    return F.when(text.rlike(r"^[0-9]{1,2}\z") & (hour <= 23), hour)
 
 
 def seconds_of_day(time: Column | str) -> Column:

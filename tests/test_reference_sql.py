@@ -29,7 +29,7 @@ JOBS = [
         "latest_price_board", "price_board_listing", "station_price_trend", "topic_message_counts",
         "message_publish_lag", "offset_gaps", "redelivered_messages",
     ]),
-    (devices, ["device_slot_deltas", "complex_daily_ridership"]),
+    (devices, ["device_slot_deltas", "complex_daily_ridership", "station_traffic_forecast"]),
     (streams, ["readings_to_price_history"]),
 ]
 
