@@ -288,3 +288,31 @@ def encode_slot_messages(groups: DataFrame, slot_hours: int = SLOT_HOURS) -> Dat
         F.encode(key, "UTF-8").alias("key"),
         F.encode(body, "UTF-8").alias("value"),
     )
+
+
+def outdated_messages(current: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``current(topic, key, value)`` messages that the log lacks or holds with another value, with the ``reason``.
+
+    A slot's logged version is the message of its topic and key with the
+    greatest timestamp, then partition, then offset. Only a hash of its value is
+    aggregated and shuffled.
+    """
+    digest = F.coalesce(F.sha2("value", 256), F.lit("none"))
+    newest = log.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.max(F.struct("timestamp", "partition", "offset", digest.alias("digest")))["digest"].alias("logged"))
+    reason = F.when(F.col("logged").isNull(), "missing").when(F.col("logged") != F.sha2("value", 256), "changed")
+    return current.join(newest, ["topic", "key"], "left").withColumn("reason", reason).where("reason is not null").select("topic", "key", "value", "reason")
+
+
+def table_messages(rows: DataFrame, slot_hours: int = SLOT_HOURS) -> tuple[DataFrame, DataFrame]:
+    """The messages of stored line tables, one per ``(table_id, date, slot)``, and the rows that none can carry.
+
+    Records are in ``row_no`` order. A row set aside has a ``reason``:
+    ``missing_value`` for a NULL station or measure, then ``bad_name`` for a comma
+    or line break in the name.
+    """
+    missing = F.col("station").isNull() | F.col("entries").isNull() | F.col("exits").isNull()
+    reason = F.when(missing, "missing_value").when(F.col("station").rlike("[,\r\n]"), "bad_name")
+    marked = rows.withColumn("reason", reason)
+    stations = F.array_sort(F.collect_list(F.struct("row_no", "station", "entries", "exits")))
+    groups = marked.where("reason is null").groupBy("table_id", "line", "date", "slot").agg(stations.alias("stations"))
+    return encode_slot_messages(groups, slot_hours), marked.where("reason is not null")

@@ -13,7 +13,7 @@ from railboard.operators import messages as M
 from railboard.operators import pricing as P
 from railboard.operators import routes as R
 from railboard.plans.routes import ORDERED_CTE, ordered_line_slots
-from railboard.plans.tables import readings, route_files
+from railboard.plans.tables import line_slots, message_log, readings, route_files
 from railboard.session import materialize, work_dir
 from railboard.sinks.message_log import append_messages, read_published
 
@@ -95,6 +95,27 @@ def publish_chosen_lines(spark: SparkSession, data_dir: str,
     return read_published(spark, f"{base}/log")
 
 
+def republish_corrected_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again only those slots that the message log lacks or holds with outdated numbers, and list them.
+
+    They go to a new part of the log, which continues the offsets of the stored one.
+    """
+    log = message_log(spark, data_dir)
+    outdated = materialize(M.outdated_messages(slot_messages_to_publish(spark, data_dir), log))
+    append_messages(outdated.drop("reason"), f"{work_dir(spark, 'republish')}/log", skip_published=False, after=log)
+    return outdated
+
+
+def unpublished_slot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored line tables, and list the rows that no message can carry, stored beside the log."""
+    base = work_dir(spark, "publish-tables")
+    messages, aside = M.table_messages(line_slots(spark, data_dir))
+    append_messages(materialize(messages), f"{base}/log", skip_published=False)
+    aside.write.parquet(f"{base}/unpublished")
+    return spark.read.schema(aside.schema).parquet(f"{base}/unpublished").select(
+        "table_id", "row_no", "line", "station", "date", "slot", "entries", "exits", "reason")
+
+
 # Reference SQL (DuckDB) over the tables as views named after them.
 # Spark rounds the decimal text of a double half up; DuckDB matches it when the
 # value is rounded as a decimal parsed from its text.
@@ -182,3 +203,19 @@ SELECT line || 'Line' AS topic,
 FROM chosen
 WHERE line IN ('D', 'F', 'M', 'Q', 'R', 'W') AND NOT regexp_matches(station, '[,\\r\\n]')
 GROUP BY line, "date", slot"""
+
+
+REPUBLISH_CORRECTED_SLOTS_SQL = "WITH current AS (" + PUBLISH_SLOT_MESSAGES_SQL + """),
+logged AS (
+  SELECT topic, key, value, true AS found FROM slot_messages WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT c.topic, c.key, c.value, CASE WHEN l.found IS NULL THEN 'missing' ELSE 'changed' END AS reason
+FROM current c LEFT JOIN logged l USING (topic, key)
+WHERE l.found IS NULL OR l.value IS NULL OR l.value <> c.value"""
+
+UNPUBLISHED_SLOT_ROWS_SQL = """
+SELECT table_id, row_no, line, station, "date", slot, entries, exits,
+       CASE WHEN station IS NULL OR entries IS NULL OR exits IS NULL THEN 'missing_value' ELSE 'bad_name' END AS reason
+FROM line_slots
+WHERE station IS NULL OR entries IS NULL OR exits IS NULL OR regexp_matches(station, '[,\\r\\n]')"""

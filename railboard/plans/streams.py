@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from railboard.operators import messages as M
 from railboard.plans.cleaning import SLOT_TOTALS_SQL
-from railboard.plans.messages import PRICE_SLOT_MESSAGES_SQL
+from railboard.plans.messages import LATEST_PRICE_BOARD_SQL, PRICE_SLOT_MESSAGES_SQL
 from railboard.plans.prices import PRICES_CTE
 from railboard.plans.routes import ordered_line_slots
 from railboard.plans.tables import LOG_TABLE, READINGS_TABLE, stream_path
 from railboard.session import materialize, work_dir
+from railboard.sinks.documents import DocumentStore
 from railboard.sinks.line_tables import read_line_slot_table, write_line_slot_table
 from railboard.sinks.message_log import append_messages
 from railboard.sources.messages import line_of_topic, read_log_stream
+from railboard.streaming.documents import BOARD, HISTORY, start_document_stream
 from railboard.streaming.prices import (
     BOUNDED_RUN_SECONDS,
     MICRO_BATCH_INTERVAL,
@@ -117,6 +119,15 @@ def price_board_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.board_listing(latest_price_board(spark, data_dir))
 
 
+def price_document_store(spark: SparkSession, data_dir: str, fmt: str = "json", **options: str) -> DataFrame:
+    """Price the log into documents, the board as ``stations`` and every price as ``history``, and read them back."""
+    base = work_dir(spark, "price_document_store")
+    store = DocumentStore(fmt, options, f"{base}/documents")
+    start_document_stream(_log_stream(spark, data_dir), store, f"{base}/checkpoint").awaitTermination()
+    both = [store.read(spark, name).drop("_id").select(F.lit(name).alias("collection"), "*") for name in (BOARD, HISTORY)]
+    return both[0].unionByName(both[1])
+
+
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the log in processing-time micro-batches of 20 seconds.
 
@@ -175,3 +186,8 @@ READINGS_TO_PRICE_HISTORY_SQL = "WITH " + PRICES_CTE + """
 SELECT line, CAST("date" AS TIMESTAMP) + slot * 4 * INTERVAL 1 HOUR AS slot_start, id, station, entries, exits,
        price1, price2
 FROM prices"""
+
+_DOCUMENT = 'topic, "partition", "offset", id AS "ID", station AS "Station_name", entries, exits, price1, price2'
+PRICE_DOCUMENT_STORE_SQL = f"""
+SELECT 'stations' AS collection, {_DOCUMENT} FROM ({LATEST_PRICE_BOARD_SQL})
+UNION ALL SELECT 'history', {_DOCUMENT} FROM ({PRICE_SLOT_MESSAGES_SQL})"""

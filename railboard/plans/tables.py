@@ -2,7 +2,8 @@
 
 A data folder holds ``turnstile_readings.parquet``, ``route_files.parquet``,
 ``slot_messages.parquet`` and, for jobs on station complexes,
-``station_aliases.parquet``; every job takes the folder as its argument.
+``station_aliases.parquet``, and ``line_slots.parquet`` for publishing stored
+line tables; every job takes the folder as its argument.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ READINGS_TABLE = "turnstile_readings"
 ROUTES_TABLE = "route_files"
 LOG_TABLE = "slot_messages"
 ALIASES_TABLE = "station_aliases"
+LINE_SLOTS_TABLE = "line_slots"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +44,7 @@ def station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, LOG_TABLE))
+
+
+def line_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, LINE_SLOTS_TABLE))

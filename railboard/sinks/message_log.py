@@ -26,17 +26,20 @@ def _existing_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
         return None
 
 
-def append_messages(messages: DataFrame, log_dir: str, partitions: int = 1, skip_published: bool = True) -> None:
+def append_messages(messages: DataFrame, log_dir: str, partitions: int = 1, skip_published: bool = True, after: DataFrame | None = None) -> None:
     """Append ``topic, key, value`` messages to the Parquet log in ``log_dir``.
 
     Messages are numbered per topic partition in key order, ranked within
     each day of keys plus the count of earlier days, so no task orders a whole
     topic; offsets continue after the log's last. With ``skip_published`` a
     message whose topic and key are already in the log is not appended again,
-    so re-running a publishing job after a failure adds nothing twice.
+    so re-running a publishing job after a failure adds nothing twice. ``after``
+    is an earlier part of the log, kept elsewhere, whose offsets go on here.
     """
     spark = messages.sparkSession
     existing = _existing_log(spark, log_dir)
+    if after is not None:
+        existing = after.select(*LOG_COLUMNS) if existing is None else existing.unionByName(after.select(*LOG_COLUMNS))
     if existing is not None and skip_published:
         published = existing.where(F.col("key").isNotNull()).select("topic", "key").distinct()
         messages = messages.join(published, ["topic", "key"], "left_anti")

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("turnstile_readings", "route_files", "slot_messages", "station_aliases")
+TABLES = ("turnstile_readings", "route_files", "slot_messages", "station_aliases", "line_slots")
 
 
 def data_root() -> str:

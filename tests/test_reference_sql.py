@@ -22,7 +22,7 @@ JOBS = [
     (prices, [
         "slot_prices_batch", "batch_latest_prices", "station_price_summary", "price_change_between_slots",
         "slot_message_groups", "publish_slot_messages", "top_priced_stations", "line_daily_prices",
-        "publish_chosen_lines",
+        "publish_chosen_lines", "republish_corrected_slots", "unpublished_slot_rows",
     ]),
     (messages, [
         "decoded_records", "record_rejects", "neighbourhood_sums", "price_slot_messages", "scaled_prices",
@@ -30,7 +30,7 @@ JOBS = [
         "message_publish_lag", "offset_gaps", "redelivered_messages",
     ]),
     (devices, ["device_slot_deltas", "complex_daily_ridership", "station_traffic_forecast"]),
-    (streams, ["readings_to_price_history"]),
+    (streams, ["readings_to_price_history", "price_document_store"]),
 ]
 
 CASES = [(mod, name) for mod, names in JOBS for name in names]
