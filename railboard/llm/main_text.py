@@ -9,6 +9,7 @@ that score well enough make up the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -27,11 +28,13 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 # start tags that end an open element of the given kinds, up to the nearest of the walls
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
           "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
-# words in a class or id that mark menus, notices, adverts and reader comments
-ASIDE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead
-    |menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo\w*|related|replies|share|sharing|sidebar
-    |signup|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?=$|[\s_-])""", re.X | re.I)
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'){0,1000}+)>|<[/!?][^>]*>""", re.S)
+# words in a class or id that mark notices, adverts and reader comments in any company
+ASIDE = re.compile(r"advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|gdpr|login|newsletter|outbrain|pagination|signup|sponsor\w*|subscribe|taboola", re.I)
+# words that mark menus and the like unless a word of another kind stands beside them, as in "social-care"
+MAYBE_ASIDE = re.compile(r"ads?|banner|footer|masthead|menu|modal|nav|navbar|navigation|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|toolbar|widget", re.I)
+LAYOUT = re.compile(r"""\d*|area|article|articles|bar|block|body|bottom|box|buttons?|col|container|content|first|global|has|header|icons?|inner|is|items?|js|last|left|links?|list|main
+    |module|outer|page|panel|post|posts|primary|right|row|secondary|section|site|slot|stories|sub|text|top|unit|wrap|wrapper""", re.X | re.I)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PREFERRED = {"article": 25, "main": 25}
 SIBLING_SHARE = 0.2
@@ -43,21 +46,28 @@ SENTENCE_END = re.compile(r"""[.!?:\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964]["
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "points", "length", "linked", "order", "doubtful", "named", "prose")
+    """A block element; inline elements are part of the block around them."""
 
-    def __init__(self, tag, parent, dropped, order):
-        self.tag, self.parent, self.dropped, self.order = tag, parent, dropped, order
-        self.points, self.length, self.linked = float(PREFERRED.get(tag, 0)), 0, 0
-        self.doubtful, self.named, self.prose = False, False, 0
+    __slots__ = ("tag", "parent", "dropped", "points", "length", "linked", "order", "doubtful", "named", "prose", "in_article")
 
+    def __init__(self, tag, parent, dropped, order, named=0):
+        self.tag, self.parent, self.dropped, self.order, self.named = tag, parent, dropped, order, named
+        self.points, self.length, self.linked, self.prose = float(PREFERRED.get(tag, 0)), 0, 0, 0
+        self.in_article = parent is not None and (parent.in_article or parent.tag in PREFERRED)
+        self.doubtful = not self.in_article if tag == "header" else tag in DOUBTFUL or named == 2 and tag not in ("html", "body", *PREFERRED)
 
-def _is_aside(node: Node) -> bool:
-    if node.tag == "header":
-        above = node.parent
-        while above and above.tag not in PREFERRED:
-            above = above.parent
-        return above is None
-    return node.tag in DOUBTFUL or node.named and node.tag not in ("html", "body", *PREFERRED)
+
+def aside_name(attributes: str) -> int:
+    """Whether classes, ids and roles name an aside: 2 if clearly, 1 if its text and links have to decide, 0 if not."""
+    found = 0
+    for a, b, c in NAMES.findall(attributes):
+        for name in (a or b or c).split():
+            words = re.split("[-_]+", name)
+            if any(map(ASIDE.fullmatch, words)):
+                return 2
+            if any(map(MAYBE_ASIDE.fullmatch, words)):
+                found = max(found, 2 if all(MAYBE_ASIDE.fullmatch(w) or LAYOUT.fullmatch(w) for w in words) else 1)
+    return found
 
 
 def _drop_asides(nodes: list[Node]) -> None:
@@ -66,47 +76,80 @@ def _drop_asides(nodes: list[Node]) -> None:
     That part is the article or main element inside the fewest doubtful
     elements, so articles within a comment section don't count beside the
     page's own. Without one, it is whatever holds most of the paragraph text.
+    An element that may be named like an aside is one if half its text is links.
     """
-    depth, prose, length = [0] * len(nodes), [n.prose for n in nodes], [n.length for n in nodes]
-    for node in nodes[1:]:
-        depth[node.order] = depth[_up(node).order] + node.doubtful
+    depth, prose, length, linked = [0] * len(nodes), [n.prose for n in nodes], [n.length for n in nodes], [n.linked for n in nodes]
     for node in reversed(nodes[1:]):
-        prose[_up(node).order] += prose[node.order]
-        length[_up(node).order] += length[node.order]
+        for total in (prose, length, linked):
+            total[node.parent.order] += total[node.order]
+        node.doubtful = node.doubtful or node.named == 1 and 2 * linked[node.order] >= length[node.order]
+    for node in nodes[1:]:
+        depth[node.order] = depth[node.parent.order] + node.doubtful
     own = [n for n in nodes if n.tag in PREFERRED and not n.named and not n.dropped and length[n.order]]
     least = min((depth[n.order] for n in own), default=0)
     wraps = [not own and prose[n.order] > WRAPPER_SHARE * prose[0] for n in nodes]
     for node in own:
         if depth[node.order] == least:
             while node and not wraps[node.order]:
-                wraps[node.order], node = True, _up(node)
+                wraps[node.order], node = True, node.parent
     for node in nodes[1:]:
-        node.dropped = node.dropped or _up(node).dropped or node.doubtful and not wraps[node.order]
+        node.dropped = node.dropped or node.parent.dropped or node.doubtful and not wraps[node.order]
+
+
+class Inline:
+    """The open inline elements, each with the depth of the block that it is in."""
+
+    def __init__(self):
+        self.open_, self.count, self.links, self.asides = [], Counter(), 0, 0
+
+    def start(self, tag: str, depth: int, aside: bool) -> None:
+        self.open_.append((tag, depth, aside))
+        self.count[tag, depth] += 1
+        self.links += tag == "a"
+        self.asides += aside
+
+    def _pop(self) -> str:
+        tag, depth, aside = self.open_.pop()
+        self.count[tag, depth] -= 1
+        self.links -= tag == "a"
+        self.asides -= aside
+        return tag
+
+    def end(self, tag: str, depth: int) -> None:
+        """Close the last element of this kind in the present block, and those opened after it."""
+        if self.count[tag, depth]:
+            while self._pop() != tag:
+                pass
+
+    def leave(self, depth: int) -> None:
+        """Close the elements in blocks of at least this depth."""
+        while self.open_ and self.open_[-1][1] >= depth:
+            self._pop()
 
 
 def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
     """Blocks of text with the element that holds each, and all block elements, in page order."""
     root = Node("", None, False, 0)
-    nodes, blocks, open_, parts, links = [root], [], [root], [], 0
-    at, linked = 0, 0
+    nodes, blocks, open_, inline, kinds_open = [root], [], [root], Inline(), Counter()
+    at, parts, linked, plain = 0, [], 0, False
 
     def finish():
-        nonlocal parts, linked
-        text = " ".join("".join(parts).split())
-        holder = next(n for n in reversed(open_) if n.tag not in INLINE)
-        if text and not holder.dropped:
+        """End a block of text; one that only has inline elements named like asides is dropped."""
+        nonlocal parts, linked, plain
+        text, holder = " ".join("".join(parts).split()), open_[-1]
+        if text and plain and not holder.dropped:
             blocks.append((holder, text))
             holder.length += len(text)
             holder.linked += min(linked, len(text))
             if holder.tag == "p" or len(text) >= PARAGRAPH:
                 holder.prose += len(text) - min(linked, len(text))
-        parts, linked = [], 0
+        parts, linked, plain = [], 0, False
 
     def close(k):
-        nonlocal links
-        if any(n.tag not in INLINE for n in open_[k:]):
-            finish()
-        links -= sum(n.tag == "a" for n in open_[k:])
+        finish()
+        inline.leave(k)
+        for node in open_[k:]:
+            kinds_open[node.tag] -= 1
         del open_[k:]
 
     while True:
@@ -114,16 +157,18 @@ def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
         if not open_[-1].dropped:
             text = unescape(html[at : found.start() if found else len(html)])
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if inline.links else 0
+            plain = plain or not inline.asides and bool(text) and not text.isspace()
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
         if found[1]:
-            k = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag), 0)
-            if k and (tag not in INLINE or all(n.tag in INLINE for n in open_[k:])):
-                close(k)
+            if tag in INLINE:
+                inline.end(tag, len(open_) - 1)
+            elif kinds_open[tag]:
+                close(next(k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag))
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -131,26 +176,24 @@ def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
             continue
         if tag == "br" or tag not in INLINE:
             parts.append(" ")
-        if tag not in INLINE:
-            kinds, walls = CLOSES.get(tag, ("", ""))
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k].tag in kinds.split() or open_[k].tag == "p":
-                    close(k)
-                    break
-                if open_[k].tag in walls.split() or open_[k].tag not in INLINE and not kinds:
-                    break
-            finish()
+        if tag in INLINE:
+            if tag not in EMPTY:
+                inline.start(tag, len(open_) - 1, aside_name(found[3]) == 2)
+            continue
+        kinds, walls = CLOSES.get(tag, ("", ""))
+        for k in range(len(open_) - 1, 0, -1):
+            if open_[k].tag in kinds.split() or open_[k].tag == "p":
+                close(k)
+                break
+            if open_[k].tag in walls.split() or not kinds:
+                break
+        finish()
         if tag in EMPTY:
             continue
-        node = Node(tag, open_[-1], open_[-1].dropped or tag in DROPPED, len(nodes))
-        node.named = any(ASIDE.search(a or b or c) for a, b, c in NAMES.findall(found[3]))
-        node.doubtful = _is_aside(node)
-        if tag in INLINE:
-            node.dropped = node.dropped or node.doubtful
-        links += tag == "a"
+        node = Node(tag, open_[-1], open_[-1].dropped or tag in DROPPED, len(nodes), aside_name(found[3]))
+        kinds_open[tag] += 1
         open_.append(node)
-        if tag not in INLINE:
-            nodes.append(node)
+        nodes.append(node)
     finish()
     _drop_asides(nodes)
     for node in nodes:
@@ -159,13 +202,6 @@ def blocks_of(html: str) -> tuple[list[tuple[Node, str]], list[Node]]:
     return [(holder, text) for holder, text in blocks if not holder.dropped], nodes
 
 
-def _up(node: Node) -> Node | None:
-    node = node.parent
-    while node and node.tag in INLINE:
-        node = node.parent
-    return node
-
-
 def _good_siblings(best: Node, nodes: list[Node], texts: dict[int, str]) -> set[int]:
     """Siblings of the best container that belong to the main text.
 
@@ -175,7 +211,7 @@ def _good_siblings(best: Node, nodes: list[Node], texts: dict[int, str]) -> set[
     """
     kept, follows = set(), False
     for node in reversed(nodes):
-        if not node.tag or _up(node) is not _up(best) or node.tag in ("html", "body") or node.dropped:
+        if not node.tag or node.parent is not best.parent or node.tag in ("html", "body") or node.dropped:
             continue
         if node is best:
             follows = True
@@ -199,12 +235,12 @@ def main_text(html: str | None) -> str:
     for holder, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         points *= 1 - holder.linked / max(1, holder.length)
-        above, depth = (_up(holder) or holder) if holder.tag not in ("div", "section", *PREFERRED) else holder, 1
+        above, depth = (holder.parent or holder) if holder.tag not in ("div", "section", *PREFERRED) else holder, 1
         while above and depth < 6:
             above.points += points / depth
-            above, depth = _up(above), depth + 1 if depth > 1 else 2
+            above, depth = above.parent, depth + 1 if depth > 1 else 2
     for node in reversed(nodes[1:]):
-        if above := _up(node):
+        if above := node.parent:
             above.length += node.length
             above.linked += node.linked
     for node in nodes:
@@ -213,7 +249,7 @@ def main_text(html: str | None) -> str:
     if not best or not best.points:
         return ""
     above = best
-    while above := _up(above):  # a page's own article element holds its title and lead too
+    while above := above.parent:  # a page's own article element holds its title and lead too
         if above.tag in PREFERRED:
             best = above
     kept = {best.order}
@@ -221,7 +257,7 @@ def main_text(html: str | None) -> str:
         kept |= _good_siblings(best, nodes, {holder.order: text for holder, text in blocks})
     inside = [False] * len(nodes)
     for node in nodes:
-        above = _up(node)
+        above = node.parent
         inside[node.order] = node.order in kept or bool(above and inside[above.order])
     return "\n\n".join(text for holder, text in blocks if inside[holder.order])
 

@@ -1,5 +1,7 @@
 """The main text of pages written by hand."""
 
+from time import process_time
+
 from railboard.llm.main_text import main_text, page_texts
 
 LONG = "The river rose in the night, slowly at first, and by morning the lower road was under water."
@@ -45,3 +47,24 @@ def test_every_row_gets_a_text(spark):
     found = page_texts(pages).collect()
     assert sorted(r.n_chars for r in found) == [0, len(main_text(PAGE)), len(main_text(PAGE))]
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def test_names_inside_the_article_drop_none_of_its_text():
+    page = f"""<article><h1>Care</h1><p>See <a class="related" href=/x>this page</a> now.</p><section class="social-care"><p>{LONG}</p></section>
+        <div class="related-stories"><a href=/a>{LONG}</a></div><div class="share-this-now"><a href=/a>Post it</a></div><p><a class="newsletter">Join us</a></p></article>"""
+    assert main_text(page) == f"Care\n\nSee this page now.\n\n{LONG}"
+
+
+def test_tags_with_many_attributes_are_no_text():
+    attributes = " ".join(f'data-{k}="{k}"' for k in range(3000))
+    assert main_text(f"<p {attributes}>{LONG}</p>") == LONG
+
+
+def test_time_grows_with_the_page_not_its_square():
+    def seconds(n):
+        start = process_time()
+        assert main_text("<b><i>" * n + f"<p>{LONG}</p></u>" * n).count(LONG) == n
+        return process_time() - start
+
+    seconds(500)
+    assert seconds(16_000) < 40 * seconds(2_000)
