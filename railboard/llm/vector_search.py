@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from railboard.llm.tables import stored
+from railboard.llm.text_units import ragged
 
 SLOT_ROWS = 20_000
 CHUNK_QUERIES = 20_000
 SAMPLE_ROWS = 20_000
 SCORE_BLOCK = 256
+SAMPLE_QUERIES = 250
+SAMPLE_RECALL = 0.97
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -80,7 +83,29 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wan
     return out
 
 
-def _score(k: int, n_cells: int):
+def centroids_for(rows: int) -> int:
+    """Centroids of each half, so that the number of cells grows with the square root of the table."""
+    return max(32, round(2 * rows**0.25))
+
+
+def share_to_visit(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int) -> float:
+    """The share of entries that queries must look at, in order of their cells, to meet ``SAMPLE_RECALL`` within a sample.
+
+    A whole table holds nearer neighbours than a sample of it, so there the recall is higher.
+    """
+    half = books[0].shape[1]
+    apart = [distances(x[:, :half], books[0]), distances(x[:, half:], books[1])]
+    cells, needed = [d.argmin(1) for d in apart], []
+    for q in range(min(len(x), SAMPLE_QUERIES)):
+        near = x @ x[q]
+        near[q] = -9
+        rest = np.delete(apart[0][q][cells[0]] + apart[1][q][cells[1]], q)
+        true = np.argsort(-near, kind="stable")[: min(k, len(x) - 1)]
+        needed.append(np.searchsorted(np.sort(rest), rest[true - (true > q)], "right") / max(1, len(rest)))
+    return float(np.quantile(np.concatenate(needed), SAMPLE_RECALL)) if len(x) > 1 else 1.0
+
+
+def _score(k: int):
     """The ``k`` best entries of a slot for each query of a chunk, among the cells that the query visits."""
     def run(entries: pa.Table, queries: pa.Table) -> pa.Table:
         none = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
@@ -92,12 +117,16 @@ def _score(k: int, n_cells: int):
         x = matrix(pa.concat_arrays(entries.column("embedding").chunks))
         x_size = np.sqrt((x * x).sum(1))
         names, out = queries.column("query_id").to_numpy(), []
-        visits = np.frombuffer(b"".join(queries.column("cells").to_pylist()), np.uint8).reshape(len(names), -1)
+        own, cell = np.unique(cell, return_inverse=True)
+        visits = [np.searchsorted(own, np.frombuffer(c.as_py(), np.int32)) for c in queries.column("cells")]
         y = matrix(pa.concat_arrays(queries.column("embedding").chunks))
         y_size = np.sqrt((y * y).sum(1))
         for a in range(0, len(y), SCORE_BLOCK):
             block = slice(a, a + SCORE_BLOCK)
-            seen = np.unpackbits(visits[block], axis=1, count=n_cells, bitorder="little").astype(bool)[:, cell]
+            marks = np.zeros((len(visits[block]), len(own) + 1), bool)
+            for row, at in zip(marks, visits[block]):
+                row[at] = True
+            seen = marks[:, cell]
             near = np.where(seen & (names[block, None] != ids), (y[block] / y_size[block, None]) @ (x / x_size[:, None]).T, -9.0)
             least = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
             q, e = np.nonzero((near >= least - 1e-9) & (near > -8))
@@ -110,15 +139,16 @@ def _score(k: int, n_cells: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, visit: float = 0.6, at_least: int = 5000,
-                       centroids: int = 32) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, visit: float | None = None, at_least: int = 5000,
+                       centroids: int | None = None) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (cosine) of the ``k`` nearest entries found for each query.
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``. An entry
     with the query's own id is no candidate. Ties go to the smaller ``vec_id``.
     Each query looks at cells with ``visit`` of all entries and ``at_least``
-    that many; vectors without structure need about 0.6 for nine in ten of the
-    true neighbours, clustered ones far less. Null, zero and non-finite
+    that many. By default the share is measured on a sample (see
+    ``share_to_visit``) and the number of ``centroids`` grows with the table, so
+    that cells get finer and clustered vectors need an ever smaller share. Null, zero and non-finite
     vectors take no part, nor do those whose length isn't the usual one.
     Repeated rows count once. Of equal vectors only the ``k + 1`` smallest ids
     can be in any answer, so no more are kept. The codebooks come from at most
@@ -135,7 +165,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, visit
     lengths = sample.value_lengths().to_numpy()
     length = int(np.bincount(lengths).argmax())
     x, half = unit_rows(matrix(sample.filter(pa.array(lengths == length)))), length // 2
-    books = codebook(x[:, :half], centroids), codebook(x[:, half:], centroids)
+    size = centroids or centroids_for(rows.count())
+    books = codebook(x[:, :half], size), codebook(x[:, half:], size)
+    visit = visit or share_to_visit(x, books, k)
     width, n_cells = len(books[1]), len(books[0]) * len(books[1])
 
     def halves(column):
@@ -172,14 +204,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, visit
             first, second = halves(batch.column("embedding"))
             rows, slots, cells = [], [], []
             for i in range(len(first)):
-                near = np.array(nearest_cells(first[i], second[i], count_list, wanted))
-                marks = np.zeros(n_cells, np.uint8)
-                marks[near] = 1
-                to = np.unique(np.concatenate([first_slot[near] + p for p in range(parts[near].max())]) if parts[near].max() == 1 else
-                               np.concatenate([np.arange(first_slot[c], first_slot[c] + parts[c]) for c in near]))
+                near = np.array(nearest_cells(first[i], second[i], count_list, wanted), np.int32)
+                # a large cell lies in several slots, and a slot holds several small cells
+                each = np.repeat(near, parts[near])
+                to = np.repeat(first_slot[near], parts[near]) + ragged(np.zeros(len(near), np.int64), parts[near])
+                order = np.argsort(to, kind="stable")
+                to, begin = np.unique(to[order], return_index=True)
                 rows += [i] * len(to)
                 slots.append(to)
-                cells += [np.packbits(marks, bitorder="little").tobytes()] * len(to)
+                cells += [c.tobytes() for c in np.split(each[order], begin[1:])]
             if rows:
                 at = pa.array(rows)
                 yield pa.record_batch([batch.column("vec_id").take(at), batch.column("embedding").take(at), pa.array(np.concatenate(slots)), pa.array(cells, pa.binary())],
@@ -194,6 +227,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, visit
         "vec_id", "embedding", "cell", (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).alias("slot"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"))
     best = in_slots.groupBy("slot", "chunk").cogroup(to_slots.groupBy("slot", "chunk")).applyInArrow(
-        _score(k, n_cells), "query_id long, vec_id long, score double")
+        _score(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
