@@ -26,10 +26,12 @@ from railboard.functions.readings import (
     rejection_reason,
     slot_of_hour,
 )
+from railboard.operators.joins import broadcast_if_bounded
 from railboard.operators.ordering import positions_in_group
 from railboard.sources.readings import READING_COLUMNS
 
 SLOT_KEY = ["line", "station", "date", "slot"]
+MAX_BROADCAST_LINES = 100_000
 
 
 def with_rejection_reason(readings: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def positional_deltas(totals: DataFrame, modulus: int | None = FOLD_MODULUS) ->
     """
     seq = positions_in_group(totals, ["line"], ["date", "slot"], ["station"], name="seq")
     n = totals.groupBy("line").agg(F.count_distinct("station").alias("_n"))
-    here = seq.join(n, "line").withColumn("_target", F.col("seq") - F.col("_n"))
+    here = seq.join(broadcast_if_bounded(n, MAX_BROADCAST_LINES), "line").withColumn("_target", F.col("seq") - F.col("_n"))
     earlier = seq.select(
         "line",
         F.col("seq").alias("_target"),
@@ -181,7 +183,7 @@ def line_slot_gaps(totals: DataFrame) -> DataFrame:
     present = totals.select("line", "station", "date", "slot").join(numbered, ["line", "date", "slot"])
     w = Window.partitionBy("line", "station").orderBy("k")
     runs = (
-        present.join(slot_count, "line")
+        present.join(broadcast_if_bounded(slot_count, MAX_BROADCAST_LINES), "line")
         .withColumn("_next", F.coalesce(F.lead("k").over(w), F.col("_slots") + 1))
         .withColumn("_first", F.row_number().over(w) == 1)
     )
