@@ -68,10 +68,13 @@ def readings_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     log_dir = f"{base}/log"
     groups = materialize(M.slot_message_groups(ordered))
     M.unpublishable_rows(groups).write.parquet(f"{base}/unpublished")
-    append_messages(M.encode_slot_messages(groups), log_dir)
     stores = price_stores(base)
-    log = read_log_stream(spark, log_dir, max_bytes_per_trigger=REPLAY_BATCH_BYTES)
-    start_price_stream(log, stores, f"{base}/checkpoint").awaitTermination()
+    # the later half of the slots is published while the stream is stopped, and priced once it resumes
+    later = F.col("date") > F.lit(groups.agg(F.expr("percentile_approx(date, 0.5)")).first()[0])
+    for part in (~later, later):
+        append_messages(M.encode_slot_messages(groups.where(part)), log_dir)
+        log = read_log_stream(spark, log_dir, max_bytes_per_trigger=REPLAY_BATCH_BYTES)
+        start_price_stream(log, stores, f"{base}/checkpoint").awaitTermination()
     return read_history(spark, stores.history_dir).select(
         line_of_topic(F.col("topic")).alias("line"), "slot_start", "id", "station", "entries", "exits",
         "price1", "price2",
@@ -90,11 +93,10 @@ def replay_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _priced_stores(spark: SparkSession, data_dir: str, job: str, **options) -> PriceStores:
-    """Price the log into new stores, then resume once from the checkpoint for what arrived meanwhile."""
+    """Price the log into new stores."""
     base = work_dir(spark, job)
     stores = price_stores(base)
-    for _ in range(2):
-        start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint", **options).awaitTermination()
+    start_price_stream(_log_stream(spark, data_dir), stores, f"{base}/checkpoint", **options).awaitTermination()
     return stores
 
 
