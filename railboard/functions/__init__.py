@@ -4,57 +4,3 @@ Everything here returns a ``Column`` built from built-in Spark functions, so
 it stays inside whole-stage code generation and works on streaming
 DataFrames, where analytic windows are not allowed.
 """
-
-from railboard.functions.readings import (
-    DATE_PATTERN,
-    FOLD_MODULUS,
-    SLOT_HOURS,
-    fold_delta,
-    line_codes,
-    parse_date,
-    parse_hour,
-    rejection_reason,
-    seconds_of_day,
-    slot_of_hour,
-    slot_start,
-)
-from railboard.functions.messages import (
-    KEY_PATTERN,
-    decode_records,
-    encode_measure,
-    parse_slot_key,
-    record_text,
-    rejected_records,
-    valid_records,
-)
-from railboard.functions.prices import (
-    NEIGHBOUR_RADIUS,
-    billboard_price,
-    in_coach_price,
-    neighbourhood_sums,
-)
-
-__all__ = [
-    "DATE_PATTERN",
-    "FOLD_MODULUS",
-    "KEY_PATTERN",
-    "NEIGHBOUR_RADIUS",
-    "SLOT_HOURS",
-    "billboard_price",
-    "decode_records",
-    "encode_measure",
-    "fold_delta",
-    "in_coach_price",
-    "line_codes",
-    "neighbourhood_sums",
-    "parse_date",
-    "parse_hour",
-    "parse_slot_key",
-    "record_text",
-    "rejected_records",
-    "rejection_reason",
-    "seconds_of_day",
-    "slot_of_hour",
-    "slot_start",
-    "valid_records",
-]
