@@ -8,11 +8,15 @@
 3. All classes that share such a shingle join the cluster of the smallest id
    among them, so every linked pair is together in some cluster. Signature
    trees find the links within a cluster.
-4. A bitmap of each set, a thirteenth of its text's size, tells within a
+4. A cluster of more than a block is divided: its texts are looked at again,
+   with the shingles that are common in it last. What brought unrelated texts
+   together, such as a shared footer, then no longer counts. Parts are divided
+   further while each is at most half of what it came from.
+5. A bitmap of each set, a thirteenth of its text's size, tells within a
    cluster which classes may have a partner at all. Only their texts move on,
    in the groups that the bitmaps allow.
-5. Small clusters are packed together into tasks of about equal size. A large
-   cluster is split into blocks, each with the cluster's smallest id; classes
+6. Small clusters are packed together into tasks of about equal size. A large
+   cluster that couldn't be divided is mostly near copies. It is split into blocks, each with the cluster's smallest id; classes
    that aren't connected to it within their own block are compared with the
    other blocks as well.
 """
@@ -24,19 +28,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from railboard.llm.components import connected_components
 from railboard.llm.signature_tree import Links, Sets, link_similar
 from railboard.llm.tables import stored
 from railboard.llm.words import mix, text_slices, window_hashes, words_of
 from railboard.operators.joins import broadcast_if_bounded
+from railboard.session import materialize
 
 BLOCK_SETS = 2000
 BLOCK_SHINGLES = 2_000_000
 ORDER_SAMPLE = 20_000
 COMMON_WORDS = 200_000
 BROADCAST_ROWS = 1_000_000
+CLUSTER_SAMPLE = 250
+CLUSTER_SAMPLE_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -159,6 +166,11 @@ def _describe(size: int, percent: int, common: CommonWords):
     return run
 
 
+def _texts(table: pa.Table) -> pa.Array:
+    texts = table.column("text").combine_chunks()
+    return texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+
+
 def _link_block(size: int, percent: int):
     """Links within one block of a cluster, or between two blocks of it (``side`` 0 and 1)."""
     def run(table: pa.Table) -> pa.Table:
@@ -166,9 +178,7 @@ def _link_block(size: int, percent: int):
         ids = table.column("doc_id").to_numpy()
         _, once = np.unique(ids, return_index=True)
         table, ids = table.take(pa.array(once)), ids[once]
-        texts = table.column("text").combine_chunks()
-        texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        sets, links = Sets(list(shingle_sets(texts, size))), Links(len(ids))
+        sets, links = Sets(list(shingle_sets(_texts(table), size))), Links(len(ids))
         side = table.column("side").to_numpy()
         known = np.flatnonzero(table.column("known").to_numpy(zero_copy_only=False))
         if len(known):
@@ -183,10 +193,74 @@ def _link_block(size: int, percent: int):
     return run
 
 
+def _block_count() -> Column:
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+
+
+def _common_shingles(size: int):
+    """The shingles that at least two of a cluster's sampled texts have, in order, and how many have each."""
+    def run(table: pa.Table) -> pa.Table:
+        shingles, n = np.unique(np.concatenate([np.unique(s >> np.uint64(8)) for s in shingle_sets(_texts(table), size)]), return_counts=True)
+        return pa.table({"leader": table.column("leader")[:1], "shingles": pa.array([_as_long(shingles[n > 1])], pa.list_(pa.int64())),
+                         "texts": pa.array([n[n > 1]], pa.list_(pa.int64()))})
+    return run
+
+
+def _rare_shingles(size: int, percent: int):
+    """Of each text in a block, the shingles that a similar set must share one of, those common in the cluster last."""
+    def run(table: pa.Table, common: pa.Table) -> pa.Table:
+        known, texts = (np.concatenate([np.zeros(0, np.int64), *common.column(c).to_pylist()]).astype(np.uint64) for c in ("shingles", "texts"))
+        first = []
+        for s in shingle_sets(_texts(table), size) if len(table) else ():
+            s = np.unique(s >> np.uint64(8))
+            if len(known):
+                at = np.minimum(np.searchsorted(known, s), len(known) - 1)
+                s = np.sort(s | np.where(known[at] == s, np.minimum(texts[at], np.uint64(255)), np.uint64(0)) << np.uint64(56))
+            first.append(s[: len(s) + (-percent * len(s)) // 100 + 1] if len(s) else s)
+        row = np.repeat(np.arange(len(first)), [len(s) for s in first])
+        return table.select(["leader", "doc_id", "n_shingles"]).take(pa.array(row, pa.int64())).append_column(
+            "shingle", pa.array(_as_long(np.concatenate(first) if first else []), pa.int64()))
+    return run
+
+
+def _divided(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``members(leader, doc_id, n_shingles)`` with clusters of several blocks divided by shingles that are rare in them.
+
+    Each cluster puts its shingles in an order of its own, by how many of about
+    250 of its texts have them. Any order finds all links, so the sample only
+    decides how small the parts get. A part of more than half its cluster
+    stays as it is.
+    """
+    done, members = [], members.withColumn("most", F.lit(None).cast("long"))
+    while True:
+        sizes = members.groupBy("leader").agg(_block_count(), F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.max("most").alias("most"))
+        large = materialize(sizes.filter("blocks > 1 and (most is null or n <= most)").drop("most"))
+        if large.isEmpty():
+            break
+        done.append(members.join(large, "leader", "left_anti").drop("most"))
+        rows = members.drop("most").join(large, "leader")
+        docs = stored(docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"), "cluster-texts")
+        share = F.least(CLUSTER_SAMPLE / F.col("n"), CLUSTER_SAMPLE_SHINGLES / F.col("total"))
+        some = rows.filter(F.pmod(F.xxhash64("leader", "doc_id"), F.lit(1 << 50)) < share * (1 << 50))
+        common = docs.join(some, "doc_id").select("leader", "text").groupBy("leader").applyInArrow(
+            _common_shingles(size), "leader long, shingles array<long>, texts array<long>")
+        common = common.join(large, "leader").select("leader", "shingles", "texts", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        texts = docs.join(rows, "doc_id").select("leader", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "n_shingles", "text")
+        rare = stored(texts.groupBy("leader", "block").cogroup(common.groupBy("leader", "block")).applyInArrow(
+            _rare_shingles(size, percent), "leader long, doc_id long, n_shingles long, shingle long"), "rare-shingles")
+        first = rare.groupBy("leader", "shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+        parts = rare.join(first, ["leader", "shingle"]).join(large.select("leader", F.floor(F.col("n") / 2).alias("most")), "leader")
+        members = stored(parts.groupBy(F.col("first").alias("leader"), "doc_id").agg(
+            F.max("n_shingles").alias("n_shingles"), F.max("most").alias("most")), "cluster-parts")
+    members = members.drop("most")
+    for part in done:
+        members = members.unionByName(part)
+    return stored(members.distinct(), "divided-clusters") if done else members
+
+
 def _placed(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Where each row of ``members(leader, doc_id, n_shingles)`` is compared: packs of small clusters, blocks of large ones, and the blocks of each."""
-    blocks = members.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    blocks = members.groupBy("leader").agg(_block_count())
     n, shingles = members.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     packs = 1 + max(2 * n // BLOCK_SETS, 2 * shingles // BLOCK_SHINGLES)
     small = members.select("leader", "doc_id").join(blocks.filter("blocks = 1"), "leader").select(
@@ -216,6 +290,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     leaders = tokens.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
     members = tokens.join(leaders.drop("last"), "shingle").select("leader", "doc_id").distinct()
     members = stored(members.join(filled.select("doc_id", "n_shingles").distinct(), "doc_id"), "shingle-clusters")
+    members = _divided(members, docs, size, percent)
     small, large, _ = _placed(members)
     marked = small.join(filled.select("doc_id", "n_shingles", "bits"), "doc_id").groupBy("block").applyInArrow(
         _possible_groups(percent), "leader long, doc_id long, n_shingles long").distinct()

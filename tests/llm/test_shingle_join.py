@@ -48,6 +48,19 @@ def test_groups_match_all_pairs(spark, monkeypatch, block_sets):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 4, 85)
 
 
+def test_a_shared_footer_sends_each_text_few_times(spark, monkeypatch):
+    rng = random.Random(5)
+    footer = " ".join(f"notice{k}" for k in range(14))
+    rows = [(i, " ".join(f"u{rng.randrange(10**6)}" for _ in range(40)) + " " + footer) for i in range(600)]
+    rows += [(i + 1000, text.replace("notice3", "note")) for i, text in rows[:30]]
+    sent, join = [], shingle_join._linked
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 50)
+    monkeypatch.setattr(shingle_join, "_linked", lambda placed, *rest: sent.append(placed.count()) or join(placed, *rest))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 4, 85)
+    assert sum(sent) <= len(rows)
+
+
 def test_repeated_rows_other_columns_and_empty_tables(spark):
     rows = [(2, "a b c d e f", 9), (2, "a b c d e f", 9), (5, "a b c d e f", 9), (None, "a b c d e f", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
