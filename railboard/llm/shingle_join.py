@@ -239,13 +239,14 @@ def _divided(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             break
         done.append(members.join(large, "leader", "left_anti").drop("most"))
         rows = members.drop("most").join(large, "leader")
-        docs = stored(docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"), "cluster-texts")
+        # with few members, only their own texts are moved
+        docs = stored(docs.join(broadcast_if_bounded(rows.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_semi"), "cluster-texts")
         share = F.least(CLUSTER_SAMPLE / F.col("n"), CLUSTER_SAMPLE_SHINGLES / F.col("total"))
         some = rows.filter(F.pmod(F.xxhash64("leader", "doc_id"), F.lit(1 << 50)) < share * (1 << 50))
-        common = docs.join(some, "doc_id").select("leader", "text").groupBy("leader").applyInArrow(
+        common = docs.join(broadcast_if_bounded(some, BROADCAST_ROWS), "doc_id").select("leader", "text").groupBy("leader").applyInArrow(
             _common_shingles(size), "leader long, shingles array<long>, texts array<long>")
         common = common.join(large, "leader").select("leader", "shingles", "texts", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        texts = docs.join(rows, "doc_id").select("leader", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "n_shingles", "text")
+        texts = docs.join(broadcast_if_bounded(rows, BROADCAST_ROWS), "doc_id").select("leader", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "n_shingles", "text")
         rare = stored(texts.groupBy("leader", "block").cogroup(common.groupBy("leader", "block")).applyInArrow(
             _rare_shingles(size, percent), "leader long, doc_id long, n_shingles long, shingle long"), "rare-shingles")
         first = rare.groupBy("leader", "shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
