@@ -2,10 +2,12 @@
 
 1. Each text becomes its set of distinct shingles. Documents with equal sets
    are one class from here on.
-2. With a similarity of at least t, two sets share a shingle among the first
-   ``n - ceil(t * n) + 1`` of each, in any order common to all sets. Shingles of
+2. Put the sets in any order common to all. With a similarity of t, at least
+   three quarters, two different sets then share two neighbouring shingles that
+   begin among the first ``2 * (1 - t) * n + 1`` of each. One shingle is soon
+   shared by chance in a large table, two neighbours hardly ever. Shingles of
    frequent words come last in that order, so few unrelated classes meet.
-3. All classes that share such a shingle join the cluster of the smallest id
+3. All classes that share such a pair join the cluster of the smallest id
    among them, so every linked pair is together in some cluster. Signature
    trees find the links within a cluster.
 4. A cluster of more than a block is divided: its texts are looked at again,
@@ -28,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from railboard.llm.components import connected_components
 from railboard.llm.signature_tree import Links, Sets, link_similar
@@ -105,6 +107,21 @@ def ordered_sets(texts: pa.Array, size: int, common: CommonWords) -> Iterator[np
             yield np.unique(windows[begin : end - size + 1] if n >= size else window_hashes(words.hashes[begin:end], n)[: min(n, 1)])
 
 
+def shared_marks(s: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which each similar but different set has at least one as well; ``s`` is in the common order.
+
+    They are neighbouring pairs. Let two sets of union u and intersection o
+    differ in u - o shingles. Before the first pair of neighbours that both
+    have, each common shingle is followed by one that only one set has. So at
+    most (u - o) + (n - o) <= 2 * (1 - t) * n of the n shingles of a set come
+    before that pair. Under 75 %, there may be no such pair, and single
+    shingles are taken.
+    """
+    if percent < 75:
+        return s[: len(s) + (-percent * len(s)) // 100 + 1] if len(s) else s
+    return window_hashes(s[: 2 * (100 - percent) * len(s) // 100 + 2], 2)
+
+
 def bitmap(s: np.ndarray) -> bytes:
     """A bit for each shingle by its low bits, with at least four places a shingle; the length is a power of two."""
     places = 64 << max(0, int(4 * len(s) - 1).bit_length() - 6)
@@ -147,22 +164,28 @@ def _possible_groups(percent: int):
     return run
 
 
-def _describe(size: int, percent: int, common: CommonWords):
-    """Per document the size and a 128-bit hash of its set, and the shingles a similar set must share one of."""
+def _describe(size: int, common: CommonWords):
+    """Per document the size, a 128-bit hash and a bitmap of its set."""
     def run(batches):
         for batch in batches:
-            n, a, b, first, bits = [], [], [], [], []
+            n, a, b, bits = [], [], [], []
             for s in ordered_sets(batch.column("text"), size, common):
                 n.append(len(s))
                 a.append(s.sum(dtype=np.uint64))
                 b.append(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 bits.append(bitmap(s))
-                first.append(s[: len(s) + (-percent * len(s)) // 100 + 1] if len(s) else s)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)),
-                pa.array(_as_long(np.concatenate(first) if first else [])))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(_as_long(a)), pa.array(_as_long(b)), lists, pa.array(bits, pa.binary())],
-                                  ["doc_id", "n_shingles", "set_a", "set_b", "first", "bits"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(_as_long(a)), pa.array(_as_long(b)), pa.array(bits, pa.binary())],
+                                  ["doc_id", "n_shingles", "set_a", "set_b", "bits"])
+    return run
+
+
+def _marks(size: int, percent: int, common: CommonWords):
+    """A row for each document and mark that similar sets must share one of."""
+    def run(batches):
+        for batch in batches:
+            marks = [shared_marks(s, percent) for s in ordered_sets(batch.column("text"), size, common)]
+            ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(marks)), [len(x) for x in marks]), pa.int64()))
+            yield pa.record_batch([ids, pa.array(_as_long(np.concatenate(marks) if marks else []), pa.int64())], ["doc_id", "mark"])
     return run
 
 
@@ -284,12 +307,13 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = common_words(docs)
-    sets = stored(docs.mapInArrow(_describe(size, percent, common), "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, bits binary"), "shingle-sets")
+    sets = stored(docs.mapInArrow(_describe(size, common), "doc_id long, n_shingles long, set_a long, set_b long, bits binary"), "shingle-sets")
     filled = sets.filter("n_shingles > 0")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
-    tokens = filled.join(classes.select("doc_id").dropna(), "doc_id", "left_semi").select("doc_id", F.explode("first").alias("shingle"))
-    leaders = tokens.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
-    members = tokens.join(leaders.drop("last"), "shingle").select("leader", "doc_id").distinct()
+    # marks are many, so they are made from the texts again instead of stored, and move once
+    marks, same = docs.dropna(subset=["doc_id"]).mapInArrow(_marks(size, percent, common), "doc_id long, mark long"), Window.partitionBy("mark")
+    members = marks.select("doc_id", F.min("doc_id").over(same).alias("leader"), F.max("doc_id").over(same).alias("last"))
+    members = members.filter("leader < last").select("leader", "doc_id").distinct().join(classes.select("doc_id").dropna(), "doc_id", "left_semi")
     members = stored(members.join(filled.select("doc_id", "n_shingles").distinct(), "doc_id"), "shingle-clusters")
     members = _divided(members, docs, size, percent)
     small, large, _ = _placed(members)

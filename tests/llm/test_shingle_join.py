@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from railboard.llm import shingle_join
@@ -61,6 +62,39 @@ def test_a_shared_footer_sends_each_text_few_times(spark, monkeypatch):
     assert sum(sent) <= len(rows)
 
 
+def test_texts_that_share_a_shingle_by_chance_do_not_meet(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"u{rng.randrange(16)}" for _ in range(60))) for i in range(1500)]
+    rows += [(i + 2000, text + " end") for i, text in rows[:20]]
+    met, store = [], shingle_join.stored
+
+    def count_met(df, job):
+        out = store(df, job)
+        if job == "shingle-clusters":
+            met.append(out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "stored", count_met)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 2000 for i, _ in rows}
+    assert len(met) == 1 and met[0] < 200
+
+
+@pytest.mark.parametrize("percent", [60, 75, 80, 85, 97])
+def test_similar_sets_share_a_mark(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(2, 60), 200, 401]:
+        whole = np.unique(rng.integers(0, 1 << 60, n, dtype=np.uint64))
+        for step in (2, 3, 7):
+            # the differences are where they part most neighbours: every few places from the start
+            out = np.arange(1, n, step)[: n * (100 - percent) // 100]
+            for cut in range(len(out) + 1):
+                a, b = np.delete(whole, out[:cut]), np.delete(whole, out[cut:])
+                same = len(np.intersect1d(a, b))
+                if len(out) and 100 * same >= percent * n:
+                    assert len(np.intersect1d(shingle_join.shared_marks(a, percent), shingle_join.shared_marks(b, percent)))
+
+
 def test_repeated_rows_other_columns_and_empty_tables(spark):
     rows = [(2, "a b c d e f", 9), (2, "a b c d e f", 9), (5, "a b c d e f", 9), (None, "a b c d e f", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
