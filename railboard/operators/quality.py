@@ -15,12 +15,21 @@ JUMP_THRESHOLD = 40000
 # Size of the distinct-count sketches (a power of two): small counts are exact,
 # and large ones have a standard error below 1%.
 SKETCH_SIZE = 14
+# Readings that one task compares for copies; they take about 700 MB.
+READINGS_PER_TASK = 1_300_000
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Distinct raw rows that occur at least twice (NULLs equal to NULLs), with their copies."""
+    """Distinct raw rows that occur at least twice (NULLs equal to NULLs), with their copies.
+
+    Nearly all rows differ, so a task holds about as many groups as it reads
+    rows. The rows are counted first and dealt over as many tasks as they need,
+    at least the session's number of shuffle partitions.
+    """
+    tasks = max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + readings.count() // READINGS_PER_TASK)
     return (
-        readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        readings.repartition(tasks, *READING_COLUMNS)
+        .groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
 

@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from railboard.functions.messages import parse_number
+from railboard.operators import quality
 from railboard.operators.quality import approx_devices_per_station
 from railboard.operators.routes import route_entries
 from railboard.sinks.message_log import append_messages, read_published
+from railboard.sources.readings import READINGS_SCHEMA
 
 
 def test_only_decimal_numbers_are_measures(spark):
@@ -29,3 +31,11 @@ def test_small_distinct_counts_are_exact(spark):
     readings = spark.range(30_000).select(F.concat(F.lit("S"), (F.col("id") % 2000).cast("string")).alias("station"),
                                           F.lit("A").alias("control_area"), F.lit("U").alias("unit"), F.col("id").cast("string").alias("scp"))
     assert approx_devices_per_station(readings).where("devices <> 15").count() == 0
+
+
+def test_copies_are_searched_in_more_tasks_as_readings_grow(spark, monkeypatch):
+    monkeypatch.setattr(quality, "READINGS_PER_TASK", 50)
+    rows = [("A1", "R1", "00-00", None, "AC", "IND", "01/02/2024", "04:00:00", "REGULAR", k % 990, None) for k in range(1000)]
+    found = quality.duplicate_readings(spark.createDataFrame(rows, READINGS_SCHEMA))
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted((r.entries, r.copies) for r in found.collect()) == [(k, 2) for k in range(10)]
