@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from railboard.llm.byte_bpe import document_ids
 from railboard.llm.language_crf import fit_languages, keep_learned_languages
 from railboard.llm.quality_rules import passes, quality_ledger
-from railboard.llm.shingle_join import similar_documents
+from railboard.llm.shingle_join import BROADCAST_ROWS, similar_documents
 from railboard.llm.source_mixing import mix_sources
 from railboard.llm.tables import read_table, stored, tokenizer_file
 from railboard.llm.text_columns import words
+from railboard.operators.joins import broadcast_if_bounded
 
 
 def packed(docs: DataFrame, *needed: str) -> DataFrame:
@@ -51,7 +52,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     keys = [F.when(~blank, F.col("component_id")).alias("group"), F.when(blank, F.struct("doc_id")).alias("blank")]
     first = rows.select("_row", "row.doc_id").join(groups, "_row").groupBy(*keys).agg(
         F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
-    return rows.join(first.select("_row"), "_row", "left_semi").select("row.*")
+    # copies are fewer than what stays, so mostly their numbers are sent to the texts, and no text moves
+    copies = stored(rows.select("_row").join(first.select("_row"), "_row", "left_anti"), "near-copies")
+    return rows.join(broadcast_if_bounded(copies, BROADCAST_ROWS), "_row", "left_anti").select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

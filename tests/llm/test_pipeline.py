@@ -66,3 +66,18 @@ def test_different_texts_stay_whatever_their_ids(spark):
     rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (2, texts[1]), (1, texts[0]), (5, ""), (5, ""), (6, None)]
     kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*zip([1, 1, None, None], texts), (5, ""), (6, None)], key=str)
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark, capsys):
+    rows = [(k, f"text {k % 8} of eight made up here", "en", "web", 30) for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_of_each_group(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(8))
+        capsys.readouterr()
+        kept.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
