@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from railboard.llm.text_units import ragged
-from railboard.llm.words import LOWER, Words, mix, text_slices, words_of
+from railboard.llm.words import LOWER, SMALL_SLICE_BYTES, Words, mix, text_slices, words_of
 
 UNKNOWN = "und"
 TABLE = 1 << 17
@@ -158,7 +158,7 @@ class LanguageCrf:
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[str, float]]:
         """Each text's language and the mean probability that its words are of it."""
-        for a, b in text_slices(texts):
+        for a, b in text_slices(texts, SMALL_SLICE_BYTES):
             part = texts[a:b]
             words, found = self.label_words(part)
             sums = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(found, 0, np.float64)])
@@ -177,7 +177,7 @@ class LanguageCrf:
         its words as usual are known in the language predicted for it.
         """
         found = self.predict(texts)
-        for a, b in text_slices(texts):
+        for a, b in text_slices(texts, SMALL_SLICE_BYTES):
             words = words_of(texts[a:b])
             n = np.diff(words.bounds)
             langs = np.array([-1 if x == UNKNOWN else self.labels.index(x) for x, _ in islice(found, b - a)])

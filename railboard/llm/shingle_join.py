@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from railboard.llm.components import connected_components
 from railboard.llm.signature_tree import Links, Sets, link_similar
 from railboard.llm.tables import stored
-from railboard.llm.words import mix, text_slices, window_hashes, words_of
+from railboard.llm.words import SMALL_SLICE_BYTES, mix, small_batches, text_slices, window_hashes, words_of
 from railboard.operators.joins import broadcast_if_bounded
 from railboard.session import materialize
 
@@ -50,7 +50,7 @@ CLUSTER_SAMPLE_SHINGLES = 1_000_000
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted; a text of fewer words is one shingle, one without words none."""
-    for a, b in text_slices(texts):
+    for a, b in text_slices(texts, SMALL_SLICE_BYTES):
         words = words_of(texts[a:b])
         windows = window_hashes(words.hashes, size)
         for begin, end in zip(words.bounds[:-1], words.bounds[1:]):
@@ -79,7 +79,7 @@ def common_words(docs: DataFrame) -> CommonWords:
 
     def each(batches):
         for batch in batches:
-            for a, b in text_slices(batch.column("text")):
+            for a, b in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
                 words, n = np.unique(words_of(batch.column("text")[a:b]).hashes, return_counts=True)
                 yield pa.record_batch([pa.array(_as_long(words)), pa.array(n, pa.int64())], ["word", "n"])
 
@@ -93,7 +93,7 @@ def common_words(docs: DataFrame) -> CommonWords:
 
 def ordered_sets(texts: pa.Array, size: int, common: CommonWords) -> Iterator[np.ndarray]:
     """As ``shingle_sets``, with the frequency of its words in the top byte of each shingle, so the rarest come first."""
-    for a, b in text_slices(texts):
+    for a, b in text_slices(texts, SMALL_SLICE_BYTES):
         words = words_of(texts[a:b])
         level = np.zeros(len(words.hashes), np.uint64)
         if len(common.hashes) and len(level):
@@ -182,7 +182,7 @@ def _describe(size: int, common: CommonWords):
 def _marks(size: int, percent: int, common: CommonWords):
     """A row for each document and mark that similar sets must share one of."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             marks = [shared_marks(s, percent) for s in ordered_sets(batch.column("text"), size, common)]
             ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(marks)), [len(x) for x in marks]), pa.int64()))
             yield pa.record_batch([ids, pa.array(_as_long(np.concatenate(marks) if marks else []), pa.int64())], ["doc_id", "mark"])

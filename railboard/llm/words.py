@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: For work whose arrays take about a hundred times the bytes of the text; workers keep much of that memory for later jobs.
+SMALL_SLICE_BYTES = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -73,6 +75,13 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = to
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in small slices of their ``text``, for results that are larger than the text itself."""
+    for batch in batches:
+        for a, b in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
+            yield batch.slice(a, b - a)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts end to end, and where each text begins and ends; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

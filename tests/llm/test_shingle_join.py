@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from railboard.llm import shingle_join
@@ -101,3 +103,23 @@ def test_repeated_rows_other_columns_and_empty_tables(spark):
     found = sorted(((r.doc_id or 0, r.component_id) for r in similar_documents(docs).collect()))
     assert found == [(0, 2), (2, 2), (2, 2), (5, 2)]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_marks_of_a_large_batch_take_little_memory():
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(300)) for _ in range(2000)]
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    common = shingle_join.CommonWords(np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    rows = [0] * len(texts)
+    marks = shingle_join._marks(5, 80, common)
+    list(marks([batch.slice(0, 1)]))  # tables that are made once
+    tracemalloc.start()
+    try:
+        for part in marks([batch]):
+            assert part.nbytes < batch.nbytes / 2
+            for i in part.column("doc_id").to_pylist():
+                rows[i] += 1
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert min(rows) > 100 and most < 12 * batch.nbytes

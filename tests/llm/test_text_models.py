@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -117,6 +118,21 @@ def test_texts_in_unlearned_languages_are_told_apart():
         assert not any(model.is_learned(pa.array([None, "12 !", *(text(x) for x in ["cc", "dd"] * 20)])))
 
 
+def test_languages_of_many_texts_take_little_memory():
+    rng = random.Random(8)
+    known = [made_up_text(rng, x) for x in ["aa", "bb"] * 20]
+    model = LanguageCrf.fit(known, ["aa", "bb"] * 20)
+    texts = pa.array([" ".join(rng.choices(known[::2], k=8)) for _ in range(4_000_000 // len(" ".join(known[:16:2])))])
+    next(model.is_learned(texts[:1]))  # tables that are made once
+    tracemalloc.start()
+    try:
+        assert len(list(model.is_learned(texts))) == len(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 25 * texts.nbytes
+
+
 def test_a_language_with_long_texts_only_is_learned(spark):
     rng = random.Random(5)
     rows = [(k, made_up_text(rng, "aa"), "aa") for k in range(30)] + [(k, made_up_text(rng, "bb", 9000), "bb") for k in range(30, 33)]
