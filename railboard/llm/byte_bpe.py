@@ -18,7 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from railboard.llm.text_units import UnitEncoder, ragged
-from railboard.llm.words import text_slices
+from railboard.llm.words import SMALL_SLICE_BYTES, text_slices
+from railboard.llm.worker_memory import releasing
 
 # how the vocabulary splits a text before merging: contractions, letters, digits, other signs, white space
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -151,10 +152,11 @@ def load_bpe(path: str) -> ByteBpe:
 
 def _encoded(docs: DataFrame, vocabulary: str, load, describe, fields: str) -> DataFrame:
     """``describe(bpe, ids, bounds)`` gives the columns for texts whose ids lie between successive ``bounds``."""
+    @releasing
     def run(batches):
         bpe = load(vocabulary)
         for batch in batches:
-            for a, b in text_slices(batch.column("text")):
+            for a, b in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
                 ids, bounds = bpe.encode(batch.column("text")[a:b])
                 columns = {"doc_id": batch.column("doc_id")[a:b], "n_tokens": pa.array(np.diff(bounds))} | describe(bpe, ids, bounds)
                 yield pa.record_batch(list(columns.values()), list(columns))

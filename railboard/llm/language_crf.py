@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from railboard.llm.text_units import ragged
 from railboard.llm.words import LOWER, SMALL_SLICE_BYTES, Words, mix, text_slices, words_of
+from railboard.llm.worker_memory import releasing
 
 UNKNOWN = "und"
 TABLE = 1 << 17
@@ -222,6 +223,7 @@ def predict_languages(docs: DataFrame, model: LanguageCrf | None) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @releasing
     def run(batches):
         model = shared.value
         for batch in batches:
@@ -237,6 +239,7 @@ def keep_learned_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     """The rows of ``docs`` whose text is in a language of the model."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @releasing
     def run(batches):
         for batch in batches:
             yield batch.filter(pa.array(list(shared.value.is_learned(batch.column("text"))), pa.bool_()))

@@ -36,6 +36,7 @@ from railboard.llm.components import connected_components
 from railboard.llm.signature_tree import Links, Sets, link_similar
 from railboard.llm.tables import stored
 from railboard.llm.words import SMALL_SLICE_BYTES, mix, small_batches, text_slices, window_hashes, words_of
+from railboard.llm.worker_memory import release_memory, releasing
 from railboard.operators.joins import broadcast_if_bounded
 from railboard.session import materialize
 
@@ -77,6 +78,7 @@ def common_words(docs: DataFrame) -> CommonWords:
     """
     part = min(1.0, ORDER_SAMPLE / max(1, docs.count()))
 
+    @releasing
     def each(batches):
         for batch in batches:
             for a, b in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
@@ -166,6 +168,7 @@ def _possible_groups(percent: int):
 
 def _describe(size: int, common: CommonWords):
     """Per document the size, a 128-bit hash and a bitmap of its set."""
+    @releasing
     def run(batches):
         for batch in batches:
             n, a, b, bits = [], [], [], []
@@ -181,6 +184,7 @@ def _describe(size: int, common: CommonWords):
 
 def _marks(size: int, percent: int, common: CommonWords):
     """A row for each document and mark that similar sets must share one of."""
+    @releasing
     def run(batches):
         for batch in small_batches(batches):
             marks = [shared_marks(s, percent) for s in ordered_sets(batch.column("text"), size, common)]
@@ -212,6 +216,8 @@ def _link_block(size: int, percent: int):
         else:
             link_similar(sets, everyone, None, links, percent)
         top = ids[links.flat()]
+        del sets
+        release_memory()
         return pa.table({"leader": table.column("leader"), "block": table.column("block"), "a": ids, "b": top})
     return run
 

@@ -43,7 +43,7 @@ _powers: list[np.ndarray] = []
 def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, up to the ``n``-th at least."""
     if not _powers or len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES) + 1
+        size = max(n, SMALL_SLICE_BYTES) + 1
         tables = []
         for p in (BASE, INVERSE):
             x = np.full(size, p, np.uint64)
