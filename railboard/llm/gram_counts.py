@@ -62,11 +62,12 @@ def text_blocks(docs: DataFrame, counted: Column) -> DataFrame:
     return stored(rows.mapInArrow(run, "block long, size long, data binary"), "text-blocks")
 
 
-def with_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], result: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, distinct_keys: int) -> DataFrame:
-    """``result(texts, counts)`` of every block of ``text_blocks``.
+def with_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+                result: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table], schema: str, distinct_keys: int) -> DataFrame:
+    """``result(texts, keys, bounds, counts)`` of every block of ``text_blocks``.
 
-    ``keys_of(texts)`` gives the 64-bit keys of some texts and the number of the
-    text that each is from. ``counts`` are those keys' counts in all counted
+    ``keys_of(texts)`` gives the 64-bit keys of some texts end to end, and the
+    bounds of each text's keys. ``counts`` are those keys' counts in all counted
     texts, which have about ``distinct_keys`` keys.
     """
     bits = max(4, (distinct_keys // PART_KEYS).bit_length())
@@ -75,9 +76,10 @@ def with_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], re
         for batch in batches:
             for block, data in zip(batch.column("block"), batch.column("data")):
                 texts = pa.ipc.open_stream(data.as_buffer()).read_all()
-                keys, text = keys_of(texts.column("text").combine_chunks())
+                keys, bounds = keys_of(texts.column("text").combine_chunks())
                 order, starts, _ = distinct(keys)
-                n = np.add.reduceat(texts.column("counted").to_numpy()[text[order]].astype(np.int64), starts)
+                counted = np.repeat(texts.column("counted").to_numpy().astype(np.int64), np.diff(bounds))
+                n = np.add.reduceat(counted[order], starts)
                 keys = keys[order[starts]]
                 cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
                 filled = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
@@ -97,8 +99,8 @@ def with_counts(blocks: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], re
         table = table.sort_by("part")
         texts = pa.ipc.open_stream(table.column("data")[0].as_buffer()).read_all()
         n = np.concatenate([unpack(x.as_buffer()) for x in table.column("data")[1:]])
-        keys, _ = keys_of(texts.column("text").combine_chunks())
-        return result(texts, n[distinct(keys)[2]])
+        keys, bounds = keys_of(texts.column("text").combine_chunks())
+        return result(texts, keys, bounds, n[distinct(keys)[2]])
 
     sent = blocks.select("block", "data").mapInArrow(send, "block long, part long, keys binary, data binary")
     sums = sent.groupBy("part").applyInArrow(add, "block long, part long, data binary")

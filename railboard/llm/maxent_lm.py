@@ -39,7 +39,8 @@ WEIGHT_BLOCKS = 64
 RATE = 0.1
 END_WORD = np.uint64(0x5BD1E995A5A5A540)
 ODD = np.uint64(0x9E3779B97F4A7C15)
-NONE = np.float32(-1e9)
+#: The share of a missing child, as a logarithm: lost in any sum, but not so small that its power takes long.
+NONE = np.float32(-60)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,15 +118,14 @@ def buckets(features: np.ndarray, nodes: np.ndarray, bits: int) -> np.ndarray:
     return ((features + nodes.astype(np.uint64) * ODD) * ODD >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def chances(shares: np.ndarray, weights: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each step's probabilities of all children."""
-    scores = shares[nodes]
-    for k in range(len(rows)):
-        scores += weights[rows[k]]
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
+def odds(shares: np.ndarray, weights: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each step a number in proportion to each child's probability, and the sum of these numbers."""
+    out = shares.take(nodes, 0, mode="clip")
+    for row in rows:
+        out += weights.take(row, 0, mode="clip")
+    out -= out.max(1, keepdims=True)
+    np.exp(out, out=out)
+    return out, out.sum(1)
 
 
 def tree_scores(lexicon: Lexicon, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +135,8 @@ def tree_scores(lexicon: Lexicon, weights: np.ndarray, ids: np.ndarray, bounds:
     out = np.zeros(len(at))
     for i in range(0, len(at), STEPS):
         part = slice(i, i + STEPS)
-        found = chances(lexicon.shares, weights, nodes[part], buckets(features[:, at[part]], nodes[part], lexicon.bits))
-        out[part] = found[np.arange(len(found)), children[part]]
+        found, total = odds(lexicon.shares, weights, nodes[part], buckets(features[:, at[part]], nodes[part], lexicon.bits))
+        out[part] = found[np.arange(len(found)), children[part]] / total
     return np.bincount(at, np.log(np.maximum(out, 1e-30)), len(ids)), ranks >= 0
 
 
@@ -156,16 +156,23 @@ class Learner:
         for i in range(0, len(at), size):
             node, child = nodes[i : i + size], children[i : i + size]
             rows = buckets(features[:, at[i : i + size]], node, self.lexicon.bits)
-            error = -chances(self.lexicon.shares, self.weights, node, rows)
+            error, total = odds(self.lexicon.shares, self.weights, node, rows)
+            error /= -total[:, None]
             error[np.arange(len(child)), child] += 1
             flat = rows.ravel()
             count = np.bincount(flat, minlength=len(self.seen))
             own = np.flatnonzero(count)
             self.place[own] = np.arange(len(own))
             at_row = self.place[flat]
-            change = np.stack([np.bincount(at_row, np.tile(e, len(rows)), len(own)) for e in error.T.astype(np.float64)], 1).astype(np.float32)
+            # one child after another, each in a row of its own
+            change, each = np.empty((CHILDREN, len(own)), np.float32), np.empty((len(rows), len(child)))
+            for k, e in enumerate(np.ascontiguousarray(error.T)):
+                each[:] = e
+                change[k] = np.bincount(at_row, each.ravel(), len(own))
+            change = np.ascontiguousarray(change.T)
             self.squares[own] += np.einsum("ij,ij->i", change, change) / CHILDREN
-            self.weights[own] += change * (RATE / np.sqrt(self.squares[own]))[:, None]
+            change *= (RATE / np.sqrt(self.squares[own]))[:, None]
+            self.weights[own] += change
             self.seen += count
 
 
@@ -235,13 +242,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     lexicon = read_lexicon(stored(count_words(learned), "word-counts"))
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, train(learned, lexicon)))
 
-    def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = tokens_of(texts)
-        return ids, np.repeat(np.arange(len(texts)), np.diff(bounds))
-
-    def score(texts: pa.Table, counts: np.ndarray) -> pa.Table:
+    def score(texts: pa.Table, ids: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> pa.Table:
         lexicon, weights = shared.value
-        ids, bounds = tokens_of(texts.column("text").combine_chunks())
         logs, inside = tree_scores(lexicon, weights, ids, bounds)
         logs += np.where(inside, 0, np.log((counts + 1) / lexicon.rare))
         add = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
@@ -251,5 +253,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             "score": add(logs / np.log(10))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_counts(text_blocks(docs, training), keys_of, score,
+    return with_counts(text_blocks(docs, training), tokens_of, score,
                        f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double", lexicon.distinct)

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from railboard.llm.gram_counts import text_blocks, with_counts
 from railboard.llm.language_crf import SAMPLE_CHARS, LanguageCrf, fit_languages, predict_languages
-from railboard.llm.maxent_lm import FAN, Learner, Lexicon, buckets, contexts, score_texts, tree_scores
+from railboard.llm.maxent_lm import FAN, Learner, Lexicon, buckets, contexts, score_texts, tokens_of, tree_scores
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "er"]}
 
@@ -139,3 +140,22 @@ def test_a_language_with_long_texts_only_is_learned(spark):
     assert all(len(text) > SAMPLE_CHARS for k, text, _ in rows if k >= 30)
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert [x for x, _ in model.predict(pa.array([made_up_text(rng, "aa"), made_up_text(rng, "bb")]))] == ["aa", "bb"]
+
+
+def test_texts_are_split_into_words_once_for_counts_and_once_for_scores(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None), (3, "b c")], "doc_id long, text string")
+
+    def keys_of(texts):
+        with open(f"{scratch}/calls", "a") as f:
+            f.write("x")
+        return tokens_of(texts)
+
+    def result(texts, keys, bounds, counts):
+        assert (keys == tokens_of(texts.column("text").combine_chunks())[0]).all()
+        return pa.table({"doc_id": texts.column("doc_id"), "counts": pa.array(np.split(counts.astype(np.int64), bounds[1:-1]), pa.list_(pa.int64()))})
+
+    blocks = text_blocks(docs.coalesce(1), F.col("doc_id") < 3)
+    found = {r.doc_id: r.counts for r in with_counts(blocks, keys_of, result, "doc_id long, counts array<long>", 4).collect()}
+    assert found == {1: [2, 1, 2, 2], 2: [2], 3: [1, 0, 2]}
+    with open(f"{scratch}/calls") as f:
+        assert len(f.read()) == 2
